@@ -1,0 +1,18 @@
+"""Reference SQL kept beside the queries it describes.
+
+Each ``<query>.sql`` file states in plain SQL what its query returns over the
+landed tables, registered as views under their table names. The tests run it
+in DuckDB and compare the result with the Spark plan.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql(package: str, name: str) -> str:
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
+
+
+def sql_names(package: str) -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))
