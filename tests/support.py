@@ -35,9 +35,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.6g}")
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.6g}")
+        return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -66,6 +66,7 @@ def assert_same(df, con, sql: str) -> None:
     got = spark_rows(df)
     want = duck_rows(con, sql)
     if got != want:
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
