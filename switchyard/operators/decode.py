@@ -19,6 +19,7 @@ from switchyard.functions.json import (
 )
 from switchyard.functions.text import birth_year
 from switchyard.functions.transit import line_color
+from switchyard.operators.messages import fence
 
 # Declared record schemas of the JSON topics.
 CHANGE_SCHEMA = "key string, zSetEntries array<struct<element: string, score: double>>"
@@ -64,7 +65,7 @@ def decode_change_feed(changes: DataFrame) -> DataFrame:
                           F.lit(False)), "bad_document")
         .when(F.col("_doc.email").isNull() | F.col("_doc.birthDay").isNull(), "not_customer")
     )
-    return step5.select(
+    return fence(step5.select(
         *env,
         F.col("_doc.customerName").alias("customerName"),
         F.col("_doc.email").alias("email"),
@@ -72,7 +73,7 @@ def decode_change_feed(changes: DataFrame) -> DataFrame:
         F.col("_doc.birthDay").alias("birthDay"),
         birth_year(F.col("_doc.birthDay")).alias("birthYear"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def customer_rows(changes: DataFrame) -> DataFrame:
@@ -97,13 +98,13 @@ def decode_risk_events(events: DataFrame) -> DataFrame:
         .when(F.col("_risk.score").isNull(), "bad_score")
         .when(F.col("_risk.riskDate").isNull(), "no_risk_date")
     )
-    return step2.select(
+    return fence(step2.select(
         *env,
         F.col("_risk.customer").alias("customer"),
         F.col("_risk.score").alias("score"),
         F.col("_risk.riskDate").alias("riskDate"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def decode_stop_messages(messages: DataFrame) -> DataFrame:
@@ -115,9 +116,9 @@ def decode_stop_messages(messages: DataFrame) -> DataFrame:
     ok = (is_valid_utf8(F.col("_text")) & is_object(F.col("_stop"), F.col("_text"))
           & F.col("_stop.stop_id").isNotNull() & F.col("_stop.station_id").isNotNull())
     fields = [f.strip().split(" ")[0].strip("`") for f in STOP_SCHEMA.split(",")]
-    return step2.select(
+    return fence(step2.select(
         *env,
         *[F.col("_stop")[f].alias(f) for f in fields],
         line_color(F.col("_stop.red"), F.col("_stop.blue"), F.col("_stop.green")).alias("line"),
         F.coalesce(ok, F.lit(False)).alias("decoded"),
-    )
+    ))

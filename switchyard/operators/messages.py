@@ -17,14 +17,35 @@ MESSAGE_ID = ("topic", "partition", "offset")
 LOG_ORDER = ("timestamp", "partition", "offset")
 
 
-def distinct_messages(df: DataFrame, id_columns: Sequence[str] = MESSAGE_ID) -> DataFrame:
-    """Keep one row per message id.
-
-    Copies of a message are equal, so any one may stay. The aggregation is
-    partial on the map side, which drops copies landed in the same file before
-    the shuffle on the message id.
+def distinct_messages(df: DataFrame, columns: Sequence[str] | None = None,
+                      id_columns: Sequence[str] = MESSAGE_ID) -> DataFrame:
+    """Keep one row per message id, with the id and ``columns``.
+
+    Copies of a message are equal, so in batch the distinct rows over the id
+    and the needed columns are exactly the messages. Grouping on the columns
+    themselves keeps the aggregate hash-based with a partial step before the
+    shuffle, whereas keeping one arbitrary copy of text or binary columns
+    would force a sort of every row. List only the columns the job needs:
+    the scan is pruned to them. A stream drops copies on its state store.
+    """
+    ids = list(id_columns)
+    wanted = ids + [c for c in (columns if columns is not None else df.columns) if c not in ids]
+    narrowed = df.select(*wanted)
+    if df.isStreaming:
+        return narrowed.dropDuplicates(ids)
+    return narrowed.distinct()
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed into an expensive projection.
+
+    Catalyst pushes a filter below the projection that computes its columns
+    by substituting their expressions, so a filter on a decoded field would
+    parse the payload again for every reference. Passing the rows through a
+    one-element ``inline`` keeps filters above this point; the rows and their
+    order are unchanged.
     """
-    return df.dropDuplicates(list(id_columns))
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def _as_columns(items: Sequence[str | Column]) -> list[Column]:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.text import title_words
 from switchyard.functions.transit import EMPTY_PLATFORM, LINES, color_code
-from switchyard.operators.messages import distinct_messages, latest_by_key
+from switchyard.operators.messages import latest_by_key
 from switchyard.plans.entries.queries import station_totals_of
-from switchyard.plans.stations.queries import decoded_stops_of
-from switchyard.plans.trains.queries import movements_of, occupancy_of
-from switchyard.plans.weather.queries import current_weather_of
-from switchyard.sources.tables import ARRIVALS, STOP_MESSAGES, TURNSTILE_ENTRIES, WEATHER_READINGS, read_table
+from switchyard.plans.stations.queries import decoded_stops, decoded_stops_of
+from switchyard.plans.trains.queries import MOVEMENT_INPUT, movements_of, occupancy_of
+from switchyard.plans.weather.queries import current_weather_of, valid_readings
+from switchyard.sources.tables import ARRIVALS, TURNSTILE_ENTRIES, read_messages
 
 BOARD_COLUMNS = ["line", "color_code", "order", "station_id", "station_name", "train_a", "train_b", "entries",
                  "temperature", "weather"]
@@ -30,7 +30,11 @@ def board_stations_of(stop_messages: DataFrame) -> DataFrame:
 
     Keying by line as well keeps a transfer station on each of its lines.
     """
-    decoded = decoded_stops_of(stop_messages).where(F.col("line").isin(*LINES))
+    return board_stations_from(decoded_stops_of(stop_messages))
+
+
+def board_stations_from(decoded: DataFrame) -> DataFrame:
+    decoded = decoded.where(F.col("line").isin(*LINES))
     return latest_by_key(decoded, ["line", "station_id"], ["stop_id", "offset", "partition"],
                          ["station_name", "order"])
 
@@ -58,10 +62,10 @@ def board_of(stations: DataFrame, occupancy: DataFrame, totals: DataFrame, weath
 
 def status_board(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live board: trains at both platforms, entry totals and weather, by line and order."""
-    stations = board_stations_of(distinct_messages(read_table(spark, base_dir, STOP_MESSAGES)))
-    occupancy = occupancy_of(movements_of(distinct_messages(read_table(spark, base_dir, ARRIVALS))))
-    totals = station_totals_of(distinct_messages(read_table(spark, base_dir, TURNSTILE_ENTRIES)))
-    readings = distinct_messages(read_table(spark, base_dir, WEATHER_READINGS)).where(
-        F.col("temperature").isNotNull() & F.col("status").isNotNull())
+    stations = board_stations_from(decoded_stops(spark, base_dir, ["stop_id", "station_id", "station_name",
+                                                                    "order", "line"]))
+    occupancy = occupancy_of(movements_of(read_messages(spark, base_dir, ARRIVALS, MOVEMENT_INPUT)))
+    totals = station_totals_of(read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["station_id"]))
+    readings = valid_readings(spark, base_dir)
     board = board_of(stations, occupancy, totals, current_weather_of(readings))
     return board.orderBy("line", "order", "station_id")

@@ -21,7 +21,7 @@ from switchyard.functions.time import (
     utc_hour_of_day_millis,
 )
 from switchyard.functions.transit import DEFAULT_STATUS
-from switchyard.operators.messages import LOG_ORDER, distinct_messages, latest_by_key, with_file_order
+from switchyard.operators.messages import LOG_ORDER, latest_by_key, with_file_order
 from switchyard.operators.sequences import latest_at_or_before
 from switchyard.plans.ridership.queries import ridership_estimate
 from switchyard.plans.stations.queries import line_membership_of, stops
@@ -30,14 +30,16 @@ from switchyard.sources.tables import (
     RIDERSHIP_SEED,
     TURNSTILE_ENTRIES,
     WEATHER_READINGS,
+    read_messages,
     read_table,
 )
 
 WINDOW_MS = 15 * 60 * 1000
 
 
-def entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_messages(read_table(spark, base_dir, TURNSTILE_ENTRIES))
+def entries(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Turnstile messages once each, with the envelope id and ``columns``."""
+    return read_messages(spark, base_dir, TURNSTILE_ENTRIES, columns)
 
 
 def station_totals_of(entry_rows: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def station_totals_of(entry_rows: DataFrame) -> DataFrame:
 
 def turnstile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running all-time entry count per station."""
-    return station_totals_of(entries(spark, base_dir))
+    return station_totals_of(entries(spark, base_dir, ["station_id"]))
 
 
 def table_count_of(entry_rows: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def table_count_of(entry_rows: DataFrame) -> DataFrame:
 
 def turnstile_table_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries per station when only the latest message per millisecond key survives."""
-    return table_count_of(entries(spark, base_dir))
+    return table_count_of(entries(spark, base_dir, ["timestamp", "key_timestamp", "station_id"]))
 
 
 def hourly_station_entries_of(entry_rows: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def hourly_station_entries_of(entry_rows: DataFrame) -> DataFrame:
 
 def hourly_station_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries per station and event-time hour."""
-    return hourly_station_entries_of(entries(spark, base_dir))
+    return hourly_station_entries_of(entries(spark, base_dir, ["key_timestamp", "station_id"]))
 
 
 def window_counts_of(entry_rows: DataFrame) -> DataFrame:
@@ -80,12 +82,12 @@ def window_counts_of(entry_rows: DataFrame) -> DataFrame:
 
 def turnstile_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries per station in fifteen-minute event-time windows, late messages included."""
-    return window_counts_of(entries(spark, base_dir))
+    return window_counts_of(entries(spark, base_dir, ["key_timestamp", "station_id"]))
 
 
 def busiest_stations_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten stations by entries for each day."""
-    daily = entries(spark, base_dir).groupBy(
+    daily = entries(spark, base_dir, ["key_timestamp", "station_id"]).groupBy(
         utc_date_of_millis(F.col("key_timestamp")).alias("day"), "station_id").agg(
         F.count(F.lit(1)).alias("entries"))
     ranked = daily.withColumn("rank", F.row_number().over(
@@ -95,7 +97,7 @@ def busiest_stations_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_entries_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily entries per line; a transfer station counts in full on each of its lines."""
-    per_station = entries(spark, base_dir).groupBy(
+    per_station = entries(spark, base_dir, ["key_timestamp", "station_id"]).groupBy(
         "station_id", utc_date_of_millis(F.col("key_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("entries"))
     lines = line_membership_of(stops(spark, base_dir)).select("line", "station_id").distinct()
@@ -105,7 +107,7 @@ def daily_entries_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported station names that differ from the station list, and whether only in case or spacing."""
-    reported = entries(spark, base_dir).groupBy("station_id", F.col("station_name").alias("reported_name")).agg(
+    reported = entries(spark, base_dir, ["station_id", "station_name"]).groupBy("station_id", F.col("station_name").alias("reported_name")).agg(
         F.count(F.lit(1)).alias("n_messages"))
     stop_rows = stops(spark, base_dir)
     known = stop_rows.select("station_id").distinct()
@@ -126,7 +128,7 @@ def _fold(name):
 
 def hour_curve_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed share of entries by hour of day beside the curve the estimate uses."""
-    per_hour = entries(spark, base_dir).groupBy(
+    per_hour = entries(spark, base_dir, ["key_timestamp"]).groupBy(
         utc_hour_of_day_millis(F.col("key_timestamp")).alias("hour")).agg(F.count(F.lit(1)).alias("entries"))
     curve = first_curve_rows(spark, base_dir)
     total = per_hour.agg(F.sum("entries")).scalar()
@@ -138,7 +140,7 @@ def hour_curve_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_curve_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curve's first row per hour in stored order, hours 0 to 23 only."""
-    curve = with_file_order(read_table(spark, base_dir, RIDERSHIP_CURVE))
+    curve = with_file_order(read_table(spark, base_dir, RIDERSHIP_CURVE, spread=False))
     first = curve.where(F.col("hour").between(0, 23)).groupBy("hour").agg(
         F.min_by("ridership_ratio", "_file_pos").alias("ridership_ratio"))
     return first
@@ -146,7 +148,7 @@ def first_curve_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each station's first ridership seed row in stored order."""
-    seed = with_file_order(read_table(spark, base_dir, RIDERSHIP_SEED))
+    seed = with_file_order(read_table(spark, base_dir, RIDERSHIP_SEED, spread=False))
     picked = seed.groupBy("station_id").agg(F.min_by(
         F.struct("avg_weekday_rides", "avg_saturday_rides", "avg_sunday_holiday_rides"), "_file_pos").alias("_s"))
     return picked.select("station_id", "_s.*")
@@ -154,7 +156,7 @@ def first_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_day_type_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed average daily entries per station and day type, beside the seed averages."""
-    rows = entries(spark, base_dir).withColumn("_day", utc_date_of_millis(F.col("key_timestamp")))
+    rows = entries(spark, base_dir, ["key_timestamp", "station_id"]).withColumn("_day", utc_date_of_millis(F.col("key_timestamp")))
     per_day = rows.groupBy("station_id", "_day").agg(F.count(F.lit(1)).alias("n"))
     typed = per_day.withColumn("_type", utc_day_type(F.col("_day")))
     days = per_day.select("_day").distinct().withColumn("_type", utc_day_type(F.col("_day")))
@@ -189,8 +191,8 @@ def entries_vs_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entries_by_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily entries split by the weather in force when each rider entered."""
-    per_key = entries(spark, base_dir).groupBy("key_timestamp").agg(F.count(F.lit(1)).alias("n"))
-    readings = (distinct_messages(read_table(spark, base_dir, WEATHER_READINGS))
+    per_key = entries(spark, base_dir, ["key_timestamp"]).groupBy("key_timestamp").agg(F.count(F.lit(1)).alias("n"))
+    readings = (read_messages(spark, base_dir, WEATHER_READINGS, ["timestamp", "key_timestamp", "temperature", "status"])
                 .where(F.col("temperature").isNotNull() & F.col("status").isNotNull()))
     matched = latest_at_or_before(per_key, "key_timestamp", readings, "key_timestamp", "status",
                                   LOG_ORDER, MS_PER_HOUR, out="_status")
@@ -205,7 +207,7 @@ def approx_heavy_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     Counting per station is a partial aggregate whose output is one row per
     station, so the exact top twenty costs no more than a sketch would.
     """
-    counts = entries(spark, base_dir).groupBy("station_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = entries(spark, base_dir, ["station_id"]).groupBy("station_id").agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.desc("_n"), "station_id").limit(20)
     return top.select("station_id", F.col("_n").cast("double").alias("approx_entries"))
 

@@ -17,6 +17,7 @@ from switchyard.sources.tables import (
     STOP_MESSAGES,
     TURNSTILE_ENTRIES,
     WEATHER_READINGS,
+    read_messages,
     read_table,
 )
 
@@ -40,7 +41,7 @@ def with_violations(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def contract_checked(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return with_violations(distinct_messages(read_table(spark, base_dir, table)), REQUIRED_FIELDS[table])
+    return with_violations(read_messages(spark, base_dir, table, REQUIRED_FIELDS[table]), REQUIRED_FIELDS[table])
 
 
 def event_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def duplicate_report_of(df: DataFrame, table: str) -> DataFrame:
     Content columns are grouped as they are: exact bytes, nulls equal.
     """
     content = content_columns(df, table)
-    messages = distinct_messages(df)
+    messages = distinct_messages(df, content)
     per_content = messages.groupBy("topic", "partition", *content).agg(F.count(F.lit(1)).alias("_k"))
     resent = per_content.agg(F.sum(F.col("_k") - 1).alias("n_resent"))
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"))
@@ -94,7 +95,7 @@ def shortfalls_of(df: DataFrame) -> DataFrame:
     maximum is computed in offset buckets, so a single-partition topic of any
     size spreads over many tasks.
     """
-    rows = distinct_messages(df).select("topic", "partition", "offset", "key_timestamp")
+    rows = distinct_messages(df, ["key_timestamp"])
     with_prior = prior_running_max(rows, ["topic", "partition"], "offset", "key_timestamp", OFFSET_BUCKET)
     lag = F.col("prior_max") - F.col("key_timestamp")
     return with_prior.withColumn("shortfall", F.when(lag > 0, lag).otherwise(F.lit(0)).cast("long"))
@@ -125,8 +126,7 @@ def watermarked_window_counts(spark: SparkSession, base_dir: str, delay_ms: int
     stream that advances its watermark after every message; coarser triggers
     drop a subset of these.
     """
-    rows = distinct_messages(read_table(spark, base_dir, TURNSTILE_ENTRIES)).select(
-        "topic", "partition", "offset", "station_id", "key_timestamp")
+    rows = read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["station_id", "key_timestamp"])
     with_prior = prior_running_max(rows, ["topic", "partition"], "offset", "key_timestamp", OFFSET_BUCKET)
     start = F.floor(F.col("key_timestamp") / F.lit(window_ms)) * F.lit(window_ms)
     kept = with_prior.withColumn("_start", start).where(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.time import MS_PER_HOUR, utc_date, utc_date_of_millis, utc_day_type, utc_hour_of_day
 from switchyard.functions.transit import LINES, daily_ridership, expected_entries, flag
-from switchyard.operators.messages import distinct_messages, with_file_order
-from switchyard.sources.tables import RIDERSHIP_CURVE, RIDERSHIP_SEED, STOPS, TURNSTILE_ENTRIES, read_table
+from switchyard.operators.messages import with_file_order
+from switchyard.sources.tables import RIDERSHIP_CURVE, RIDERSHIP_SEED, STOPS, TURNSTILE_ENTRIES, read_messages, read_table
 
 WEEK_START = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 WEEK_END = dt.datetime(2026, 5, 11, tzinfo=dt.timezone.utc)
@@ -39,13 +39,13 @@ def line_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hour_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """First curve row per hour of day in stored order; at most 24 rows."""
-    curve = read_table(spark, base_dir, RIDERSHIP_CURVE).where(F.col("hour").between(0, 23))
+    curve = read_table(spark, base_dir, RIDERSHIP_CURVE, spread=False).where(F.col("hour").between(0, 23))
     return _first_by_file_order(curve, "hour", ["ridership_ratio"])
 
 
 def seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """First seed row per station in stored order."""
-    seed = read_table(spark, base_dir, RIDERSHIP_SEED)
+    seed = read_table(spark, base_dir, RIDERSHIP_SEED, spread=False)
     return _first_by_file_order(seed, "station_id",
                                 ["avg_weekday_rides", "avg_saturday_rides", "avg_sunday_holiday_rides"])
 
@@ -99,7 +99,7 @@ def ridership_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     the day type times the curve ratio stands in, so every station with a seed
     row or history gets all 168 hours.
     """
-    rows = distinct_messages(read_table(spark, base_dir, TURNSTILE_ENTRIES))
+    rows = read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["key_timestamp", "station_id"])
     hourly = rows.groupBy("station_id", F.floor(F.col("key_timestamp") / MS_PER_HOUR).alias("_h")).agg(
         F.count(F.lit(1)).alias("n"))
     dated = hourly.select("station_id", "n", (F.col("_h") * MS_PER_HOUR).alias("_ms"))

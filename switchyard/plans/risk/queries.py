@@ -17,12 +17,20 @@ from switchyard.operators.messages import LOG_ORDER, distinct_messages, latest_b
 from switchyard.sources.tables import REDIS_CHANGES, RISK_EVENTS, read_table
 
 
-def changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_messages(read_table(spark, base_dir, REDIS_CHANGES))
+def decoded_changes(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Decoded change messages, once per message id, with ``columns`` of the decoder."""
+    return distinct_messages(decode_change_feed(read_table(spark, base_dir, REDIS_CHANGES)), columns)
 
 
-def risk_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_messages(read_table(spark, base_dir, RISK_EVENTS))
+def customers(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Well-formed customer rows of the change feed, once per message."""
+    rows = decoded_changes(spark, base_dir, [*columns, "reason"])
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
+def decoded_risk(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Decoded risk messages, once per message id, with ``columns`` of the decoder."""
+    return distinct_messages(decode_risk_events(read_table(spark, base_dir, RISK_EVENTS)), columns)
 
 
 # ---------------------------------------------------------------- decoding
@@ -34,7 +42,7 @@ def customer_birth_years_of(change_messages: DataFrame) -> DataFrame:
 
 def customer_birth_year_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer emails and birth years decoded from the change feed."""
-    return customer_birth_years_of(changes(spark, base_dir))
+    return customers(spark, base_dir, ["email", "birthYear"]).select("email", "birthYear")
 
 
 def risk_scores_of(risk_events: DataFrame) -> DataFrame:
@@ -44,18 +52,18 @@ def risk_scores_of(risk_events: DataFrame) -> DataFrame:
 
 def risk_score_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk messages decoded into customer and score, one row per message."""
-    return risk_scores_of(risk_messages(spark, base_dir))
+    return decoded_risk(spark, base_dir, ["customer", "score"]).select("customer", "score")
 
 
 def change_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change messages that give no customer row, with the first failing check."""
-    decoded = decode_change_feed(changes(spark, base_dir))
+    decoded = decoded_changes(spark, base_dir, ["reason"])
     return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 
 def risk_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk messages that do not decode cleanly, with the first failing check."""
-    decoded = decode_risk_events(risk_messages(spark, base_dir))
+    decoded = decoded_risk(spark, base_dir, ["reason"])
     return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 
@@ -78,7 +86,15 @@ def risk_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_profiles_of(change_messages: DataFrame) -> DataFrame:
     """Upsert table of customer profiles keyed by exact email; latest message wins."""
-    rows = customer_rows(change_messages).withColumn("updated_at", F.col("timestamp"))
+    return latest_profiles_from(customer_rows(change_messages))
+
+
+PROFILE_FIELDS = ["timestamp", "customerName", "email", "phone", "birthDay", "birthYear"]
+
+
+def latest_profiles_from(rows: DataFrame) -> DataFrame:
+    """Upsert table keyed by exact email over customer rows; latest message wins."""
+    rows = rows.withColumn("updated_at", F.col("timestamp"))
     latest = latest_by_key(rows, ["email"], LOG_ORDER,
                            ["customerName", "phone", "birthDay", "birthYear", "updated_at"])
     return latest.select("email", "customerName", "phone", "birthDay", "birthYear", "updated_at")
@@ -86,29 +102,40 @@ def latest_profiles_of(change_messages: DataFrame) -> DataFrame:
 
 def latest_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current profile per customer email."""
-    return latest_profiles_of(changes(spark, base_dir))
+    return latest_profiles_from(customers(spark, base_dir, PROFILE_FIELDS))
+
+
+def static_enrichment_from(decoded: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each decoded risk message joined once to the current profile table."""
+    scored = decoded.where(F.col("customer").isNotNull())
+    joined = scored.join(profiles.select("email", "birthYear"), scored["customer"] == profiles["email"], "inner")
+    return joined.drop("email")
 
 
 def static_enrichment_of(risk_events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each risk message joined once to the current profile table."""
-    decoded = decode_risk_events(risk_events).where(F.col("customer").isNotNull())
-    joined = decoded.join(profiles.select("email", "birthYear"), decoded["customer"] == profiles["email"], "inner")
-    return joined.select("partition", "offset", "timestamp", "customer", "score", "birthYear")
+    return static_enrichment_from(decode_risk_events(risk_events), profiles).select(
+        "partition", "offset", "timestamp", "customer", "score", "birthYear")
 
 
 def risk_enrichment_static_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded-state enrichment: one row per risk message with a known email."""
-    enriched = static_enrichment_of(risk_messages(spark, base_dir), latest_customer_profile(spark, base_dir))
+    decoded = decoded_risk(spark, base_dir, ["customer", "score"])
+    enriched = static_enrichment_from(decoded, latest_customer_profile(spark, base_dir))
     return enriched.select("partition", "offset", "customer", "score", "birthYear")
 
 
 def customer_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each profile with its validity interval (type-2 history)."""
-    return profile_history_of(changes(spark, base_dir))
+    return profile_history_from(customers(spark, base_dir, PROFILE_FIELDS))
 
 
 def profile_history_of(change_messages: DataFrame) -> DataFrame:
-    rows = customer_rows(change_messages)
+    return profile_history_from(customer_rows(change_messages))
+
+
+def profile_history_from(rows: DataFrame) -> DataFrame:
+    """Type-2 history over customer rows: a version starts where the profile changes."""
     by_email = Window.partitionBy("email").orderBy(*LOG_ORDER)
     tracked = ["customerName", "phone", "birthDay"]
     changed = F.lit(False)
@@ -173,7 +200,8 @@ def risk_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_risk_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most recent score per customer, with message count and last time seen."""
-    decoded = decode_risk_events(risk_messages(spark, base_dir)).where(F.col("customer").isNotNull())
+    decoded = decoded_risk(spark, base_dir, ["timestamp", "customer", "score", "riskDate"]).where(
+        F.col("customer").isNotNull())
     latest = decoded.groupBy("customer").agg(
         F.max_by(F.struct("score", "riskDate", "timestamp"), ordering(*LOG_ORDER)).alias("_last"),
         F.count(F.lit(1)).alias("n_messages"),
@@ -184,12 +212,16 @@ def latest_risk_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def risk_score_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer score statistics over all risk messages."""
-    return running_stats_of(risk_messages(spark, base_dir))
+    return running_stats_from(decoded_risk(spark, base_dir, ["customer", "score"]))
 
 
 def running_stats_of(risk_events: DataFrame) -> DataFrame:
-    scores = risk_scores_of(risk_events).where(F.col("customer").isNotNull())
-    return scores.groupBy("customer").agg(
+    return running_stats_from(risk_scores_of(risk_events))
+
+
+def running_stats_from(scores: DataFrame) -> DataFrame:
+    """Message count and score statistics per non-null customer."""
+    return scores.where(F.col("customer").isNotNull()).groupBy("customer").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count("score").alias("n_scored"),
         F.avg(F.col("score").cast("double")).alias("avg_score"),
@@ -200,7 +232,7 @@ def running_stats_of(risk_events: DataFrame) -> DataFrame:
 
 def risk_orphan_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers with scores but no profile, so they never reach the join."""
-    decoded = decode_risk_events(risk_messages(spark, base_dir)).where(F.col("customer").isNotNull())
+    decoded = decoded_risk(spark, base_dir, ["timestamp", "customer"]).where(F.col("customer").isNotNull())
     per_customer = decoded.groupBy("customer").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("timestamp").alias("first_seen"),
@@ -218,7 +250,8 @@ def customers_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_risk_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily average score per birth year over messages joined once to current profiles."""
-    decoded = decode_risk_events(risk_messages(spark, base_dir)).where(F.col("customer").isNotNull())
+    decoded = decoded_risk(spark, base_dir, ["timestamp", "customer", "score"]).where(
+        F.col("customer").isNotNull())
     per_day = _score_stats(decoded.withColumn("day", utc_date(F.col("timestamp"))), ["day", "customer"])
     profiles = latest_customer_profile(spark, base_dir).select("email", "birthYear")
     joined = per_day.join(profiles, per_day["customer"] == profiles["email"], "inner")
@@ -232,21 +265,22 @@ def daily_risk_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per day and exact score value."""
-    decoded = decode_risk_events(risk_messages(spark, base_dir)).where(F.col("score").isNotNull())
+    decoded = decoded_risk(spark, base_dir, ["timestamp", "score"]).where(F.col("score").isNotNull())
     return (decoded.groupBy(utc_date(F.col("timestamp")).alias("day"), "score")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct customers scored per day (HyperLogLog++, 1% standard error)."""
-    decoded = decode_risk_events(risk_messages(spark, base_dir)).where(F.col("customer").isNotNull())
+    decoded = decoded_risk(spark, base_dir, ["timestamp", "customer"]).where(F.col("customer").isNotNull())
     return (decoded.groupBy(utc_date(F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("customer", 0.01).cast("double").alias("approx_customers")))
 
 
 def approx_score_quantiles_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of scores per birth year."""
-    enriched = static_enrichment_of(risk_messages(spark, base_dir), latest_customer_profile(spark, base_dir))
+    decoded = decoded_risk(spark, base_dir, ["customer", "score"])
+    enriched = static_enrichment_from(decoded, latest_customer_profile(spark, base_dir))
     scored = enriched.where(F.col("score").isNotNull())
     summary = scored.groupBy("birthYear").agg(
         F.count(F.lit(1)).alias("n"),

@@ -14,7 +14,7 @@ from switchyard.functions.text import name_slug
 from switchyard.functions.transit import LINES, flag
 from switchyard.operators.decode import decode_stop_messages
 from switchyard.operators.messages import distinct_messages, latest_by_key
-from switchyard.sources.tables import ARRIVALS, STOP_MESSAGES, STOPS, TURNSTILE_ENTRIES, read_table
+from switchyard.sources.tables import ARRIVALS, STOP_MESSAGES, STOPS, TURNSTILE_ENTRIES, read_messages, read_table
 
 ARRIVALS_TOPIC_PREFIX = "transit.station.arrivals."
 
@@ -39,15 +39,25 @@ def decoded_stops_of(stop_messages: DataFrame) -> DataFrame:
 
 def station_table_of(stop_messages: DataFrame) -> DataFrame:
     """Upsert table keyed by station_id: the stop with the greatest stop_id wins."""
-    decoded = decoded_stops_of(stop_messages)
+    return station_table_from(decoded_stops_of(stop_messages))
+
+
+def station_table_from(decoded: DataFrame) -> DataFrame:
     return latest_by_key(decoded, ["station_id"], ["stop_id", "offset", "partition"],
                          ["station_name", "order", "line"])
 
 
 def station_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per station with its name, order and line color."""
-    messages = distinct_messages(read_table(spark, base_dir, STOP_MESSAGES))
-    return station_table_of(messages)
+    return station_table_from(decoded_stops(spark, base_dir, ["stop_id", "station_id", "station_name", "order",
+                                                               "line"]))
+
+
+def decoded_stops(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Decoded stop messages, once per message id, undecodable ones skipped."""
+    decoded = distinct_messages(decode_stop_messages(read_table(spark, base_dir, STOP_MESSAGES)),
+                                [*columns, "decoded"])
+    return decoded.where(F.col("decoded")).drop("decoded")
 
 
 # ---------------------------------------------------------------- checked load
@@ -190,8 +200,7 @@ def routed_topics_of(stop_rows: DataFrame) -> DataFrame:
 
 def arrivals_by_station_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each arrival with the topic its station routes to, and whether it came from there."""
-    arrivals = distinct_messages(read_table(spark, base_dir, ARRIVALS)).select(
-        "topic", "partition", "offset", "station_id")
+    arrivals = read_messages(spark, base_dir, ARRIVALS, ["station_id"])
     routes = routed_topics_of(stops(spark, base_dir))
     joined = arrivals.join(routes, "station_id", "left")
     return joined.select("topic", "partition", "offset", "station_id", "routed_topic",
@@ -203,7 +212,7 @@ def unknown_station_events(spark: SparkSession, base_dir: str) -> DataFrame:
     known = stops(spark, base_dir).select("station_id").distinct()
     parts = []
     for source in (ARRIVALS, TURNSTILE_ENTRIES):
-        counts = (distinct_messages(read_table(spark, base_dir, source))
+        counts = (read_messages(spark, base_dir, source, ["station_id"])
                   .groupBy("station_id").agg(F.count(F.lit(1)).alias("n_messages")))
         parts.append(counts.join(known, "station_id", "left_anti")
                      .select(F.lit(source).alias("source"), "station_id", "n_messages"))

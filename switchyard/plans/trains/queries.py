@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.time import millis_to_timestamp, utc_date_of_millis
 from switchyard.functions.transit import normalized_direction
-from switchyard.operators.messages import distinct_messages, latest_by_key, ordering
-from switchyard.sources.tables import ARRIVALS, read_table
+from switchyard.operators.messages import latest_by_key, ordering
+from switchyard.sources.tables import ARRIVALS, read_messages
 
 ARRIVALS_PATTERN = r"^transit\.station\.arrivals\..+"
 # Order of one train's or one platform's arrivals: key time, then log position.
@@ -22,8 +22,15 @@ ARRIVAL_ORDER = ("key_timestamp", "timestamp", "topic", "partition", "offset")
 RUN_GAP_MS = 30 * 60 * 1000
 
 
-def arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_messages(read_table(spark, base_dir, ARRIVALS))
+ARRIVAL_COLUMNS = ["timestamp", "key_timestamp", "station_id", "train_id", "direction", "line", "train_status",
+                   "prev_station_id", "prev_direction"]
+MOVEMENT_INPUT = ["timestamp", "line", "station_id", "direction", "train_id", "train_status", "prev_station_id",
+                  "prev_direction"]
+
+
+def arrivals(spark: SparkSession, base_dir: str, columns: list[str] = ARRIVAL_COLUMNS) -> DataFrame:
+    """Arrival messages once each, with the envelope id and ``columns``."""
+    return read_messages(spark, base_dir, ARRIVALS, columns)
 
 
 # ---------------------------------------------------------------- movements and platforms
@@ -47,7 +54,7 @@ def movements_of(arrival_rows: DataFrame) -> DataFrame:
 
 def arrival_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Departures and arrivals derived from every arrival message."""
-    return movements_of(arrivals(spark, base_dir))
+    return movements_of(arrivals(spark, base_dir, MOVEMENT_INPUT))
 
 
 def occupancy_of(moves: DataFrame) -> DataFrame:
@@ -64,12 +71,13 @@ def occupancy_of(moves: DataFrame) -> DataFrame:
 
 def platform_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which train stands at each platform."""
-    return occupancy_of(movements_of(arrivals(spark, base_dir)))
+    return occupancy_of(movements_of(arrivals(spark, base_dir, MOVEMENT_INPUT)))
 
 
 def platform_headways(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time between consecutive trains at each platform, in seconds."""
-    rows = arrivals(spark, base_dir).withColumn("direction", normalized_direction(F.col("direction")))
+    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "line", "station_id", "direction"]).withColumn(
+        "direction", normalized_direction(F.col("direction")))
     platform = ["line", "station_id", "direction"]
     along = Window.partitionBy(*platform).orderBy(*ARRIVAL_ORDER)
     gaps = rows.select(*platform, ((F.col("key_timestamp") - F.lag("key_timestamp").over(along)) / 1000.0)
@@ -86,7 +94,8 @@ def platform_headways(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Travel time between consecutive stations, per line and segment."""
-    rows = arrivals(spark, base_dir)
+    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "line", "station_id",
+                                      "prev_station_id"])
     along = Window.partitionBy("train_id").orderBy(*ARRIVAL_ORDER)
     paired = rows.select(
         "line", "prev_station_id", "station_id", "key_timestamp",
@@ -100,6 +109,9 @@ def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("travel_s").alias("avg_s"), F.max("travel_s").alias("max_s"))
 
 
+POSITION_INPUT = ["timestamp", "key_timestamp", "train_id", "line", "station_id", "direction", "train_status"]
+
+
 def latest_positions_of(arrival_rows: DataFrame) -> DataFrame:
     last = arrival_rows.groupBy("train_id").agg(
         F.max_by(F.struct("line", "station_id", "direction", "train_status", "key_timestamp"),
@@ -112,12 +124,12 @@ def latest_positions_of(arrival_rows: DataFrame) -> DataFrame:
 
 def train_latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where and in what status each train was last seen."""
-    return latest_positions_of(arrivals(spark, base_dir))
+    return latest_positions_of(arrivals(spark, base_dir, POSITION_INPUT))
 
 
 def line_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trains per line by the status of their latest report."""
-    latest = latest_positions_of(arrivals(spark, base_dir))
+    latest = latest_positions_of(arrivals(spark, base_dir, POSITION_INPUT))
     status = F.col("train_status")
     return latest.groupBy("line").agg(
         F.count(F.lit(1)).alias("n_trains"),
@@ -129,7 +141,7 @@ def line_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_runs_sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each train's arrivals split into runs at gaps of more than thirty minutes."""
-    rows = arrivals(spark, base_dir)
+    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id"])
     along = Window.partitionBy("train_id").orderBy(*ARRIVAL_ORDER)
     gap = F.col("key_timestamp") - F.lag("key_timestamp").over(along)
     starts = rows.select("train_id", "station_id", *ARRIVAL_ORDER,
@@ -144,7 +156,7 @@ def train_runs_sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_status_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each unbroken run of broken-down reports of a train."""
-    rows = arrivals(spark, base_dir)
+    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id", "train_status"])
     along = Window.partitionBy("train_id").orderBy(*ARRIVAL_ORDER)
     broken = F.coalesce(F.col("train_status") == "broken_down", F.lit(False))
     # Rows of one incident share the count of healthy reports before them.
@@ -175,7 +187,7 @@ def arrivals_per_topic_of(arrival_rows: DataFrame) -> DataFrame:
 
 def arrivals_per_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of every topic of the station arrivals family."""
-    return arrivals_per_topic_of(arrivals(spark, base_dir))
+    return arrivals_per_topic_of(arrivals(spark, base_dir, ["timestamp", "station_id"]))
 
 
 LANDING_COLUMNS = ["topic", "partition", "offset", "event_time", "event_date", "station_id", "train_id",
@@ -198,6 +210,6 @@ def arrivals_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_trains_per_station(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct trains per station and day (HyperLogLog++, 1% standard error)."""
-    rows = arrivals(spark, base_dir)
+    rows = arrivals(spark, base_dir, ["key_timestamp", "station_id", "train_id"])
     return rows.groupBy("station_id", utc_date_of_millis(F.col("key_timestamp")).alias("day")).agg(
         F.approx_count_distinct("train_id", 0.01).cast("double").alias("approx_trains"))

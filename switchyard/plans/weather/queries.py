@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.time import hour_start_of_millis
 from switchyard.functions.transit import DEFAULT_STATUS, DEFAULT_TEMPERATURE
-from switchyard.operators.messages import LOG_ORDER, distinct_messages, ordering
-from switchyard.sources.tables import WEATHER_READINGS, read_table
+from switchyard.operators.messages import LOG_ORDER, ordering
+from switchyard.sources.tables import WEATHER_READINGS, read_messages
 
 
 def valid_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings with both a temperature and a status, once per message."""
-    rows = distinct_messages(read_table(spark, base_dir, WEATHER_READINGS))
+    rows = read_messages(spark, base_dir, WEATHER_READINGS, ["timestamp", "key_timestamp", "temperature", "status"])
     return rows.where(F.col("temperature").isNotNull() & F.col("status").isNotNull())
 
 

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from switchyard.operators.messages import distinct_messages
+
 # Names of the landed tables.
 STOPS = "stops"
 STOP_MESSAGES = "stop_messages"
@@ -31,6 +33,26 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table as a batch DataFrame."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed table as a batch DataFrame.
+
+    A table stored as a handful of row groups scans in fewer tasks than the
+    cluster has cores; such a scan is spread round-robin first, so the decode
+    and partial aggregates after it use every core. Large tables already
+    split into many tasks and are left as they are. ``spread=False`` keeps
+    the bare scan, for readers of the file's own row order.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_thin_input(df) if spread else df
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_messages(spark: SparkSession, base_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """One row per message of a landed topic, with its id and ``columns`` only."""
+    return distinct_messages(read_table(spark, base_dir, name), columns)
