@@ -32,7 +32,8 @@ class Landing:
         self.df = spark.read.parquet(os.path.join(base_dir, f"{table}.parquet"))
         self.schema = self.df.schema
         self.folder = folder
-        bounds = self.df.approxQuantile("offset", [i / parts for i in range(1, parts)], 0.0)
+        probabilities = [i / parts for i in range(1, parts)]
+        bounds = self.df.approxQuantile("offset", probabilities, 0.0) if probabilities else []
         edges = [None, *bounds, None]
         self.parts = []
         for lo, hi in zip(edges[:-1], edges[1:]):
