@@ -51,6 +51,11 @@ def write_split(df: DataFrame, path: str, is_clean: str, clean: str = "clean", r
     df.withColumn("kind", kind).drop(is_clean).write.mode("append").partitionBy("kind").parquet(path)
 
 
+def write_by_column(df: DataFrame, path: str, column: str) -> None:
+    """Append rows under ``<path>/<column>=<value>``, one folder per value (such as a routed topic)."""
+    df.write.mode("append").partitionBy(column).parquet(path)
+
+
 def load_checked(df: DataFrame, table: str, violations: DataFrame) -> None:
     """Replace catalog table ``table`` with ``df`` only when every violation count is zero.
 

@@ -23,6 +23,7 @@ def spark(scratch):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
+        .config("spark.sql.warehouse.dir", scratch + "/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
