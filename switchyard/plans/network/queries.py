@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchyard.plans.stations.queries import route_neighbors_of, stops
+from switchyard.plans.stations.queries import line_stations_of, route_neighbors_of, stops
+from switchyard.plans.trains.queries import arrivals
 from switchyard.session import ensure_checkpoint_dir
 
 
@@ -136,3 +137,72 @@ def network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected part of every station of the line routes."""
     ensure_checkpoint_dir(spark)
     return components_of(route_neighbors_of(stops(spark, base_dir)))
+
+
+def inferred_successors(arrival_rows: DataFrame) -> DataFrame:
+    """Per line and station, the most frequent next station of trains moving in direction ``b``.
+
+    Trains in direction ``b`` run toward higher route positions, so these moves
+    give each station its successor along the line. Ties go to the smaller id.
+    """
+    lines = arrival_rows.where(F.col("line").isin("red", "blue", "green")
+                               & (F.col("direction") == "b") & (F.col("prev_direction") == "b")
+                               & F.col("prev_station_id").isNotNull()
+                               & (F.col("prev_station_id") != F.col("station_id")))
+    moves = lines.groupBy("line", F.col("prev_station_id").alias("station_id"),
+                          F.col("station_id").alias("next_id")).agg(F.count(F.lit(1)).alias("n"))
+    return moves.groupBy("line", "station_id").agg(
+        F.max_by("next_id", F.struct(F.col("n"), -F.col("next_id"))).alias("next_id"),
+        F.sum("n").alias("n_transitions"))
+
+
+def rank_to_end(successors: DataFrame, rounds: int) -> DataFrame:
+    """Hops from each station to the end of its line by pointer jumping.
+
+    Each round doubles the distance a pointer covers, so ``rounds`` of
+    log2(stations) joins suffice. A station whose pointers never reach an end
+    (a cycle in dirty data) gets a null rank.
+    """
+    spark = successors.sparkSession
+    ensure_checkpoint_dir(spark)
+    nodes = successors.select("line", "station_id").unionByName(
+        successors.where(F.col("next_id").isNotNull()).select("line", F.col("next_id").alias("station_id"))).distinct()
+    state = (nodes.join(successors.select("line", "station_id", "next_id"), ["line", "station_id"], "left")
+             .select("line", "station_id", F.col("next_id").alias("jump"),
+                     F.when(F.col("next_id").isNotNull(), 1).otherwise(0).alias("dist")))
+    for _ in range(rounds):
+        ahead = state.select("line", F.col("station_id").alias("jump"), F.col("jump").alias("_jump"),
+                             F.col("dist").alias("_dist"))
+        state = (state.join(ahead, ["line", "jump"], "left")
+                 .select("line", "station_id",
+                         F.when(F.col("jump").isNotNull(), F.col("_jump")).alias("jump"),
+                         (F.col("dist") + F.coalesce(F.col("_dist"), F.lit(0))).alias("dist"))
+                 .checkpoint())
+    return state.select("line", "station_id", F.when(F.col("jump").isNull(), F.col("dist")).alias("to_end"))
+
+
+def route_order_inference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station order of each line inferred from observed train moves, beside the stop order.
+
+    ``inferred_position`` counts stations from the line's start; ``agrees``
+    tells whether the inferred next station is the route's next station
+    (``neighbor_b``), so missing or wrong ``order`` values show up.
+    """
+    successors = inferred_successors(arrivals(spark, base_dir, ["line", "station_id", "direction",
+                                                                "prev_station_id", "prev_direction"]))
+    longest = successors.groupBy("line").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    rounds = max(1, int(longest).bit_length() + 1)
+    ranked = rank_to_end(successors, rounds)
+    with_pos = ranked.withColumn("inferred_position", (F.max("to_end").over(Window.partitionBy("line"))
+                                                       - F.col("to_end")).cast("int"))
+    route = route_neighbors_of(stops(spark, base_dir))
+    known = line_stations_of(stops(spark, base_dir))
+    joined = (with_pos.join(successors, ["line", "station_id"], "left")
+              .join(route.select("line", "station_id", F.col("neighbor_b").alias("route_next_station_id")),
+                    ["line", "station_id"], "left")
+              .join(known, ["line", "station_id"], "left"))
+    return joined.select(
+        "line", "station_id", "inferred_position", F.col("next_id").alias("inferred_next_station_id"),
+        F.col("order").alias("stop_order"), "route_next_station_id",
+        F.col("next_id").eqNullSafe(F.col("route_next_station_id")).alias("agrees"),
+        F.coalesce(F.col("n_transitions"), F.lit(0)).alias("n_transitions"))

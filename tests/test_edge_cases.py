@@ -18,6 +18,7 @@ from switchyard.operators.decode import customer_rows, decode_change_feed, decod
 from switchyard.operators.messages import latest_by_key
 from switchyard.plans.board.queries import board_of
 from switchyard.plans.entries.queries import station_totals_of, table_count_of
+from switchyard.plans.network.queries import inferred_successors, rank_to_end
 from switchyard.plans.risk.queries import enrich_risk
 from switchyard.plans.stations.queries import line_membership_of, route_neighbors_of, route_next_stop_of
 from switchyard.plans.text.queries import word_count_of
@@ -199,3 +200,20 @@ def test_expected_entries_per_step(spark):
     df = spark.createDataFrame([(12000.0, 0.125), (None, 0.5)], "r double, q double")
     assert [r[0] for r in df.select(expected_entries(F.col("r"), F.col("q"), 300)).collect()] == [125, None]
     assert df.select(expected_entries(F.col("r"), F.col("q"), 300, compat=True)).first()[0] == 5
+
+
+def test_route_order_is_recovered_from_train_moves(spark):
+    # A made-up line of five stations, 7 -> 3 -> 9 -> 1 -> 5, run back and forth by two trains.
+    line = [7, 3, 9, 1, 5]
+    rows = []
+    for train in ("RL1", "RL2"):
+        for a, b in zip(line, line[1:]):
+            rows.append(("red", b, "b", a, "b"))
+        for a, b in zip(line[::-1], line[::-1][1:]):
+            rows.append(("red", b, "a", a, "a"))
+    rows.append(("red", 5, "b", 3, "b"))   # one stray report
+    df = spark.createDataFrame(rows, "line string, station_id long, direction string, prev_station_id long, "
+                                     "prev_direction string")
+    ranked = rank_to_end(inferred_successors(df), rounds=4)
+    to_end = {r["station_id"]: r["to_end"] for r in ranked.collect()}
+    assert [to_end[s] for s in line] == [4, 3, 2, 1, 0]
