@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE_ID = ("topic", "partition", "offset")
+ENVELOPE_COLUMNS = ("topic", "partition", "offset", "timestamp")
 # Log order across partitions of one topic: broker time, then position.
 LOG_ORDER = ("timestamp", "partition", "offset")
 
@@ -41,11 +42,14 @@ def fence(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below the projection that computes its columns
     by substituting their expressions, so a filter on a decoded field would
-    parse the payload again for every reference. Passing the rows through a
-    one-element ``inline`` keeps filters above this point; the rows and their
-    order are unchanged.
+    parse the payload again for every reference. Passing the decoded columns
+    through a one-element ``inline`` keeps such filters above this point. The
+    envelope columns pass through unchanged, so a partitioning on the message
+    id survives; rows and their order are unchanged.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    keep = [c for c in ENVELOPE_COLUMNS if c in df.columns]
+    rest = [c for c in df.columns if c not in keep]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in rest]))))
 
 
 def _as_columns(items: Sequence[str | Column]) -> list[Column]:

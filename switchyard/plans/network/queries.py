@@ -53,28 +53,44 @@ def _sweep(rows: DataFrame, part: list[str]) -> DataFrame:
     return rows.withColumn("best", F.least(fwd, bwd))
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Materialize one round of an iteration and cut its plan.
+
+    The round is cached first so that the checkpoint writes it without
+    computing it again; the checkpoint goes below the shared checkpoint folder.
+    """
+    cached = df.cache()
+    settled = cached.checkpoint()
+    cached.unpersist()
+    return settled
+
+
 def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Shortest hop counts between transfer stations: ``src, dst, hops``."""
-    spark = member.sparkSession
-    ensure_checkpoint_dir(spark)
+    """Shortest hop counts between transfer stations: ``src, dst, hops``.
+
+    Starts from the distances along shared lines and squares in the min-plus
+    sense: each round joins known paths end to end, so the number of line
+    segments covered doubles and about log2(segments) rounds settle it. The
+    table is transfer pairs only, bounded by the network. Distances never
+    grow and keys are only added, so an unchanged count and sum means
+    nothing improved.
+    """
+    ensure_checkpoint_dir(member.sparkSession)
     k = _transfers(member)
     a = k.select(F.col("line"), F.col("station_id").alias("src"), F.col("position").alias("p1"))
     b = k.select(F.col("line"), F.col("station_id").alias("dst"), F.col("position").alias("p2"))
-    dist = (a.join(b, "line").groupBy("src", "dst").agg(F.min(F.abs(F.col("p1") - F.col("p2"))).alias("hops"))
-            .checkpoint())
+    dist = _settle(a.join(b, "line").groupBy("src", "dst").agg(
+        F.min(F.abs(F.col("p1") - F.col("p2"))).alias("hops")))
+    seen = tuple(dist.agg(F.count(F.lit(1)), F.sum("hops")).first())
     for _ in range(max_rounds):
-        # One more line segment after the known shortest paths.
-        step = (dist.join(k.select(F.col("station_id").alias("dst"), "line", F.col("position").alias("p2")), "dst")
-                .join(b.withColumnRenamed("dst", "nxt").withColumnRenamed("p2", "p3"), "line")
-                .select("src", F.col("nxt").alias("dst"),
-                        (F.col("hops") + F.abs(F.col("p2") - F.col("p3"))).alias("hops")))
-        merged = (dist.unionByName(step).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-                  .checkpoint())
-        improved = (merged.join(dist.withColumnRenamed("hops", "_old"), ["src", "dst"], "left")
-                    .where(F.col("_old").isNull() | (F.col("hops") < F.col("_old"))).limit(1).count())
-        dist = merged
-        if improved == 0:
+        left = dist.withColumnRenamed("dst", "mid").withColumnRenamed("hops", "h1")
+        right = dist.withColumnRenamed("src", "mid").withColumnRenamed("hops", "h2")
+        step = left.join(right, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
+        dist = _settle(dist.unionByName(step).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+        now = tuple(dist.agg(F.count(F.lit(1)), F.sum("hops")).first())
+        if now == seen:
             return dist
+        seen = now
     raise RuntimeError("transfer closure did not settle")
 
 
@@ -124,7 +140,7 @@ def components_of(route: DataFrame, max_rounds: int = 64) -> DataFrame:
                .select("line", F.least("label", F.coalesce("_l", "label")).alias("label")))
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "line").where(
             F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.checkpoint() if changed else nxt
+        labels = _settle(nxt) if changed else nxt
         if changed == 0:
             break
     station_label = member.join(labels, "line").select("station_id", "label").distinct()
@@ -163,8 +179,7 @@ def rank_to_end(successors: DataFrame, rounds: int) -> DataFrame:
     log2(stations) joins suffice. A station whose pointers never reach an end
     (a cycle in dirty data) gets a null rank.
     """
-    spark = successors.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(successors.sparkSession)
     nodes = successors.select("line", "station_id").unionByName(
         successors.where(F.col("next_id").isNotNull()).select("line", F.col("next_id").alias("station_id"))).distinct()
     state = (nodes.join(successors.select("line", "station_id", "next_id"), ["line", "station_id"], "left")
@@ -176,8 +191,8 @@ def rank_to_end(successors: DataFrame, rounds: int) -> DataFrame:
         state = (state.join(ahead, ["line", "jump"], "left")
                  .select("line", "station_id",
                          F.when(F.col("jump").isNotNull(), F.col("_jump")).alias("jump"),
-                         (F.col("dist") + F.coalesce(F.col("_dist"), F.lit(0))).alias("dist"))
-                 .checkpoint())
+                         (F.col("dist") + F.coalesce(F.col("_dist"), F.lit(0))).alias("dist")))
+        state = _settle(state)
     return state.select("line", "station_id", F.when(F.col("jump").isNull(), F.col("dist")).alias("to_end"))
 
 

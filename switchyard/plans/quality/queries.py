@@ -41,17 +41,22 @@ def with_violations(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def contract_checked(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return with_violations(read_messages(spark, base_dir, table, REQUIRED_FIELDS[table]), REQUIRED_FIELDS[table])
+    """Messages of ``table`` (copies included) with the required fields they lack."""
+    rows = read_table(spark, base_dir, table)
+    return with_violations(rows, REQUIRED_FIELDS[table]).select("topic", "partition", "offset", "violations")
 
 
 def event_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transit messages lacking a required field, with the fields they lack."""
-    parts = [contract_checked(spark, base_dir, t).where(F.size("violations") > 0)
-             .select("topic", "partition", "offset", "violations") for t in REQUIRED_FIELDS]
+    """Transit messages lacking a required field, with the fields they lack.
+
+    Copies are equal, so their violations are equal too; the three topics are
+    checked, unioned and deduplicated in one pass.
+    """
+    parts = [contract_checked(spark, base_dir, t).where(F.size("violations") > 0) for t in REQUIRED_FIELDS]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result
+    return result.distinct()
 
 
 def content_columns(df: DataFrame, table: str) -> list[str]:
@@ -60,32 +65,41 @@ def content_columns(df: DataFrame, table: str) -> list[str]:
     return df.columns[df.columns.index("key_timestamp"):]
 
 
-def duplicate_report_of(df: DataFrame, table: str) -> DataFrame:
+def content_rows(df: DataFrame, table: str) -> DataFrame:
+    """``table_name``, the message id and the message content as one comparable text.
+
+    ``to_json`` of a struct of one fixed schema is equal exactly when the
+    values are equal (bytes as base64, nulls as absent fields), so tables with
+    different content columns can share one pipeline.
+    """
+    content = F.to_json(F.struct(*content_columns(df, table)))
+    return df.select(F.lit(table).alias("table_name"), "topic", "partition", "offset", content.alias("content"))
+
+
+def duplicate_report_of(rows: DataFrame) -> DataFrame:
     """Copies of one message, and distinct messages re-sent with equal content.
 
-    Within a topic partition, all messages with equal content but the lowest
-    offset count as re-sent, so the count is messages minus distinct contents.
-    Content columns are grouped as they are: exact bytes, nulls equal.
+    Rows collapse to messages (copies are equal), messages to distinct
+    contents per topic partition; every message but the first of a content
+    counts as re-sent. Three partial aggregates, no join.
     """
-    content = content_columns(df, table)
-    messages = distinct_messages(df, content)
-    per_content = messages.groupBy("topic", "partition", *content).agg(F.count(F.lit(1)).alias("_k"))
-    resent = per_content.agg(F.sum(F.col("_k") - 1).alias("n_resent"))
-    counts = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_messages = messages.agg(F.count(F.lit(1))).scalar()
-    return counts.select(
-        F.lit(table).alias("table_name"), "n_rows", n_messages.alias("n_messages"),
-        (F.col("n_rows") - n_messages).alias("n_copies"),
-        F.coalesce(resent.scalar(), F.lit(0)).cast("long").alias("n_resent"))
+    per_message = rows.groupBy("table_name", "topic", "partition", "offset", "content").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    per_content = per_message.groupBy("table_name", "topic", "partition", "content").agg(
+        F.count(F.lit(1)).alias("_k"), F.sum("_rows").alias("_rows"))
+    totals = per_content.groupBy("table_name").agg(
+        F.sum("_rows").alias("n_rows"), F.sum("_k").alias("n_messages"), F.sum(F.col("_k") - 1).alias("n_resent"))
+    return totals.select("table_name", "n_rows", "n_messages", (F.col("n_rows") - F.col("n_messages")).alias("n_copies"),
+                         "n_resent")
 
 
 def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row, message, copy and re-send counts of every landed topic."""
-    parts = [duplicate_report_of(read_table(spark, base_dir, t), t) for t in EVENT_TABLES]
-    result = parts[0]
+    parts = [content_rows(read_table(spark, base_dir, t), t) for t in EVENT_TABLES]
+    rows = parts[0]
     for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        rows = rows.unionByName(p)
+    return duplicate_report_of(rows)
 
 
 def shortfalls_of(df: DataFrame) -> DataFrame:
@@ -103,17 +117,16 @@ def shortfalls_of(df: DataFrame) -> DataFrame:
 
 def late_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: messages, late messages and the worst lateness."""
-    parts = []
-    for table in (ARRIVALS, TURNSTILE_ENTRIES, WEATHER_READINGS):
-        measured = shortfalls_of(read_table(spark, base_dir, table))
-        parts.append(measured.groupBy("topic", "partition").agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count_if(F.col("shortfall") > LATE_AFTER_MS).alias("n_late"),
-            F.max("shortfall").alias("max_lateness_ms")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    keyed = [read_table(spark, base_dir, t).select("topic", "partition", "offset", "key_timestamp")
+             for t in (ARRIVALS, TURNSTILE_ENTRIES, WEATHER_READINGS)]
+    rows = keyed[0]
+    for k in keyed[1:]:
+        rows = rows.unionByName(k)
+    measured = shortfalls_of(rows)
+    return measured.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("shortfall") > LATE_AFTER_MS).alias("n_late"),
+        F.max("shortfall").alias("max_lateness_ms"))
 
 
 def watermarked_window_counts(spark: SparkSession, base_dir: str, delay_ms: int = LATE_AFTER_MS,

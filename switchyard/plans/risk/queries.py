@@ -19,7 +19,7 @@ from switchyard.sources.tables import REDIS_CHANGES, RISK_EVENTS, read_table
 
 def decoded_changes(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Decoded change messages, once per message id, with ``columns`` of the decoder."""
-    return distinct_messages(decode_change_feed(read_table(spark, base_dir, REDIS_CHANGES)), columns)
+    return distinct_messages(decode_change_feed(read_table(spark, base_dir, REDIS_CHANGES, spread=True)), columns)
 
 
 def customers(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def customers(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFra
 
 def decoded_risk(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Decoded risk messages, once per message id, with ``columns`` of the decoder."""
-    return distinct_messages(decode_risk_events(read_table(spark, base_dir, RISK_EVENTS)), columns)
+    return distinct_messages(decode_risk_events(read_table(spark, base_dir, RISK_EVENTS, spread=True)), columns)
 
 
 # ---------------------------------------------------------------- decoding

@@ -55,7 +55,7 @@ def station_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decoded_stops(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Decoded stop messages, once per message id, undecodable ones skipped."""
-    decoded = distinct_messages(decode_stop_messages(read_table(spark, base_dir, STOP_MESSAGES)),
+    decoded = distinct_messages(decode_stop_messages(read_table(spark, base_dir, STOP_MESSAGES, spread=True)),
                                 [*columns, "decoded"])
     return decoded.where(F.col("decoded")).drop("decoded")
 

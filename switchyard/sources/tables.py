@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.operators.messages import distinct_messages
+from switchyard.operators.messages import MESSAGE_ID, distinct_messages
 
 # Names of the landed tables.
 STOPS = "stops"
@@ -33,14 +33,15 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one landed table as a batch DataFrame.
 
-    A table stored as a handful of row groups scans in fewer tasks than the
-    cluster has cores; such a scan is spread round-robin first, so the decode
-    and partial aggregates after it use every core. Large tables already
-    split into many tasks and are left as they are. ``spread=False`` keeps
-    the bare scan, for readers of the file's own row order.
+    With ``spread``, a table stored as a handful of row groups, which scans in
+    fewer tasks than the cluster has cores, is spread first, so an expensive
+    decode after it uses every core. Topic tables are spread by message id,
+    which is also the partitioning their dedup needs, so the spread takes the
+    place of that shuffle. Large tables already split into many tasks and are
+    left as they are.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     return spread_thin_input(df) if spread else df
@@ -48,9 +49,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
 
 def spread_thin_input(df: DataFrame) -> DataFrame:
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    if all(c in df.columns for c in MESSAGE_ID):
+        return df.repartition(parallelism, *MESSAGE_ID)
+    return df.repartition(parallelism)
 
 
 def read_messages(spark: SparkSession, base_dir: str, name: str, columns: list[str]) -> DataFrame:

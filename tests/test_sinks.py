@@ -47,7 +47,7 @@ def test_incremental_poll_delivers_only_new_rows(spark, sf_small, tmp_path):
     assert poll() == 0
     top = rows.agg(F.max("stop_id")).first()[0]
     # One new row above the mark, and a changed copy of an old row below it.
-    rows.limit(1).withColumn("stop_id", F.lit(top + 1)).write.mode("append").parquet(f"{source}/stops.parquet")
+    rows.limit(1).withColumn("stop_id", F.lit(top + 1).cast("long")).write.mode("append").parquet(f"{source}/stops.parquet")
     rows.where(F.col("stop_id") == top).withColumn("stop_name", F.lit("changed")).write.mode("append").parquet(
         f"{source}/stops.parquet")
     assert poll() == 1
