@@ -69,3 +69,25 @@ def status_board(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = valid_readings(spark, base_dir)
     board = board_of(stations, occupancy, totals, current_weather_of(readings))
     return board.orderBy("line", "order", "station_id")
+
+
+STATIONS_TOPIC = "transit.db.stations"
+ARRIVALS_PREFIX = "transit.station.arrivals."
+TOTALS_TOPIC = "transit.turnstile.summary"
+
+
+def route_messages(records: DataFrame, stations_topic: str = STATIONS_TOPIC,
+                   arrivals_prefix: str = ARRIVALS_PREFIX, totals_topic: str = TOTALS_TOPIC) -> DataFrame:
+    """Tag each board input message as ``station``, ``arrival`` or ``count`` by its topic.
+
+    Messages of other topics are dropped, and so are station and arrival rows
+    that are not on the red, blue or green line; counts carry no line and
+    apply to all three.
+    """
+    topic = F.col("topic")
+    kind = (F.when(topic == stations_topic, "station")
+            .when(topic.startswith(arrivals_prefix), "arrival")
+            .when(topic == totals_topic, "count"))
+    tagged = records.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    on_board = (F.col("kind") == "count") | F.col("line").isin(*LINES)
+    return tagged.where(on_board)

@@ -1,4 +1,4 @@
-"""Data-quality jobs over the landed topics: record contracts, copies, re-sends
+"""Data-quality jobs over the landed topics: required fields, copies, re-sends
 and late delivery."""
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def with_violations(df: DataFrame, required: list[str]) -> DataFrame:
         *[F.when(F.col(c).isNull(), F.lit(c)) for c in names])))
 
 
-def contract_checked(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+def required_fields_checked(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Messages of ``table`` (copies included) with the required fields they lack."""
     rows = read_table(spark, base_dir, table)
     return with_violations(rows, REQUIRED_FIELDS[table]).select("topic", "partition", "offset", "violations")
@@ -52,7 +52,7 @@ def event_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     Copies are equal, so their violations are equal too; the three topics are
     checked, unioned and deduplicated in one pass.
     """
-    parts = [contract_checked(spark, base_dir, t).where(F.size("violations") > 0) for t in REQUIRED_FIELDS]
+    parts = [required_fields_checked(spark, base_dir, t).where(F.size("violations") > 0) for t in REQUIRED_FIELDS]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

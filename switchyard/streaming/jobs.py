@@ -251,7 +251,7 @@ def start_arrivals_landing(arrivals: DataFrame, table: str, checkpoint: str,
 # ---------------------------------------------------------------- turnstiles and weather
 
 def start_turnstile_totals(entries: DataFrame, path: str, checkpoint: str, sink: TopicSink | None = None,
-                           topic: str = "TURNSTILE_SUMMARY", trigger: dict | None = None) -> StreamingQuery:
+                           topic: str = "transit.turnstile.summary", trigger: dict | None = None) -> StreamingQuery:
     """Running entry count per station; each changed total is stored and published as JSON."""
     totals = station_totals_of(distinct_messages(entries, ["station_id"]))
     store = changelog_writer(path)

@@ -217,3 +217,47 @@ def test_route_order_is_recovered_from_train_moves(spark):
     ranked = rank_to_end(inferred_successors(df), rounds=4)
     to_end = {r["station_id"]: r["to_end"] for r in ranked.collect()}
     assert [to_end[s] for s in line] == [4, 3, 2, 1, 0]
+
+
+def test_relational_building_blocks(spark):
+    from switchyard.operators.relational import (
+        filter_not_null,
+        flatten_struct,
+        known_stations_only,
+        sql_over_views,
+        unknown_stations_only,
+    )
+
+    df = spark.createDataFrame([(1, ("a", "")), (2, (None, "b"))], "id int, s struct<x: string, y: string>")
+    flat = flatten_struct(df, "s")
+    assert flat.columns == ["id", "x", "y"]
+    assert [r["id"] for r in filter_not_null(flat, ["x", "y"]).collect()] == [1]
+    joined = sql_over_views(spark, "SELECT l.id FROM l JOIN r ON l.id = r.id", l=flat, r=flat.where("id = 2"))
+    assert [r[0] for r in joined.collect()] == [2]
+    events = spark.createDataFrame([(1,), (5,)], "station_id long")
+    stations = spark.createDataFrame([(1,), (1,)], "station_id long")
+    assert [r[0] for r in known_stations_only(events, stations).collect()] == [1]
+    assert [r[0] for r in unknown_stations_only(events, stations).collect()] == [5]
+
+
+def test_csv_reader_handles_quotes_flags_and_spaces(spark, tmp_path):
+    from switchyard.sources.files import STOPS_CSV_SCHEMA, read_csv
+
+    path = tmp_path / "stops.csv"
+    # A made-up stop row with a quoted comma, upper-case flags and spaces after commas.
+    path.write_text('stop_id,direction_id,stop_name,station_name,station_descriptive_name,station_id,order,'
+                    'red,blue,green\n'
+                    '30001, E, "Lake (North, South)", Lake, "Lake (Red Line)", 40001, 3, TRUE, FALSE, false\n')
+    row = read_csv(spark, str(path), STOPS_CSV_SCHEMA).first()
+    assert (row["stop_id"], row["stop_name"], row["station_id"], row["red"], row["blue"]) == \
+        (30001, "Lake (North, South)", 40001, True, False)
+
+
+def test_board_router_tags_by_topic(spark):
+    from switchyard.plans.board.queries import route_messages
+
+    df = spark.createDataFrame([("transit.db.stations", "red"), ("transit.station.arrivals.lake", "orange"),
+                                ("transit.station.arrivals.lake", "blue"), ("transit.turnstile.summary", None),
+                                ("other", "red")], "topic string, line string")
+    assert sorted((r["kind"], r["line"] or "") for r in route_messages(df).collect()) == \
+        [("arrival", "blue"), ("count", ""), ("station", "red")]

@@ -115,7 +115,7 @@ def test_turnstile_totals_changelog_and_messages(spark, sf_small, work):
     want = spark_rows(entries.turnstile_summary(spark, sf_small))
     assert spark_rows(replay_changelog(spark, f"{work}/totals", ["STATION_ID"])
                       .select("STATION_ID", "COUNT")) == want
-    published = spark.read.parquet(f"{work}/topics/TURNSTILE_SUMMARY")
+    published = spark.read.parquet(f"{work}/topics/transit.turnstile.summary")
     last = published.select(F.from_json(F.col("value"), "STATION_ID long, COUNT long").alias("m"), "batch_id")
     latest = last.groupBy("m.STATION_ID").agg(F.max_by("m.COUNT", "batch_id").alias("COUNT"))
     assert spark_rows(latest) == want
