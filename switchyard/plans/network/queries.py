@@ -11,12 +11,14 @@ line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.plans.stations.queries import line_stations_of, route_neighbors_of, stops
 from switchyard.plans.trains.queries import arrivals
-from switchyard.session import ensure_checkpoint_dir
+from switchyard.session import checkpoint_root
 
 
 def _membership(route: DataFrame) -> DataFrame:
@@ -53,16 +55,22 @@ def _sweep(rows: DataFrame, part: list[str]) -> DataFrame:
     return rows.withColumn("best", F.least(fwd, bwd))
 
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Materialize one round of an iteration and cut its plan.
+def _settle(df: DataFrame, *metrics: Column) -> tuple[DataFrame, tuple]:
+    """Write one round of an iteration as a table and read it back.
 
-    The round is cached first so that the checkpoint writes it without
-    computing it again; the checkpoint goes below the shared checkpoint folder.
+    The table goes below the cluster's shared checkpoint folder, which cuts
+    the plan so later rounds do not grow it. ``metrics`` are aggregated by
+    ``observe`` during that same write, so checking convergence costs no
+    extra job.
     """
-    cached = df.cache()
-    settled = cached.checkpoint()
-    cached.unpersist()
-    return settled
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/rounds/{uuid.uuid4().hex}"
+    observation = Observation()
+    if metrics:
+        df = df.observe(observation, *metrics)
+    df.write.parquet(path)
+    values = tuple(observation.get.values()) if metrics else ()
+    return spark.read.parquet(path), values
 
 
 def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -75,19 +83,17 @@ def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
     grow and keys are only added, so an unchanged count and sum means
     nothing improved.
     """
-    ensure_checkpoint_dir(member.sparkSession)
     k = _transfers(member)
     a = k.select(F.col("line"), F.col("station_id").alias("src"), F.col("position").alias("p1"))
     b = k.select(F.col("line"), F.col("station_id").alias("dst"), F.col("position").alias("p2"))
-    dist = _settle(a.join(b, "line").groupBy("src", "dst").agg(
-        F.min(F.abs(F.col("p1") - F.col("p2"))).alias("hops")))
-    seen = tuple(dist.agg(F.count(F.lit(1)), F.sum("hops")).first())
+    size = [F.count(F.lit(1)).alias("n"), F.sum("hops").alias("total")]
+    dist, seen = _settle(a.join(b, "line").groupBy("src", "dst").agg(
+        F.min(F.abs(F.col("p1") - F.col("p2"))).alias("hops")), *size)
     for _ in range(max_rounds):
         left = dist.withColumnRenamed("dst", "mid").withColumnRenamed("hops", "h1")
         right = dist.withColumnRenamed("src", "mid").withColumnRenamed("hops", "h2")
         step = left.join(right, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
-        dist = _settle(dist.unionByName(step).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
-        now = tuple(dist.agg(F.count(F.lit(1)), F.sum("hops")).first())
+        dist, now = _settle(dist.unionByName(step).groupBy("src", "dst").agg(F.min("hops").alias("hops")), *size)
         if now == seen:
             return dist
         seen = now
@@ -136,11 +142,10 @@ def components_of(route: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         spread = (pairs.join(labels.withColumnRenamed("line", "other").withColumnRenamed("label", "_l"), "other")
                   .groupBy("line").agg(F.min("_l").alias("_l")))
-        nxt = (labels.join(spread, "line", "left")
-               .select("line", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "line").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = _settle(nxt) if changed else nxt
+        nxt = (labels.join(spread, "line", "left").join(labels.withColumnRenamed("label", "_old"), "line")
+               .select("line", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old"))
+        nxt, (changed,) = _settle(nxt, F.count_if(F.col("label") != F.col("_old")))
+        labels = nxt.drop("_old")
         if changed == 0:
             break
     station_label = member.join(labels, "line").select("station_id", "label").distinct()
@@ -151,7 +156,6 @@ def components_of(route: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected part of every station of the line routes."""
-    ensure_checkpoint_dir(spark)
     return components_of(route_neighbors_of(stops(spark, base_dir)))
 
 
@@ -179,7 +183,6 @@ def rank_to_end(successors: DataFrame, rounds: int) -> DataFrame:
     log2(stations) joins suffice. A station whose pointers never reach an end
     (a cycle in dirty data) gets a null rank.
     """
-    ensure_checkpoint_dir(successors.sparkSession)
     nodes = successors.select("line", "station_id").unionByName(
         successors.where(F.col("next_id").isNotNull()).select("line", F.col("next_id").alias("station_id"))).distinct()
     state = (nodes.join(successors.select("line", "station_id", "next_id"), ["line", "station_id"], "left")
@@ -192,7 +195,7 @@ def rank_to_end(successors: DataFrame, rounds: int) -> DataFrame:
                  .select("line", "station_id",
                          F.when(F.col("jump").isNotNull(), F.col("_jump")).alias("jump"),
                          (F.col("dist") + F.coalesce(F.col("_dist"), F.lit(0))).alias("dist")))
-        state = _settle(state)
+        state, _ = _settle(state)
     return state.select("line", "station_id", F.when(F.col("jump").isNull(), F.col("dist")).alias("to_end"))
 
 
