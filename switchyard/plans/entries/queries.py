@@ -21,6 +21,7 @@ from switchyard.functions.time import (
     utc_hour_of_day_millis,
 )
 from switchyard.functions.transit import DEFAULT_STATUS
+from switchyard.operators.materialize import settle
 from switchyard.operators.messages import LOG_ORDER, latest_by_key, with_file_order
 from switchyard.operators.sequences import latest_at_or_before
 from switchyard.plans.ridership.queries import ridership_estimate
@@ -131,8 +132,8 @@ def hour_curve_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     per_hour = entries(spark, base_dir, ["key_timestamp"]).groupBy(
         utc_hour_of_day_millis(F.col("key_timestamp")).alias("hour")).agg(F.count(F.lit(1)).alias("entries"))
     curve = first_curve_rows(spark, base_dir)
-    total = per_hour.agg(F.sum("entries")).scalar()
-    # At most 24 hours of day on each side, so the join is tiny.
+    # At most 24 hours of day on each side: the total is a window over 24 rows and the join is tiny.
+    total = F.sum("entries").over(Window.partitionBy())
     joined = per_hour.join(F.broadcast(curve), "hour", "left")
     return joined.select("hour", "entries", (F.col("entries") / total).alias("observed_ratio"),
                          F.col("ridership_ratio").alias("curve_ratio"))
@@ -155,17 +156,25 @@ def first_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_day_type_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Observed average daily entries per station and day type, beside the seed averages."""
-    rows = entries(spark, base_dir, ["key_timestamp", "station_id"]).withColumn("_day", utc_date_of_millis(F.col("key_timestamp")))
-    per_day = rows.groupBy("station_id", "_day").agg(F.count(F.lit(1)).alias("n"))
-    typed = per_day.withColumn("_type", utc_day_type(F.col("_day")))
-    days = per_day.select("_day").distinct().withColumn("_type", utc_day_type(F.col("_day")))
-    day_counts = days.groupBy("_type").agg(F.count(F.lit(1)).alias("_d"))
-    counts = typed.groupBy("station_id").pivot("_type", ["weekday", "saturday", "sunday"]).agg(F.sum("n"))
-    d = {t: day_counts.where(F.col("_type") == t).agg(F.max("_d")).scalar() for t in ("weekday", "saturday", "sunday")}
+    """Observed average daily entries per station and day type, beside the seed averages.
+
+    Entries are counted per station and day once and that small table is
+    written to shared storage; both the per-station sums and the number of
+    days of each type read it, so the topic is scanned once.
+    """
+    rows = entries(spark, base_dir, ["key_timestamp", "station_id"]).withColumn(
+        "_day", utc_date_of_millis(F.col("key_timestamp")))
+    per_day, _ = settle(rows.groupBy("station_id", "_day").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "_type", utc_day_type(F.col("_day"))))
+    types = ("weekday", "saturday", "sunday")
+    # Days of each type among all messages, as one struct from the same per-day aggregate.
+    days = per_day.select("_day", "_type").distinct().agg(
+        F.struct(*[F.count_if(F.col("_type") == t).alias(t) for t in types]).alias("d")).scalar()
+    counts = per_day.groupBy("station_id").agg(
+        *[F.sum(F.when(F.col("_type") == t, F.col("n")).otherwise(0)).alias(t) for t in types])
     observed = counts.select(
         "station_id",
-        *[(F.coalesce(F.col(t), F.lit(0)) / d[t]).alias(f"obs_{t}") for t in ("weekday", "saturday", "sunday")])
+        *[F.when(days[t] > 0, F.col(t) / days[t]).alias(f"obs_{t}") for t in types])
     seed = first_seed_rows(spark, base_dir)
     joined = observed.join(seed, "station_id", "left")
     return joined.select(

@@ -11,14 +11,12 @@ line.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.plans.stations.queries import line_stations_of, route_neighbors_of, stops
 from switchyard.plans.trains.queries import arrivals
-from switchyard.session import checkpoint_root
+from switchyard.operators.materialize import settle
 
 
 def _membership(route: DataFrame) -> DataFrame:
@@ -55,24 +53,6 @@ def _sweep(rows: DataFrame, part: list[str]) -> DataFrame:
     return rows.withColumn("best", F.least(fwd, bwd))
 
 
-def _settle(df: DataFrame, *metrics: Column) -> tuple[DataFrame, tuple]:
-    """Write one round of an iteration as a table and read it back.
-
-    The table goes below the cluster's shared checkpoint folder, which cuts
-    the plan so later rounds do not grow it. ``metrics`` are aggregated by
-    ``observe`` during that same write, so checking convergence costs no
-    extra job.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/rounds/{uuid.uuid4().hex}"
-    observation = Observation()
-    if metrics:
-        df = df.observe(observation, *metrics)
-    df.write.parquet(path)
-    values = tuple(observation.get.values()) if metrics else ()
-    return spark.read.parquet(path), values
-
-
 def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Shortest hop counts between transfer stations: ``src, dst, hops``.
 
@@ -87,13 +67,13 @@ def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
     a = k.select(F.col("line"), F.col("station_id").alias("src"), F.col("position").alias("p1"))
     b = k.select(F.col("line"), F.col("station_id").alias("dst"), F.col("position").alias("p2"))
     size = [F.count(F.lit(1)).alias("n"), F.sum("hops").alias("total")]
-    dist, seen = _settle(a.join(b, "line").groupBy("src", "dst").agg(
+    dist, seen = settle(a.join(b, "line").groupBy("src", "dst").agg(
         F.min(F.abs(F.col("p1") - F.col("p2"))).alias("hops")), *size)
     for _ in range(max_rounds):
         left = dist.withColumnRenamed("dst", "mid").withColumnRenamed("hops", "h1")
         right = dist.withColumnRenamed("src", "mid").withColumnRenamed("hops", "h2")
         step = left.join(right, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
-        dist, now = _settle(dist.unionByName(step).groupBy("src", "dst").agg(F.min("hops").alias("hops")), *size)
+        dist, now = settle(dist.unionByName(step).groupBy("src", "dst").agg(F.min("hops").alias("hops")), *size)
         if now == seen:
             return dist
         seen = now
@@ -144,7 +124,7 @@ def components_of(route: DataFrame, max_rounds: int = 64) -> DataFrame:
                   .groupBy("line").agg(F.min("_l").alias("_l")))
         nxt = (labels.join(spread, "line", "left").join(labels.withColumnRenamed("label", "_old"), "line")
                .select("line", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old"))
-        nxt, (changed,) = _settle(nxt, F.count_if(F.col("label") != F.col("_old")))
+        nxt, (changed,) = settle(nxt, F.count_if(F.col("label") != F.col("_old")))
         labels = nxt.drop("_old")
         if changed == 0:
             break
@@ -195,7 +175,7 @@ def rank_to_end(successors: DataFrame, rounds: int) -> DataFrame:
                  .select("line", "station_id",
                          F.when(F.col("jump").isNotNull(), F.col("_jump")).alias("jump"),
                          (F.col("dist") + F.coalesce(F.col("_dist"), F.lit(0))).alias("dist")))
-        state, _ = _settle(state)
+        state, _ = settle(state)
     return state.select("line", "station_id", F.when(F.col("jump").isNull(), F.col("dist")).alias("to_end"))
 
 
