@@ -28,6 +28,8 @@ def prior_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.max(value).over(inside))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # The per-bucket maxima read the input a second time; for a narrow input
+    # that costs less than writing it out to share one read.
     carry = (df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
              .withColumn("_carry", F.max("_bmax").over(before)).drop("_bmax"))
     joined = rows.join(carry, [*keys, "_bucket"], "left")
@@ -42,7 +44,8 @@ def latest_at_or_before(events: DataFrame, event_time: str, readings: DataFrame,
     Readings at the same time are ordered by ``reading_order``; the last wins.
     Events are matched inside fixed time buckets, and each bucket inherits the
     last reading of the buckets before it, so no task ever holds more than one
-    bucket of rows and no pair of rows is ever formed.
+    bucket of rows and no pair of rows is ever formed. Both inputs are read
+    twice; pass aggregated or materialized inputs.
     """
     last_per_time = (readings.groupBy(F.col(reading_time).alias("_t"))
                      .agg(F.max_by(F.col(value), F.struct(*reading_order)).alias("_v")))

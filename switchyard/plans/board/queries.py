@@ -49,14 +49,16 @@ def board_of(stations: DataFrame, occupancy: DataFrame, totals: DataFrame, weath
     counts = totals.select(F.col("STATION_ID").alias("station_id"), F.col("COUNT").alias("entries"))
     # The weather is a single row: read it as a scalar instead of joining.
     now = weather.select(F.struct("temperature", "status").alias("w")).scalar()
-    board = stations.join(platforms, ["line", "station_id"], "left").join(counts, "station_id", "left")
+    # Attached once as a column, so the single-row subquery runs once.
+    board = (stations.join(platforms, ["line", "station_id"], "left").join(counts, "station_id", "left")
+             .withColumn("_now", now))
     return board.select(
         "line", color_code(F.col("line")).alias("color_code"), "order", "station_id", "station_name",
         F.when(F.col("_has_a"), F.col("train_a")).otherwise(F.lit(EMPTY_PLATFORM)).alias("train_a"),
         F.when(F.col("_has_b"), F.col("train_b")).otherwise(F.lit(EMPTY_PLATFORM)).alias("train_b"),
         F.coalesce(F.col("entries"), F.lit(0)).alias("entries"),
-        now["temperature"].cast("int").alias("temperature"),
-        title_words(now["status"]).alias("weather"),
+        F.col("_now.temperature").cast("int").alias("temperature"),
+        title_words(F.col("_now.status")).alias("weather"),
     )
 
 

@@ -200,11 +200,16 @@ def entries_vs_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entries_by_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily entries split by the weather in force when each rider entered."""
-    per_key = entries(spark, base_dir, ["key_timestamp"]).groupBy("key_timestamp").agg(F.count(F.lit(1)).alias("n"))
+    # Entries per key time and the last valid reading per key time are both
+    # far smaller than their topics; each is written once and read by the lookup.
+    per_key, _ = settle(entries(spark, base_dir, ["key_timestamp"]).groupBy("key_timestamp").agg(
+        F.count(F.lit(1)).alias("n")))
     readings = (read_messages(spark, base_dir, WEATHER_READINGS, ["timestamp", "key_timestamp", "temperature", "status"])
                 .where(F.col("temperature").isNotNull() & F.col("status").isNotNull()))
-    matched = latest_at_or_before(per_key, "key_timestamp", readings, "key_timestamp", "status",
-                                  LOG_ORDER, MS_PER_HOUR, out="_status")
+    last_reading, _ = settle(readings.groupBy("key_timestamp").agg(
+        F.max_by("status", F.struct(*LOG_ORDER)).alias("status")))
+    matched = latest_at_or_before(per_key, "key_timestamp", last_reading, "key_timestamp", "status",
+                                  ["key_timestamp"], MS_PER_HOUR, out="_status")
     labeled = matched.select(utc_date_of_millis(F.col("key_timestamp")).alias("day"),
                              F.coalesce(F.col("_status"), F.lit(DEFAULT_STATUS)).alias("status"), "n")
     return labeled.groupBy("day", "status").agg(F.sum("n").alias("entries"))

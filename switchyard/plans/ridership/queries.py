@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.time import MS_PER_HOUR, utc_date, utc_date_of_millis, utc_day_type, utc_hour_of_day
 from switchyard.functions.transit import LINES, daily_ridership, expected_entries, flag
+from switchyard.operators.materialize import settle
 from switchyard.operators.messages import with_file_order
 from switchyard.sources.tables import RIDERSHIP_CURVE, RIDERSHIP_SEED, STOPS, TURNSTILE_ENTRIES, read_messages, read_table
 
@@ -100,8 +101,9 @@ def ridership_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     row or history gets all 168 hours.
     """
     rows = read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["key_timestamp", "station_id"])
-    hourly = rows.groupBy("station_id", F.floor(F.col("key_timestamp") / MS_PER_HOUR).alias("_h")).agg(
-        F.count(F.lit(1)).alias("n"))
+    # Hourly counts per station are small; written once, every later step reads them.
+    hourly, _ = settle(rows.groupBy("station_id", F.floor(F.col("key_timestamp") / MS_PER_HOUR).alias("_h")).agg(
+        F.count(F.lit(1)).alias("n")))
     dated = hourly.select("station_id", "n", (F.col("_h") * MS_PER_HOUR).alias("_ms"))
     dated = dated.withColumn("_day", utc_date_of_millis(F.col("_ms"))).withColumn(
         "_type", utc_day_type(F.col("_day"))).withColumn("_hod", F.pmod(F.col("_ms") / MS_PER_HOUR, 24).cast("int"))
@@ -111,7 +113,7 @@ def ridership_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
                .join(F.broadcast(days), "_type")
                .select("station_id", "_type", "_hod", (F.col("_sum") / F.col("_days")).alias("observed")))
     last_day = dated.agg(F.max("_day")).scalar()
-    stations = rows.select("station_id").distinct().unionByName(
+    stations = hourly.select("station_id").distinct().unionByName(
         seed_rows(spark, base_dir).select("station_id")).distinct()
     hours = stations.select("station_id", F.explode(F.sequence(F.lit(1), F.lit(7 * 24))).alias("_i"))
     hours = hours.select("station_id", F.timestamp_millis(
