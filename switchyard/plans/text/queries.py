@@ -22,8 +22,3 @@ def word_count_of(lines: DataFrame, text: str = "value") -> DataFrame:
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word count over the text of the documents table."""
     return word_count_of(read_table(spark, base_dir, DOCUMENTS), "text")
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder, in a ``value`` column."""
-    return spark.read.text(path)

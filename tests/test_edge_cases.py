@@ -261,3 +261,16 @@ def test_board_router_tags_by_topic(spark):
                                 ("other", "red")], "topic string, line string")
     assert sorted((r["kind"], r["line"] or "") for r in route_messages(df).collect()) == \
         [("arrival", "blue"), ("count", ""), ("station", "red")]
+
+
+def test_message_key_and_text_reading(spark, tmp_path):
+    from switchyard.functions.time import epoch_millis_key
+    from switchyard.sources.files import read_text
+    from switchyard.sources.topics import cast_key_value
+
+    ts = spark.createDataFrame([(dt.datetime(2026, 5, 4, 0, 0, 0, 1500, tzinfo=dt.timezone.utc),)], "t timestamp")
+    assert ts.select(epoch_millis_key(F.col("t")).alias("k")).first()["k"]["timestamp"] == 1777852800002
+    raw = spark.createDataFrame([(bytearray(b"k1"), bytearray(b'{"a": 1}'))], "key binary, value binary")
+    assert tuple(cast_key_value(raw).first()) == ("k1", '{"a": 1}')
+    (tmp_path / "lines.txt").write_text("a b\n\nc\n")
+    assert [r[0] for r in read_text(spark, str(tmp_path / "lines.txt")).collect()] == ["a b", "", "c"]

@@ -203,3 +203,26 @@ def test_watermarked_counts_never_exceed_full_counts(spark, sf_small, work):
     full = entries.turnstile_window_counts(spark, sf_small).withColumnRenamed("entries", "full")
     joined = got.join(full, ["station_id", "window_start"], "left")
     assert joined.where(F.col("full").isNull() | (F.col("entries") > F.col("full"))).count() == 0
+
+
+def test_status_board_from_four_streams(spark, odd_dir, work):
+    from switchyard.plans.board.queries import status_board
+
+    stops = Landing(spark, odd_dir, "stop_messages", f"{work}/stops", parts=2)
+    arrivals = Landing(spark, odd_dir, "arrivals", f"{work}/arrivals", parts=2)
+    entries_in = Landing(spark, odd_dir, "turnstile_entries", f"{work}/entries", parts=2)
+    readings = Landing(spark, odd_dir, "weather_readings", f"{work}/weather", parts=2)
+    for _ in range(2):
+        for landing in (stops, arrivals, entries_in, readings):
+            landing.land_next()
+        _run(lambda: jobs.start_station_table(_stream(spark, stops), f"{work}/table", f"{work}/ck1", ONCE,
+                                              board_path=f"{work}/board_stations"))
+        for query in spark.streams.active:
+            query.awaitTermination()
+        _run(lambda: jobs.start_platform_occupancy(_stream(spark, arrivals), f"{work}/occ", f"{work}/ck2", ONCE))
+        _run(lambda: jobs.start_turnstile_totals(_stream(spark, entries_in), f"{work}/totals", f"{work}/ck3",
+                                                 trigger=ONCE))
+        _run(lambda: jobs.start_current_weather(_stream(spark, readings), f"{work}/now", f"{work}/ck4", ONCE))
+    board = jobs.status_board_from_changelogs(spark, f"{work}/board_stations", f"{work}/occ", f"{work}/totals",
+                                              f"{work}/now")
+    assert spark_rows(board) == spark_rows(status_board(spark, odd_dir))
