@@ -65,3 +65,48 @@ def latest_at_or_before(events: DataFrame, event_time: str, readings: DataFrame,
     result = (both.where(F.col("_kind") == 1).join(carry, "_bucket", "left")
               .withColumn(out, F.coalesce("_inside", "_carry")))
     return result.drop("_t", "_kind", "_v", "_bucket", "_inside", "_carry")
+
+
+def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                      bucket: Column, prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<c>``: column ``c`` of the row just before, by ``order``, with the same keys.
+
+    ``bucket`` must not decrease along ``order`` (a time bucket of the
+    leading order column). Rows are ordered within each key and bucket; the
+    first row of a bucket takes the last row of the key's previous non-empty
+    bucket, from a per-bucket table. One key's rows are spread over as many
+    tasks as it has buckets.
+    """
+    keys, order, columns = list(keys), list(order), list(columns)
+    packed = F.struct(*[F.col(c) for c in columns])
+    rows = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    rows = rows.withColumn("_prev", F.lag(packed).over(inside)).withColumn(
+        "_first", F.row_number().over(inside) == 1)
+    last = (df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket")
+            .agg(F.max_by(packed, F.struct(*order)).alias("_last")))
+    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")))
+    joined = rows.join(carry.drop("_last"), [*keys, "_bucket"], "left")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in columns])
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, bucket: Column,
+                out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the rows up to and including this one, by ``order``.
+
+    Bucketed like ``previous_in_order``: a window within each key and bucket,
+    and the maximum of all earlier buckets carried in from a per-bucket table.
+    Null values are skipped; ``value`` may be a struct.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_inside", F.max("_v").over(inside))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.withColumn("_bucket", bucket).withColumn("_v", value).groupBy(*keys, "_bucket")
+             .agg(F.max("_v").alias("_bmax")).withColumn("_carry", F.max("_bmax").over(before)).drop("_bmax"))
+    joined = rows.join(carry, [*keys, "_bucket"], "left")
+    best = F.when(F.col("_carry").isNull(), F.col("_inside")).when(F.col("_inside").isNull(), F.col("_carry")) \
+        .otherwise(F.greatest("_inside", "_carry"))
+    return joined.select(*df.columns, best.alias(out))

@@ -8,12 +8,13 @@ size of the topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.time import millis_to_timestamp, utc_date_of_millis
 from switchyard.functions.transit import normalized_direction
 from switchyard.operators.messages import latest_by_key, ordering
+from switchyard.operators.sequences import previous_in_order, running_max
 from switchyard.sources.tables import ARRIVALS, read_messages
 
 ARRIVALS_PATTERN = r"^transit\.station\.arrivals\..+"
@@ -79,9 +80,9 @@ def platform_headways(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "line", "station_id", "direction"]).withColumn(
         "direction", normalized_direction(F.col("direction")))
     platform = ["line", "station_id", "direction"]
-    along = Window.partitionBy(*platform).orderBy(*ARRIVAL_ORDER)
-    gaps = rows.select(*platform, ((F.col("key_timestamp") - F.lag("key_timestamp").over(along)) / 1000.0)
-                       .alias("headway_s"))
+    paired = previous_in_order(rows, platform, ARRIVAL_ORDER, ["key_timestamp"], hour_bucket())
+    gaps = paired.select(*platform, ((F.col("key_timestamp") - F.col("prev_key_timestamp")) / 1000.0)
+                         .alias("headway_s"))
     return gaps.groupBy(*platform).agg(
         F.count(F.lit(1)).alias("n_arrivals"),
         F.avg("headway_s").alias("avg_headway_s"),
@@ -90,28 +91,27 @@ def platform_headways(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def hour_bucket() -> Column:
+    """Bucket of an arrival's key time; it never decreases along ``ARRIVAL_ORDER``."""
+    return F.floor(F.col("key_timestamp") / F.lit(3_600_000))
+
+
 # ---------------------------------------------------------------- trains
 
 def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Travel time between consecutive stations, per line and segment."""
     rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "line", "station_id",
                                       "prev_station_id"])
-    along = Window.partitionBy("train_id").orderBy(*ARRIVAL_ORDER)
-    paired = rows.select(
-        "line", "prev_station_id", "station_id", "key_timestamp",
-        F.lag("station_id").over(along).alias("_before_station"),
-        F.lag("key_timestamp").over(along).alias("_before_ts"),
-    ).where(F.col("prev_station_id") == F.col("_before_station"))
-    travel = paired.select(
+    paired = previous_in_order(rows, ["train_id"], ARRIVAL_ORDER, ["station_id", "key_timestamp"], hour_bucket(),
+                               prefix="_before_")
+    matched = paired.where(F.col("prev_station_id") == F.col("_before_station_id"))
+    travel = matched.select(
         "line", F.col("prev_station_id").alias("from_station_id"), F.col("station_id").alias("to_station_id"),
-        ((F.col("key_timestamp") - F.col("_before_ts")) / 1000.0).alias("travel_s"))
+        ((F.col("key_timestamp") - F.col("_before_key_timestamp")) / 1000.0).alias("travel_s"))
     return travel.groupBy("line", "from_station_id", "to_station_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("travel_s").alias("avg_s"), F.max("travel_s").alias("max_s"))
 
 
-POSITION_INPUT = ["timestamp", "key_timestamp", "train_id", "line", "station_id", "direction", "train_status"]
-
-
 def latest_positions_of(arrival_rows: DataFrame) -> DataFrame:
     last = arrival_rows.groupBy("train_id").agg(
         F.max_by(F.struct("line", "station_id", "direction", "train_status", "key_timestamp"),
