@@ -8,11 +8,12 @@ size of the topic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.time import millis_to_timestamp, utc_date_of_millis
 from switchyard.functions.transit import normalized_direction
+from switchyard.operators.materialize import settle
 from switchyard.operators.messages import latest_by_key, ordering
 from switchyard.operators.sequences import previous_in_order, running_max
 from switchyard.sources.tables import ARRIVALS, read_messages
@@ -143,29 +144,39 @@ def line_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_runs_sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each train's arrivals split into runs at gaps of more than thirty minutes."""
-    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id"])
-    along = Window.partitionBy("train_id").orderBy(*ARRIVAL_ORDER)
-    gap = F.col("key_timestamp") - F.lag("key_timestamp").over(along)
-    starts = rows.select("train_id", "station_id", *ARRIVAL_ORDER,
-                         F.coalesce(gap > RUN_GAP_MS, F.lit(True)).cast("int").alias("_new"))
-    runs = starts.withColumn("_run", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    """Each train's arrivals split into runs at gaps of more than thirty minutes.
+
+    The narrow arrival rows are written once; a run starts where the gap to
+    the train's previous arrival exceeds the limit, and every row belongs to
+    the latest start at or before it. Both steps are bucketed by hour, so a
+    busy train spreads over many tasks.
+    """
+    rows, _ = settle(arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id"]))
+    paired = previous_in_order(rows, ["train_id"], ARRIVAL_ORDER, ["key_timestamp"], hour_bucket())
+    gap = F.col("key_timestamp") - F.col("prev_key_timestamp")
+    flagged = paired.withColumn("_start", F.when(F.col("prev_key_timestamp").isNull() | (gap > RUN_GAP_MS),
+                                                 F.col("key_timestamp")))
+    runs = running_max(flagged, ["train_id"], ARRIVAL_ORDER, F.col("_start"), hour_bucket(), "_run")
     summary = runs.groupBy("train_id", "_run").agg(
-        F.min("key_timestamp").alias("_start"), F.max("key_timestamp").alias("_end"),
+        F.min("key_timestamp").alias("_first"), F.max("key_timestamp").alias("_last"),
         F.count(F.lit(1)).alias("n_arrivals"), F.count_distinct("station_id").alias("n_stations"))
-    return summary.select("train_id", millis_to_timestamp(F.col("_start")).alias("run_start"),
-                          millis_to_timestamp(F.col("_end")).alias("run_end"), "n_arrivals", "n_stations")
+    return summary.select("train_id", millis_to_timestamp(F.col("_first")).alias("run_start"),
+                          millis_to_timestamp(F.col("_last")).alias("run_end"), "n_arrivals", "n_stations")
 
 
 def train_status_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each unbroken run of broken-down reports of a train."""
-    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id", "train_status"])
-    along = Window.partitionBy("train_id").orderBy(*ARRIVAL_ORDER)
+    """Each unbroken run of broken-down reports of a train.
+
+    A broken-down report belongs to the incident that follows the train's
+    last other report before it, found as a bucketed running maximum of that
+    report's position in the order.
+    """
+    rows, _ = settle(arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id",
+                                                "train_status"]))
     broken = F.coalesce(F.col("train_status") == "broken_down", F.lit(False))
-    # Rows of one incident share the count of healthy reports before them.
-    marked = rows.select(
-        "train_id", "station_id", "key_timestamp", *ARRIVAL_ORDER[1:], broken.alias("_broken"),
-        F.sum((~broken).cast("int")).over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("_island"))
+    position = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    marked = running_max(rows.withColumn("_broken", broken), ["train_id"], ARRIVAL_ORDER,
+                         F.when(~broken, position), hour_bucket(), "_island")
     incidents = marked.where("_broken").groupBy("train_id", "_island").agg(
         F.min_by(F.struct("key_timestamp", "station_id"), ordering(*ARRIVAL_ORDER)).alias("_first"),
         F.max_by("key_timestamp", ordering(*ARRIVAL_ORDER)).alias("_last_ts"),
