@@ -110,3 +110,41 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     best = F.when(F.col("_carry").isNull(), F.col("_inside")).when(F.col("_inside").isNull(), F.col("_carry")) \
         .otherwise(F.greatest("_inside", "_carry"))
     return joined.select(*df.columns, best.alias(out))
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's 1-based position by ``order`` among rows with the same keys.
+
+    Bucketed like ``previous_in_order``: a row number within each key and
+    bucket plus the row count of the key's earlier buckets.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumn("_bucket", bucket)
+    rows = rows.withColumn("_inside", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_carry", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    joined = rows.join(carry, [*keys, "_bucket"], "left")
+    return joined.select(*df.columns, (F.col("_inside") + F.col("_carry")).alias(out))
+
+
+def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                  bucket: Column, prefix: str = "next_") -> DataFrame:
+    """Add ``next_<c>``: column ``c`` of the row just after, by ``order``, with the same keys.
+
+    The mirror of ``previous_in_order``: the last row of a bucket takes the
+    first row of the key's next non-empty bucket.
+    """
+    keys, order, columns = list(keys), list(order), list(columns)
+    packed = F.struct(*[F.col(c) for c in columns])
+    rows = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    last_first = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).desc() for c in order])
+    rows = rows.withColumn("_next", F.lead(packed).over(inside)).withColumn(
+        "_last", F.row_number().over(last_first) == 1)
+    first = (df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket")
+             .agg(F.min_by(packed, F.struct(*order)).alias("_first")))
+    carry = first.withColumn("_carry", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")))
+    joined = rows.join(carry.drop("_first"), [*keys, "_bucket"], "left")
+    nxt = F.when(F.col("_last"), F.col("_carry")).otherwise(F.col("_next"))
+    return joined.select(*df.columns, *[nxt[c].alias(prefix + c) for c in columns])

@@ -8,12 +8,14 @@ topics below ``base_dir`` and returns the job's result as a DataFrame. The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.time import utc_date
 from switchyard.operators.decode import customer_rows, decode_change_feed, decode_risk_events
+from switchyard.operators.materialize import settle
 from switchyard.operators.messages import LOG_ORDER, distinct_messages, latest_by_key, ordering
+from switchyard.operators.sequences import next_in_order, previous_in_order, running_count
 from switchyard.sources.tables import REDIS_CHANGES, RISK_EVENTS, read_table
 
 
@@ -135,23 +137,27 @@ def profile_history_of(change_messages: DataFrame) -> DataFrame:
 
 
 def profile_history_from(rows: DataFrame) -> DataFrame:
-    """Type-2 history over customer rows: a version starts where the profile changes."""
-    by_email = Window.partitionBy("email").orderBy(*LOG_ORDER)
+    """Type-2 history over customer rows: a version starts where the profile changes.
+
+    The customer rows are written once; each row is compared with the
+    email's previous message, the starts are numbered and given the next
+    start's time as ``valid_to``. All three steps are bucketed by day, so a
+    customer with very many messages spreads over many tasks.
+    """
     tracked = ["customerName", "phone", "birthDay"]
-    changed = F.lit(False)
+    day = F.floor(F.unix_millis(F.col("timestamp")) / F.lit(86_400_000))
+    settled, _ = settle(rows.select("email", *LOG_ORDER, *tracked))
+    paired = previous_in_order(settled, ["email"], LOG_ORDER, ["timestamp", *tracked], day)
+    changed = F.col("prev_timestamp").isNull()
     for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_email))
-    starts = (rows.withColumn("_start", (F.row_number().over(by_email) == 1) | changed)
-              .where(F.col("_start")))
-    versions = Window.partitionBy("email").orderBy(*LOG_ORDER)
-    return starts.select(
-        "email",
-        F.row_number().over(versions).cast("int").alias("version"),
-        *tracked,
-        F.col("timestamp").alias("valid_from"),
-        F.lead("timestamp").over(versions).alias("valid_to"),
-        F.lead(F.lit(1)).over(versions).isNull().alias("is_current"),
-    )
+        changed = changed | ~F.col(c).eqNullSafe(F.col("prev_" + c))
+    starts, _ = settle(paired.where(changed).select("email", *LOG_ORDER, *tracked))
+    numbered = running_count(starts, ["email"], LOG_ORDER, day, "version")
+    closed = next_in_order(numbered, ["email"], LOG_ORDER, ["timestamp"], day)
+    return closed.select(
+        "email", F.col("version").cast("int").alias("version"), *tracked,
+        F.col("timestamp").alias("valid_from"), F.col("next_timestamp").alias("valid_to"),
+        F.col("next_timestamp").isNull().alias("is_current"))
 
 
 # ---------------------------------------------------------------- summaries

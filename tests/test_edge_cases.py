@@ -274,3 +274,27 @@ def test_message_key_and_text_reading(spark, tmp_path):
     assert tuple(cast_key_value(raw).first()) == ("k1", '{"a": 1}')
     (tmp_path / "lines.txt").write_text("a b\n\nc\n")
     assert [r[0] for r in read_text(spark, str(tmp_path / "lines.txt")).collect()] == ["a b", "", "c"]
+
+
+def test_bucketed_sequence_operators_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from switchyard.operators.sequences import next_in_order, previous_in_order, running_count, running_max
+
+    # Two keys; times spread over buckets of 10 with gaps, ties broken by seq.
+    rows = [(k, t, s, (t * 7 + s) % 5) for k in ("x", "y") for s, t in enumerate([1, 3, 3, 12, 35, 36, 58, 90])]
+    rows += [("z", 5, 0, None)]
+    df = spark.createDataFrame(rows, "k string, t long, seq long, v long")
+    bucket = F.floor(F.col("t") / 10)
+    order = ["t", "seq"]
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("k", "t", "seq",
+                     F.lag("v").over(w).alias("prev_v"), F.lead("t").over(w).alias("next_t"),
+                     F.row_number().over(w).alias("n"),
+                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m"))
+    got = previous_in_order(df, ["k"], order, ["v"], bucket)
+    got = next_in_order(got, ["k"], order, ["t"], bucket)
+    got = running_count(got, ["k"], order, bucket, "n")
+    got = running_max(got, ["k"], order, F.col("v"), bucket, "m")
+    cols = ["k", "t", "seq", "prev_v", "next_t", "n", "m"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
