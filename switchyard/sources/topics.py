@@ -9,7 +9,6 @@ batch read.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,13 +69,18 @@ def landed_stream(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = True,
 ) -> DataFrame:
     """Replay a folder of landed Parquet envelopes as a stream.
 
-    A file stream needs a folder; ``file_glob`` picks the files of one topic
-    when several share it. Offsets come from the data, never from file order.
+    A file stream needs a folder; files in its subfolders (one per landing
+    batch or date) are found too unless ``recursive`` is off. ``file_glob``
+    picks the files of one topic when several share a folder. Offsets come
+    from the data, never from file order.
     """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -91,7 +95,10 @@ def open_stream(spark: SparkSession, source: TopicSource, schema=None, *, topic:
         return kafka_stream(spark, source.location, topic=topic, pattern=pattern, options=source.options)
     if source.kind == "files":
         if schema is None:
-            schema = spark.read.parquet(os.path.join(source.location, source.file_glob or "")).schema
+            reader = spark.read.option("recursiveFileLookup", "true")
+            if source.file_glob:
+                reader = reader.option("pathGlobFilter", source.file_glob)
+            schema = reader.parquet(source.location).schema
         df = landed_stream(spark, source.location, schema, file_glob=source.file_glob)
         if pattern:
             df = df.where(topic_matches(pattern))

@@ -226,3 +226,21 @@ def test_status_board_from_four_streams(spark, odd_dir, work):
     board = jobs.status_board_from_changelogs(spark, f"{work}/board_stations", f"{work}/occ", f"{work}/totals",
                                               f"{work}/now")
     assert spark_rows(board) == spark_rows(status_board(spark, odd_dir))
+
+
+def test_topic_family_by_pattern(spark, sf_small, work):
+    from switchyard.sources.topics import TopicSource, open_stream
+
+    landing = Landing(spark, sf_small, "arrivals", f"{work}/landed", parts=1)
+    landing.land_next()
+    weather = Landing(spark, sf_small, "weather_readings", f"{work}/other", parts=1)
+    weather.land_next()
+    source = TopicSource("files", f"{work}/landed", file_glob="*.parquet")
+    stream = open_stream(spark, source, landing.schema, pattern=r"transit\.station\.arrivals\..+")
+    _run(lambda: stream.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    got = spark.read.parquet(f"{work}/out")
+    assert got.count() == landing.df.count()
+    assert got.where(~F.col("topic").startswith("transit.station.arrivals.")).count() == 0
+    assert open_stream(spark, TopicSource("files", f"{work}/other", file_glob="*.parquet"), weather.schema,
+                       pattern=r"transit\.station\.arrivals\..+").isStreaming
