@@ -108,8 +108,9 @@ def daily_entries_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported station names that differ from the station list, and whether only in case or spacing."""
-    reported = entries(spark, base_dir, ["station_id", "station_name"]).groupBy("station_id", F.col("station_name").alias("reported_name")).agg(
-        F.count(F.lit(1)).alias("n_messages"))
+    reported = (entries(spark, base_dir, ["station_id", "station_name"])
+                .groupBy("station_id", F.col("station_name").alias("reported_name"))
+                .agg(F.count(F.lit(1)).alias("n_messages")))
     stop_rows = stops(spark, base_dir)
     known = stop_rows.select("station_id").distinct()
     names = stop_rows.where(F.col("station_name").isNotNull()).select(
@@ -204,7 +205,8 @@ def entries_by_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     # far smaller than their topics; each is written once and read by the lookup.
     per_key, _ = settle(entries(spark, base_dir, ["key_timestamp"]).groupBy("key_timestamp").agg(
         F.count(F.lit(1)).alias("n")))
-    readings = (read_messages(spark, base_dir, WEATHER_READINGS, ["timestamp", "key_timestamp", "temperature", "status"])
+    readings = (read_messages(spark, base_dir, WEATHER_READINGS,
+                              ["timestamp", "key_timestamp", "temperature", "status"])
                 .where(F.col("temperature").isNotNull() & F.col("status").isNotNull()))
     last_reading, _ = settle(readings.groupBy("key_timestamp").agg(
         F.max_by("status", F.struct(*LOG_ORDER)).alias("status")))

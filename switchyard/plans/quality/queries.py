@@ -89,8 +89,8 @@ def duplicate_report_of(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_k"), F.sum("_rows").alias("_rows"))
     totals = per_content.groupBy("table_name").agg(
         F.sum("_rows").alias("n_rows"), F.sum("_k").alias("n_messages"), F.sum(F.col("_k") - 1).alias("n_resent"))
-    return totals.select("table_name", "n_rows", "n_messages", (F.col("n_rows") - F.col("n_messages")).alias("n_copies"),
-                         "n_resent")
+    copies = (F.col("n_rows") - F.col("n_messages")).alias("n_copies")
+    return totals.select("table_name", "n_rows", "n_messages", copies, "n_resent")
 
 
 def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:

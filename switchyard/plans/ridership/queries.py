@@ -17,7 +17,14 @@ from switchyard.functions.time import MS_PER_HOUR, utc_date, utc_date_of_millis,
 from switchyard.functions.transit import LINES, daily_ridership, expected_entries, flag
 from switchyard.operators.materialize import settle
 from switchyard.operators.messages import with_file_order
-from switchyard.sources.tables import RIDERSHIP_CURVE, RIDERSHIP_SEED, STOPS, TURNSTILE_ENTRIES, read_messages, read_table
+from switchyard.sources.tables import (
+    RIDERSHIP_CURVE,
+    RIDERSHIP_SEED,
+    STOPS,
+    TURNSTILE_ENTRIES,
+    read_messages,
+    read_table,
+)
 
 WEEK_START = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 WEEK_END = dt.datetime(2026, 5, 11, tzinfo=dt.timezone.utc)
