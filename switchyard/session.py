@@ -6,8 +6,6 @@ builder here only fills in what is unset, so the same jobs run on a laptop.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for any date or hour taken from a timestamp,
@@ -42,18 +40,11 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for streaming checkpoints and intermediate tables.
 
-    Streaming checkpoints and lineage cuts go below it. A cluster must set it
-    to storage every executor can reach, and an unset value is an error there.
-    In local mode, where the local disk is the only storage, a fresh folder is
-    taken for the session instead.
+    That is ``spark.checkpoint.dir``, which a cluster must point at storage that
+    every executor reaches. Where it is unset, the warehouse folder, which
+    executors share too, takes its place.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root and context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="switchyard-checkpoints-"))
-        root = context.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
