@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -21,7 +19,7 @@ SHINGLES_AT_ONCE = 1 << 16
 # Fingerprints in one half of a trie join, rows in one task's group of tries, and node pairs expanded at once.
 TRIE_ROWS = 1024
 TASK_ROWS = 32_768
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -40,40 +38,49 @@ def fingerprint(text: str | None, words: int) -> int:
     return sum(1 << int(bit) for bit in np.flatnonzero(2 * ones > total))
 
 
-def linked_pairs(prints: np.ndarray, first: np.ndarray, second: np.ndarray, max_bits: int) -> Iterator[tuple]:
-    """Index pairs of fingerprints at most ``max_bits`` apart, by walking binary tries together.
+def linked_roots(prints: np.ndarray, nodes: np.ndarray, first: np.ndarray, second: np.ndarray, max_bits: int) -> np.ndarray:
+    """The smallest node that each node reaches by fingerprints at most ``max_bits`` apart.
 
-    ``prints`` holds sorted runs of different fingerprints. Each row of
-    ``first`` and ``second`` is a run (start, end) to join with another, or with
-    itself. A trie node is the range of a run that shares a prefix, so it needs
-    no storage. Pairs of nodes descend bit by bit, add up the bits in which
-    their prefixes differ, and are dropped once that exceeds ``max_bits``.
+    ``prints`` holds sorted runs of different fingerprints and ``nodes`` the
+    node (0, 1, ...) each belongs to. Each row of ``first`` and ``second`` is a
+    run (start, end) to join with another, or with itself. A trie node is the
+    range of a run that shares a prefix, so it needs no storage. Pairs of trie
+    nodes descend bit by bit, add up the bits in which their prefixes differ,
+    and are dropped once that exceeds ``max_bits``, or once all their
+    fingerprints are connected anyway.
     """
     ones = [np.concatenate([[0], np.cumsum((prints >> np.uint64(BITS - 1 - d)) & np.uint64(1), dtype=np.int64)])
             for d in range(BITS)]
+    root = np.arange(nodes.max(initial=-1) + 1)
+    place, changes = root[nodes], np.arange(len(nodes))
     waiting = [(0, np.column_stack([first, second, np.zeros(len(first), np.int64)]))]
     while waiting:
         depth, pairs = waiting.pop()
+        a0, a2, b0, b2, errors = pairs.T
+        apart = (place[a0] != place[b0]) | (changes[a2 - 1] != changes[a0]) | (changes[b2 - 1] != changes[b0])
+        pairs = pairs[apart]
+        if not len(pairs):
+            continue
         if len(pairs) > PAIRS_AT_ONCE:
             half = len(pairs) // 2
             waiting += [(depth, pairs[:half]), (depth, pairs[half:])]
             continue
+        a0, a2, b0, b2, errors = pairs.T
         if depth == BITS:
-            yield pairs[:, 0], pairs[:, 2]
+            root = local_roots(len(root), np.concatenate([np.arange(len(root)), nodes[a0]]), np.concatenate([root, nodes[b0]]))
+            place = root[nodes]
+            changes = np.concatenate([[0], np.cumsum(place[1:] != place[:-1])])
             continue
         count = ones[depth]
-        a0, a2, b0, b2, errors = pairs.T
         a1, b1 = a2 - (count[a2] - count[a0]), b2 - (count[b2] - count[b0])
-        same = a0 == b0
-        turned = errors < max_bits
+        turned, same = errors < max_bits, a0 == b0
         below = np.concatenate([
             np.column_stack([a0, a1, b0, b1, errors]), np.column_stack([a1, a2, b1, b2, errors]),
             np.column_stack([a0, a1, b1, b2, errors + 1])[turned],
             np.column_stack([a1, a2, b0, b1, errors + 1])[turned & ~same]])
         a0, a2, b0, b2, _ = below.T
-        some = (a2 > a0) & (b2 > b0) & ((a0 != b0) | (a2 - a0 > 1))
-        if some.any():
-            waiting.append((depth + 1, below[some]))
+        waiting.append((depth + 1, below[(a2 > a0) & (b2 > b0)]))
+    return root
 
 
 def _join_tries(max_bits: int):
@@ -89,11 +96,7 @@ def _join_tries(max_bits: int):
         first = np.concatenate([alone[["start", "end"]].to_numpy(), met[["start_x", "end_x"]].to_numpy()])
         second = np.concatenate([alone[["start", "end"]].to_numpy(), met[["start_y", "end_y"]].to_numpy()])
         nodes, place = np.unique(rows.doc_id.to_numpy(), return_inverse=True)
-        prints = rows.turned.to_numpy().view(np.uint64)
-        root = np.arange(len(nodes))
-        for left, right in linked_pairs(prints, first, second, max_bits):
-            root = local_roots(len(nodes), np.concatenate([np.arange(len(nodes)), place[left]]),
-                               np.concatenate([root, place[right]]))
+        root = linked_roots(rows.turned.to_numpy().view(np.uint64), place, first, second, max_bits)
         linked = root != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
