@@ -38,7 +38,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows.repartitionByRange("head", "cell")
         .select("doc_id", "body", F.row_number().over(run).alias("nth"), F.count("*").over(whole_run).alias("run_size"))
         .select("doc_id", F.sha2("body", 256).alias("text_sha256"), "nth", "run_size"))[0]
-    groups = (
+    # A table of its own, so that adaptive execution may split the largest groups in the join.
+    groups, _ = settle(
         placed.where("nth = 1").groupBy("text_sha256")
         .agg(F.min("doc_id").alias("keep_id"), F.sum("run_size").alias("group_size")))
     return placed.join(groups, "text_sha256").select(
