@@ -11,6 +11,7 @@ from switchyard.llm.exact import exact_duplicates
 from switchyard.llm.mixing import mix_sources
 from switchyard.llm.packing import pack
 from switchyard.llm.privacy import personal_data, span_list
+from switchyard.llm.repeats import repeated_passages
 from switchyard.llm.sharding import shard_documents
 from switchyard.llm.simhash import simhash_groups
 from switchyard.llm.toxicity import chain_from_labels, toxicity
@@ -46,6 +47,11 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_duplicates(documents(spark, base_dir))
 
 
+def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that also start earlier in the corpus."""
+    return repeated_passages(documents(spark, base_dir), window=100)
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in each document, with a digest of the spans that patterns alone found."""
     found = personal_data(documents(spark, base_dir))
