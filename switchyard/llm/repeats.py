@@ -17,7 +17,7 @@ from switchyard.operators.materialize import settle
 # Bytes of the content that an anchor is chosen by, of text hashed at once, and strings sorted together.
 ANCHOR_BYTES = 32
 SLICE_BYTES = 1 << 20
-STRINGS_AT_ONCE = 4096
+STRINGS_AT_ONCE = 256
 # Different surroundings of one anchor that are still sorted together. More are dealt out by whole windows.
 LARGEST_GROUP = 16_384
 LAST_ID = (1 << 63) - 1

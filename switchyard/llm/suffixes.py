@@ -33,14 +33,15 @@ def sort_suffixes(strings: list[bytes]) -> Suffixes:
     columns = np.zeros((longest + 1, count), np.uint8)
     for i, string in enumerate(strings):
         columns[: len(string), i] = np.frombuffer(string, np.uint8)[::-1] + 1
-    before, common = columns[0].copy(), np.zeros(count, np.uint8)
+    before, common = columns[0].copy(), np.zeros(count + 1, np.uint8)  # one more, for _least
     tags = np.arange(count, dtype=np.uint32) << 8
     place, active = np.arange(count), np.arange(count)
+    numbers = np.arange(count + int(lengths.sum()), dtype=np.int32)
+    rank = np.empty(len(numbers), np.int32)
     for size in range(1, longest + 1):
         active = active[lengths[active] >= size]
         order = before.argsort(kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
+        rank[order] = numbers[: len(order)]
         finished = len(order) - np.count_nonzero(before)
         active = active[place[active].argsort()]
         here = place[active]
@@ -53,13 +54,13 @@ def sort_suffixes(strings: list[bytes]) -> Suffixes:
         shared_next = 1 + _least(common, here[has_following] + 1, following[has_following])
 
         at = count + at_rank - finished
-        old = np.ones(len(order) + len(at), bool)
+        old = np.ones(len(order) + len(at) + 1, bool)
         old[at] = False
-        before, common, tags = (_merged(old, at, *pair) for pair in (
-            (before, columns[size, active]), (common, shared), (tags, (active << 8) + size)))
+        common = _merged(old, at, common, shared)
+        before, tags = (_merged(old[:-1], at, *pair) for pair in ((before, columns[size, active]), (tags, (active << 8) + size)))
         common[at[has_following] + 1] = shared_next
         place[active] = at
-    return Suffixes(tags >> 8, tags & 255, common)
+    return Suffixes(tags >> 8, tags & 255, common[:-1])
 
 
 def _merged(old: np.ndarray, at: np.ndarray, values: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -70,8 +71,8 @@ def _merged(old: np.ndarray, at: np.ndarray, values: np.ndarray, new: np.ndarray
 
 
 def _least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The least of ``values`` from each ``first`` to ``last``, both included."""
+    """The least of ``values``, which end with an unused one, from each ``first`` to ``last``, both included."""
     if not len(first):
         return np.zeros(0, np.int64)
     bounds = np.column_stack([first, last + 1]).ravel()
-    return np.minimum.reduceat(np.append(values, 255), bounds)[::2].astype(np.int64)
+    return np.minimum.reduceat(values, bounds)[::2].astype(np.int64)
