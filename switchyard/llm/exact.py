@@ -61,7 +61,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     digest = F.sha2(single_spaced(docs[text_col]), 256)
     same_row = docs[id_col].eqNullSafe(by_id["doc_id"]) & (digest == by_id["text_sha256"])
     repeated = by_id.where("kept").select("doc_id", "text_sha256")
-    once = docs.join(by_id, same_row, "left_anti")
+    once = docs.join(by_id.hint("merge"), same_row, "left_anti")
     again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["doc_id"])
                       & (digest == repeated["text_sha256"]), "left_semi")
     return once.unionByName(again.dropDuplicates([id_col]))

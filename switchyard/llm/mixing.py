@@ -170,6 +170,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     """
     mix = mix_sources(docs, weights, max_repeats, shards, seed, id_col, text_col, source_col)
     wanted, _ = settle(mix.where("copies > 0").select("draw", "shards").dropDuplicates(["draw"]))
+    wanted = wanted.hint("merge")
     draw = F.xxhash64(F.lit(seed), docs[id_col], docs[text_col])
     copied = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), draw.alias("doc_draw")).join(
         wanted, F.col("doc_draw") == F.col("draw")).select("doc", "draw", F.posexplode("shards").alias("copy", "shard"))

@@ -28,8 +28,8 @@ def word_count(text: Column) -> Column:
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is not in ``dropped`` (one column of ids), columns unchanged.
 
-    Rows with a null id stay. When ``dropped`` is small by its size on disk,
-    Spark sends it to the documents instead of moving their texts.
+    Rows with a null id stay. The join is a merge at every size, so its memory
+    never depends on how many documents are dropped.
     """
-    dropped = dropped.toDF("dropped_id").distinct()
+    dropped = dropped.toDF("dropped_id").distinct().hint("merge")
     return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
