@@ -9,39 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Standard base64 alphabet with '=' padding to a multiple of four characters.
 STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
 def utf8_text(raw: Column) -> Column:
-    """Bytes as text. Invalid sequences become U+FFFD instead of failing."""
-    return raw.cast("string")
+    """Bytes as text; null when they are not valid UTF-8."""
+    text = raw.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
-def is_valid_utf8(text: Column) -> Column:
-    return F.is_valid_utf8(text)
-
-
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse a JSON object into a struct of ``schema`` plus a corrupt-record field.
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse ``text`` into a struct of ``fields``; null unless it is one JSON object and nothing else.
 
     Missing fields are null, extra fields are ignored, and a field of the wrong
-    JSON type is null while the others keep their values. Anything that is not
-    a JSON object fills ``_corrupt_record`` instead.
-    """
-    return F.from_json(text, f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
-
-
-def is_object(parsed: Column, text: Column) -> Column:
-    """True when ``text``, parsed by ``parse_object``, is a JSON object.
-
-    A field of the wrong type also fills the corrupt-record field, so only
-    those rows pay for a second look at the keys; clean rows are parsed once.
+    JSON type is null while the others keep their values. The parser stops
+    after the first value it reads, so the text is parsed as the items of a
+    list in an object: anything after the value breaks that list or adds to it.
     """
-    return F.coalesce(parsed.isNotNull() & (parsed[CORRUPT].isNull() | F.json_object_keys(text).isNotNull()),
-                      F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit('{"items":['), text, F.lit("]}")), f"items array<struct<{fields}>>", STRICT)
+    return F.when(F.size(wrapped["items"]) == 1, F.get(wrapped["items"], F.lit(0)))
 
 
 def is_strict_base64(text: Column) -> Column:

@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.json import (
     decode_base64,
-    is_object,
     is_strict_base64,
-    is_valid_utf8,
     parse_object,
+    utf8_text,
 )
 from switchyard.functions.text import birth_year
 from switchyard.functions.transit import line_color
 from switchyard.operators.messages import fence
 
 # Declared record schemas of the JSON topics.
-CHANGE_SCHEMA = "key string, zSetEntries array<struct<element: string, score: double>>"
-PROFILE_SCHEMA = "customerName string, email string, phone string, birthDay string"
-RISK_SCHEMA = "customer string, score float, riskDate string"
-STOP_SCHEMA = ("stop_id long, direction_id string, stop_name string, station_name string, "
-               "station_descriptive_name string, station_id long, `order` int, "
-               "red boolean, blue boolean, green boolean")
+CHANGE_SCHEMA = "key: string, zSetEntries: array<struct<element: string, score: double>>"
+PROFILE_SCHEMA = "customerName: string, email: string, phone: string, birthDay: string"
+RISK_SCHEMA = "customer: string, score: float, riskDate: string"
+STOP_SCHEMA = ("stop_id: long, direction_id: string, stop_name: string, station_name: string, "
+               "station_descriptive_name: string, station_id: long, `order`: int, "
+               "red: boolean, blue: boolean, green: boolean")
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp"]
 
@@ -45,24 +44,23 @@ def decode_change_feed(changes: DataFrame) -> DataFrame:
     key says. ``reason`` names the first failing step.
     """
     env = _envelope(changes)
-    step1 = changes.select(*env, F.col("value").cast("string").alias("_text"))
+    step1 = changes.select(*env, utf8_text(F.col("value")).alias("_text"))
     step2 = step1.select(*env, "_text", parse_object(F.col("_text"), CHANGE_SCHEMA).alias("_outer"))
     step3 = step2.select(
         *env,
-        (is_valid_utf8(F.col("_text")) & is_object(F.col("_outer"), F.col("_text"))).alias("_outer_ok"),
+        F.col("_outer").isNotNull().alias("_outer_ok"),
         F.get(F.col("_outer.zSetEntries"), 0)["element"].alias("_element"),
     )
     step4 = step3.select(*env, "_outer_ok", "_element",
-                         decode_base64(F.col("_element")).cast("string").alias("_doc_text"))
-    step5 = step4.select(*env, "_outer_ok", "_element", "_doc_text",
-                         parse_object(F.col("_doc_text"), PROFILE_SCHEMA).alias("_doc"))
+                         decode_base64(F.col("_element")).alias("_doc_bytes"))
+    step5 = step4.select(*env, "_outer_ok", "_element", F.col("_doc_bytes").isNotNull().alias("_decoded"),
+                         parse_object(utf8_text(F.col("_doc_bytes")), PROFILE_SCHEMA).alias("_doc"))
     reason = (
         F.when(~F.col("_outer_ok"), "bad_json")
         .when(F.col("_element").isNull(), "no_entries")
-        .when(~F.coalesce(is_strict_base64(F.col("_element")), F.lit(False)) | F.col("_doc_text").isNull(),
+        .when(~F.coalesce(is_strict_base64(F.col("_element")), F.lit(False)) | ~F.col("_decoded"),
               "bad_base64")
-        .when(~F.coalesce(is_valid_utf8(F.col("_doc_text")) & is_object(F.col("_doc"), F.col("_doc_text")),
-                          F.lit(False)), "bad_document")
+        .when(F.col("_doc").isNull(), "bad_document")
         .when(F.col("_doc.email").isNull() | F.col("_doc.birthDay").isNull(), "not_customer")
     )
     return fence(step5.select(
@@ -89,11 +87,10 @@ def decode_risk_events(events: DataFrame) -> DataFrame:
     failing check for the quarantine.
     """
     env = _envelope(events)
-    step1 = events.select(*env, F.col("value").cast("string").alias("_text"))
+    step1 = events.select(*env, utf8_text(F.col("value")).alias("_text"))
     step2 = step1.select(*env, "_text", parse_object(F.col("_text"), RISK_SCHEMA).alias("_risk"))
-    ok = is_valid_utf8(F.col("_text")) & is_object(F.col("_risk"), F.col("_text"))
     reason = (
-        F.when(~F.coalesce(ok, F.lit(False)), "bad_json")
+        F.when(F.col("_risk").isNull(), "bad_json")
         .when(F.col("_risk.customer").isNull(), "no_customer")
         .when(F.col("_risk.score").isNull(), "bad_score")
         .when(F.col("_risk.riskDate").isNull(), "no_risk_date")
@@ -111,11 +108,10 @@ def decode_stop_messages(messages: DataFrame) -> DataFrame:
     """Decode polled stop rows; ``decoded`` is false for a value that is not a
     JSON object or lacks ``stop_id`` or ``station_id``."""
     env = _envelope(messages)
-    step1 = messages.select(*env, F.col("value").cast("string").alias("_text"))
+    step1 = messages.select(*env, utf8_text(F.col("value")).alias("_text"))
     step2 = step1.select(*env, "_text", parse_object(F.col("_text"), STOP_SCHEMA).alias("_stop"))
-    ok = (is_valid_utf8(F.col("_text")) & is_object(F.col("_stop"), F.col("_text"))
-          & F.col("_stop.stop_id").isNotNull() & F.col("_stop.station_id").isNotNull())
-    fields = [f.strip().split(" ")[0].strip("`") for f in STOP_SCHEMA.split(",")]
+    ok = F.col("_stop.stop_id").isNotNull() & F.col("_stop.station_id").isNotNull()
+    fields = [f.strip().split(":")[0].strip("`") for f in STOP_SCHEMA.split(",")]
     return fence(step2.select(
         *env,
         *[F.col("_stop")[f].alias(f) for f in fields],

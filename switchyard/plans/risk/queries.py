@@ -21,7 +21,7 @@ from switchyard.sources.tables import REDIS_CHANGES, RISK_EVENTS, read_table
 
 def decoded_changes(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Decoded change messages, once per message id, with ``columns`` of the decoder."""
-    return distinct_messages(decode_change_feed(read_table(spark, base_dir, REDIS_CHANGES, spread=True)), columns)
+    return distinct_messages(decode_change_feed(read_table(spark, base_dir, REDIS_CHANGES)), columns)
 
 
 def customers(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def customers(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFra
 
 def decoded_risk(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Decoded risk messages, once per message id, with ``columns`` of the decoder."""
-    return distinct_messages(decode_risk_events(read_table(spark, base_dir, RISK_EVENTS, spread=True)), columns)
+    return distinct_messages(decode_risk_events(read_table(spark, base_dir, RISK_EVENTS)), columns)
 
 
 # ---------------------------------------------------------------- decoding
@@ -108,9 +108,15 @@ def latest_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def static_enrichment_from(decoded: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each decoded risk message joined once to the current profile table."""
+    """Each decoded risk message joined once to the current profile table.
+
+    Customers who are scored very often make for uneven joins, which adaptive
+    execution splits when both sides were dealt out for the join alone; hence
+    the profiles are a table of their own here, not the end of an aggregate.
+    """
+    profiles, _ = settle(profiles.select("email", "birthYear"))
     scored = decoded.where(F.col("customer").isNotNull())
-    joined = scored.join(profiles.select("email", "birthYear"), scored["customer"] == profiles["email"], "inner")
+    joined = scored.join(profiles, scored["customer"] == profiles["email"], "inner")
     return joined.drop("email")
 
 

@@ -22,15 +22,14 @@ def read_above(spark: SparkSession, url: str, table: str, column: str, after: in
     """Rows of ``table`` with ``column`` above ``after`` (all rows when ``after`` is None)."""
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
+    new = table if after is None else f"(SELECT * FROM {table} WHERE {column} > {int(after)}) n"
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {new}) b",
                              properties=props).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
-        df = spark.read.jdbc(url, table, properties=props)
-    else:
-        df = spark.read.jdbc(url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,
-                             numPartitions=num_partitions, properties=props)
-    return df if after is None else df.where(F.col(column) > F.lit(after))
+        return spark.read.jdbc(url, new, properties=props)
+    return spark.read.jdbc(url, new, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,
+                           numPartitions=num_partitions, properties=props)
 
 
 def last_mark(spark: SparkSession, marks: str) -> int | None:
@@ -56,6 +55,7 @@ def poll_to_topic(spark: SparkSession, rows_above, marks: str, sink: TopicSink,
     summary = rows.agg(F.count(F.lit(1)).alias("n"), F.max(column).alias("mark")).first()
     if not summary["n"]:
         return 0
+    rows = rows.where(F.col(column) <= summary["mark"])  # rows inserted since then belong to the next poll
     publish_batch(as_messages(rows, column, *rows.columns), sink, topic_prefix + table)
     spark.createDataFrame([(int(summary["mark"]), int(summary["n"]))], "mark long, n_rows long") \
         .write.mode("append").parquet(marks)
