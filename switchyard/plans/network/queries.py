@@ -53,7 +53,7 @@ def _sweep(rows: DataFrame, part: list[str]) -> DataFrame:
     return rows.withColumn("best", F.least(fwd, bwd))
 
 
-def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transfer_distances(member: DataFrame) -> DataFrame:
     """Shortest hop counts between transfer stations: ``src, dst, hops``.
 
     Starts from the distances along shared lines and squares in the min-plus
@@ -69,7 +69,7 @@ def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
     size = [F.count(F.lit(1)).alias("n"), F.sum("hops").alias("total")]
     dist, seen = settle(a.join(b, "line").groupBy("src", "dst").agg(
         F.min(F.abs(F.col("p1") - F.col("p2"))).alias("hops")), *size)
-    for _ in range(max_rounds):
+    while True:
         left = dist.withColumnRenamed("dst", "mid").withColumnRenamed("hops", "h1")
         right = dist.withColumnRenamed("src", "mid").withColumnRenamed("hops", "h2")
         step = left.join(right, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
@@ -77,11 +77,10 @@ def transfer_distances(member: DataFrame, max_rounds: int = 64) -> DataFrame:
         if now == seen:
             return dist
         seen = now
-    raise RuntimeError("transfer closure did not settle")
 
 
 def hop_distances_of(route: DataFrame) -> DataFrame:
-    member = _membership(route)
+    member, _ = settle(_membership(route))  # small, and read in every round below
     k = _transfers(member)
     d = transfer_distances(member)
     # Best cost from every station to every transfer station, through its own line.
@@ -112,22 +111,21 @@ def station_hop_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return hop_distances_of(route_neighbors_of(stops(spark, base_dir)))
 
 
-def components_of(route: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components_of(route: DataFrame) -> DataFrame:
     """Connected parts: lines sharing a station merge; each line is connected."""
-    member = _membership(route).select("line", "station_id")
+    member, _ = settle(_membership(route).select("line", "station_id"))
     pairs = (member.alias("x").join(member.alias("y"), "station_id")
              .where(F.col("x.line") != F.col("y.line"))
              .select(F.col("x.line").alias("line"), F.col("y.line").alias("other")).distinct())
     labels = member.select("line").distinct().withColumn("label", F.col("line"))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         spread = (pairs.join(labels.withColumnRenamed("line", "other").withColumnRenamed("label", "_l"), "other")
                   .groupBy("line").agg(F.min("_l").alias("_l")))
         nxt = (labels.join(spread, "line", "left").join(labels.withColumnRenamed("label", "_old"), "line")
                .select("line", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old"))
         nxt, (changed,) = settle(nxt, F.count_if(F.col("label") != F.col("_old")))
         labels = nxt.drop("_old")
-        if changed == 0:
-            break
     station_label = member.join(labels, "line").select("station_id", "label").distinct()
     comp = station_label.groupBy("label").agg(
         F.min("station_id").alias("component_id"), F.count_distinct("station_id").alias("component_size"))
@@ -140,17 +138,23 @@ def network_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inferred_successors(arrival_rows: DataFrame) -> DataFrame:
-    """Per line and station, the most frequent next station of trains moving in direction ``b``.
+    """Per line and station, the most frequent next station along the line.
 
-    Trains in direction ``b`` run toward higher route positions, so these moves
-    give each station its successor along the line. Ties go to the smaller id.
+    A train that left in direction ``b`` ran toward higher route positions, so
+    it arrived at the successor of its previous station. One that left in
+    direction ``a`` came from the successor of the station it reached. What
+    counts is the direction it left in, as it turns on arrival at either end.
+    Ties go to the smaller id.
     """
     lines = arrival_rows.where(F.col("line").isin("red", "blue", "green")
-                               & (F.col("direction") == "b") & (F.col("prev_direction") == "b")
+                               & F.lower("prev_direction").isin("a", "b")
                                & F.col("prev_station_id").isNotNull()
                                & (F.col("prev_station_id") != F.col("station_id")))
-    moves = lines.groupBy("line", F.col("prev_station_id").alias("station_id"),
-                          F.col("station_id").alias("next_id")).agg(F.count(F.lit(1)).alias("n"))
+    onward = F.lower("prev_direction") == "b"
+    moves = lines.groupBy(
+        "line", F.when(onward, F.col("prev_station_id")).otherwise(F.col("station_id")).alias("station_id"),
+        F.when(onward, F.col("station_id")).otherwise(F.col("prev_station_id")).alias("next_id"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     return moves.groupBy("line", "station_id").agg(
         F.max_by("next_id", F.struct(F.col("n"), -F.col("next_id"))).alias("next_id"),
         F.sum("n").alias("n_transitions"))
@@ -186,8 +190,11 @@ def route_order_inference(spark: SparkSession, base_dir: str) -> DataFrame:
     tells whether the inferred next station is the route's next station
     (``neighbor_b``), so missing or wrong ``order`` values show up.
     """
-    successors = inferred_successors(arrivals(spark, base_dir, ["line", "station_id", "direction",
-                                                                "prev_station_id", "prev_direction"]))
+    moves = arrivals(spark, base_dir, ["line", "station_id", "prev_station_id", "prev_direction"])
+    stations = stops(spark, base_dir).select("station_id").distinct()
+    both_known = moves.join(stations, "station_id", "left_semi").join(
+        stations.withColumnRenamed("station_id", "prev_station_id"), "prev_station_id", "left_semi")
+    successors, _ = settle(inferred_successors(both_known))
     longest = successors.groupBy("line").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
     rounds = max(1, int(longest).bit_length() + 1)
     ranked = rank_to_end(successors, rounds)
