@@ -66,14 +66,15 @@ def content_columns(df: DataFrame, table: str) -> list[str]:
 
 
 def content_rows(df: DataFrame, table: str) -> DataFrame:
-    """``table_name``, the message id and the message content as one comparable text.
+    """``table_name``, the message id and a digest of the message content.
 
     ``to_json`` of a struct of one fixed schema is equal exactly when the
     values are equal (bytes as base64, nulls as absent fields), so tables with
     different content columns can share one pipeline.
     """
     content = F.to_json(F.struct(*content_columns(df, table)))
-    return df.select(F.lit(table).alias("table_name"), "topic", "partition", "offset", content.alias("content"))
+    return df.select(F.lit(table).alias("table_name"), "topic", "partition", "offset",
+                     F.unhex(F.sha2(content, 256)).alias("content"))
 
 
 def duplicate_report_of(rows: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return duplicate_report_of(rows)
+    names = spark.createDataFrame([(t,) for t in EVENT_TABLES], "table_name string")
+    return names.join(duplicate_report_of(rows), "table_name", "left").fillna(0)  # an empty topic has a row too
 
 
 def shortfalls_of(df: DataFrame) -> DataFrame:

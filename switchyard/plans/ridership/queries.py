@@ -103,9 +103,9 @@ def ridership_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly entries per station for the week after the observed history.
 
     Each station's forecast for an hour is its observed mean for that day type
-    and hour of day. Where the history has no such hour, the seed average for
-    the day type times the curve ratio stands in, so every station with a seed
-    row or history gets all 168 hours.
+    and hour of day, where an observed day without entries in that hour counts
+    as zero. For stations without any history, and day types that were not
+    observed, the seed average for the day type times the curve ratio stands in.
     """
     rows = read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["key_timestamp", "station_id"])
     # Hourly counts per station are small; written once, every later step reads them.
@@ -132,10 +132,13 @@ def ridership_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     prior = (F.when(F.col("_type") == "saturday", F.col("avg_saturday_rides"))
              .when(F.col("_type") == "sunday", F.col("avg_sunday_holiday_rides"))
              .otherwise(F.col("avg_weekday_rides")) * F.col("ridership_ratio"))
-    joined = (hours.join(profile, ["station_id", "_type", "_hod"], "left")
+    seen = hourly.select("station_id", F.lit(True).alias("_seen")).distinct()
+    observed = F.when(F.col("_seen") & F.col("_observed_days").isNotNull(), F.coalesce("observed", F.lit(0.0)))
+    joined = (hours.join(profile, ["station_id", "_type", "_hod"], "left").join(seen, "station_id", "left")
+              .join(F.broadcast(days.withColumnRenamed("_days", "_observed_days")), "_type", "left")
               .join(seed, "station_id", "left").join(F.broadcast(curve), "_hod", "left"))
     return joined.select(
         "station_id", "hour",
-        F.coalesce(F.col("observed"), prior).alias("forecast_entries"),
-        F.when(F.col("observed").isNotNull(), "history").when(prior.isNotNull(), "seed").alias("basis"),
+        F.coalesce(observed, prior).alias("forecast_entries"),
+        F.when(observed.isNotNull(), "history").when(prior.isNotNull(), "seed").alias("basis"),
     )
