@@ -28,11 +28,17 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def run_only(batch: DataFrame) -> None:
+    """Run a micro-batch that an earlier attempt has written but not committed, so that its state is saved."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch's changed rows once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
         if is_committed(batch.sparkSession, folder):
+            run_only(batch)
             return
         batch.write.mode("append").parquet(folder)
     return write

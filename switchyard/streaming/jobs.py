@@ -35,7 +35,7 @@ from switchyard.plans.risk.queries import (
 )
 from switchyard.plans.trains.queries import MOVEMENT_INPUT, landing_rows_of, movements_of
 from switchyard.plans.weather.queries import current_weather_of
-from switchyard.sinks.tables import changelog_writer, is_committed, replay_changelog
+from switchyard.sinks.tables import changelog_writer, is_committed, replay_changelog, run_only
 from switchyard.sinks.topics import TopicSink, as_messages, publish_batch, publish_stream
 
 RAW = ["timestamp", "key", "value"]
@@ -187,6 +187,7 @@ def publish_batch_once(spark: SparkSession, messages: DataFrame, sink: TopicSink
     if sink.kind == "files":
         folder = os.path.join(sink.location, topic, f"batch_id={batch_id}")
         if is_committed(spark, folder):
+            run_only(messages)
             return
         messages.withColumn("topic", F.lit(topic)).withColumn("timestamp", F.current_timestamp()) \
             .write.mode("append").parquet(folder)
