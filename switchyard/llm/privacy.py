@@ -35,23 +35,27 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Valid matches in rows ``row, text``: ``row, kind_no, value, start, end``, and the text ``before`` and ``after``.
-
-    A text splits at its matches into gaps, and matches begin where the lengths
-    of all earlier gaps and matches end.
-    """
-    pieces = None
+def _pieces() -> Column:
+    """For each kind found in ``text``, its matches and the gaps between them; null for the others."""
+    pieces = []
     for number, (kind, pattern) in enumerate(PATTERNS.items()):
         found = F.regexp_extract_all("text", F.lit(pattern), 0)
         parts = F.zip_with(found, F.split("text", pattern, -1), lambda value, gap: F.struct(
             value.alias("value"), F.length(gap).alias("gap"), F.left(gap, F.lit(CONTEXT_CHARS)).alias("head"),
             F.right(gap, F.lit(CONTEXT_CHARS)).alias("tail")))
         some = F.when(F.exists(found, partial(_valid, kind)), parts)
-        column = F.struct(F.lit(number).alias("kind_no"), some.alias("parts"))
-        pieces = [column] if pieces is None else [*pieces, column]
-    found, _ = settle(docs.select("row", F.explode(F.array(*pieces)).alias("found")).where("found.parts is not null"))
-    spread = found.select("row", "found.kind_no", F.posexplode("found.parts").alias("nth", "part")).select(
+        pieces.append(F.struct(F.lit(number).alias("kind_no"), some.alias("parts")))
+    return F.filter(F.array(*pieces), lambda p: p["parts"].isNotNull())
+
+
+def _occurrences(rows: DataFrame) -> DataFrame:
+    """Valid matches in rows ``row, pieces``: ``row, kind_no, value, start, end``, and the text ``before`` and ``after``.
+
+    A text splits at its matches into gaps, and matches begin where the lengths
+    of all earlier gaps and matches end.
+    """
+    found = rows.select("row", F.explode("pieces").alias("found")).select("row", "found.*").dropDuplicates(["row", "kind_no"])
+    spread = found.select("row", "kind_no", F.posexplode("parts").alias("nth", "part")).select(
         "row", "kind_no", "nth", "part.*")
     order = Window.partitionBy("row", "kind_no").orderBy("nth")
     size = F.coalesce(F.length("value"), F.lit(0))
@@ -121,20 +125,21 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     (a place in ``KINDS``, or the next number for a revealing term), ``start``
     and ``end`` in characters, and for a term the ``share`` of the value's
     information that it carries. Spans are sorted by kind and start, and spans
-    of different kinds may overlap. A null text counts as empty and has none. An
+    of different kinds may overlap. A null text counts as empty and has none.
+    Rows that repeat an id and a text are all returned, with the same spans. An
     empty table gives no rows.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ids, _ = settle(rows.select("row", "doc_id"))
-    found, _ = settle(_occurrences(rows))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.concat_ws(":", F.col(id_col), F.hex(F.xxhash64(text))).alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
+    ids, _ = settle(rows.select("row", "doc_id", _pieces().alias("pieces")))
+    found, _ = settle(_occurrences(ids))
     terms = revealing_terms(rows, found).select("row", F.lit(len(KINDS)).alias("kind_no"), "start", "end", "share")
     spans = found.select("row", "kind_no", "start", "end", F.lit(None).cast("double").alias("share")).union(terms)
     by_row = spans.groupBy("row").agg(
         *[F.count_if(F.col("kind_no") == i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
         F.array_sort(F.collect_list(F.struct("kind_no", "start", "end", "share"))).alias("spans"))
     none = F.array().cast(by_row.schema["spans"].dataType)
-    return ids.join(by_row, "row", "left").select(
+    return ids.drop("pieces").join(by_row, "row", "left").select(
         "doc_id", *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS],
         F.coalesce("spans", none).alias("spans")).withColumn(
         "base_spans", F.filter("spans", lambda s: s["kind_no"] < len(KINDS)))

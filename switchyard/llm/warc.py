@@ -79,6 +79,8 @@ def _parse(data: bytes, at: int) -> Record:
     if not VERSION.match(data, at):
         return bad("no version line")
     head_end = data.find(b"\r\n\r\n", at)
+    if VERSION.search(data, at + 1, max(head_end, at + 1)):
+        return bad("header is cut short")
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:] if head_end > 0 else []
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")
