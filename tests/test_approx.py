@@ -90,4 +90,24 @@ def test_forecast_covers_a_week_and_repeats_observed_means(spark, sf_small):
     forecast = ridership.ridership_forecast(spark, sf_small)
     per_station = {r[0]: r[1] for r in forecast.groupBy("station_id").count().collect()}
     assert set(per_station.values()) == {168}
-    assert forecast.where("basis = 'history' AND forecast_entries < 0").count() == 0
+    assert forecast.where("forecast_entries IS NULL").count() == 0
+
+
+def test_forecast_is_the_mean_over_observed_days(spark, tmp_path):
+    # Made-up entries on Monday and Tuesday: station 1 has four at 08:00 of the first day, station 2 one at 09:00.
+    monday = 1_777_852_800_000
+    hour = 3_600_000
+    entries = [("t", 0, i, monday + 8 * hour, 1) for i in range(4)] + [
+        ("t", 0, 4, monday + 9 * hour, 2), ("t", 0, 5, monday + 33 * hour, 2)]
+    spark.createDataFrame(entries, "topic string, partition int, offset long, key_timestamp long, station_id long") \
+        .write.parquet(str(tmp_path / "turnstile_entries.parquet"))
+    seed = [(1, "A", "05/01/2026", 100.0, 50.0, 20.0, 1000), (3, "C", "05/01/2026", 100.0, 50.0, 20.0, 1000)]
+    spark.createDataFrame(seed, "station_id long, station_name string, month_beginning string, avg_weekday_rides double, "
+                                "avg_saturday_rides double, avg_sunday_holiday_rides double, month_total long") \
+        .write.parquet(str(tmp_path / "ridership_seed.parquet"))
+    spark.createDataFrame([(h, 0.1) for h in range(24)], "hour int, ridership_ratio double") \
+        .write.parquet(str(tmp_path / "ridership_curve.parquet"))
+    got = {(r["station_id"], r["hour"].weekday(), r["hour"].hour): (r["forecast_entries"], r["basis"])
+           for r in ridership.ridership_forecast(spark, str(tmp_path)).collect()}
+    assert got[1, 0, 8] == (2.0, "history") and got[1, 0, 7] == (0.0, "history") and got[2, 2, 9] == (1.0, "history")
+    assert got[1, 5, 8] == (5.0, "seed") and got[3, 0, 8] == (10.0, "seed") and got[3, 6, 8] == (2.0, "seed")

@@ -203,17 +203,13 @@ def test_expected_entries_per_step(spark):
 
 
 def test_route_order_is_recovered_from_train_moves(spark):
-    # A made-up line of five stations, 7 -> 3 -> 9 -> 1 -> 5, run back and forth by two trains.
+    # A made-up line of five stations, 7 -> 3 -> 9 -> 1 -> 5. A train keeps the direction it left in until it arrives.
     line = [7, 3, 9, 1, 5]
-    rows = []
-    for train in ("RL1", "RL2"):
-        for a, b in zip(line, line[1:]):
-            rows.append(("red", b, "b", a, "b"))
-        for a, b in zip(line[::-1], line[::-1][1:]):
-            rows.append(("red", b, "a", a, "a"))
-    rows.append(("red", 5, "b", 3, "b"))   # one stray report
-    df = spark.createDataFrame(rows, "line string, station_id long, direction string, prev_station_id long, "
-                                     "prev_direction string")
+    onward = [("red", b, a, "b") for a, b in zip(line, line[1:])]
+    back = [("red", b, a, "a") for a, b in zip(line[::-1], line[::-1][1:])]
+    stray = [("red", 5, 3, "b")]
+    df = spark.createDataFrame(2 * (onward + back) + stray,
+                               "line string, station_id long, prev_station_id long, prev_direction string")
     ranked = rank_to_end(inferred_successors(df), rounds=4)
     to_end = {r["station_id"]: r["to_end"] for r in ranked.collect()}
     assert [to_end[s] for s in line] == [4, 3, 2, 1, 0]
@@ -298,3 +294,54 @@ def test_bucketed_sequence_operators_equal_plain_windows(spark):
     got = running_max(got, ["k"], order, F.col("v"), bucket, "m")
     cols = ["k", "t", "seq", "prev_v", "next_t", "n", "m"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+# Made-up message values and what a strict decoder makes of them: customer, score, reason.
+RISK_VALUES = [
+    (b'{"customer":"a@x","score":1.5,"riskDate":"d"}', "a@x", 1.5, None),
+    (b'{"customer":"a@x","score":1.5,"riskDate":"d"} and more', None, None, "bad_json"),
+    (b'{"customer":"a@x","score":1.5,"riskDate":"d"}{"customer":"b@x"}', None, None, "bad_json"),
+    (b'{"customer":"a@x","score":1.5,"riskDate":"d"},{"customer":"b@x"}', None, None, "bad_json"),
+    (b"{'customer':'a@x','score':1.5,'riskDate':'d'}", None, None, "bad_json"),
+    (b'{"customer":"a@x","score":NaN,"riskDate":"d"}', None, None, "bad_json"),
+    (b'{"customer":"a@x","score":"NaN","riskDate":"d"}', "a@x", None, "bad_score"),
+    (b'{"customer":"a@x","score":"1.5","riskDate":"d"}', "a@x", None, "bad_score"),
+    (b'{"customer":"a@x","score":1.5,"riskDate":"\xff"}', None, None, "bad_json"),
+    (b'[1]', None, None, "bad_json"),
+    (b'', None, None, "bad_json"),
+    (None, None, None, "bad_json"),
+]
+
+
+def test_risk_messages_must_be_one_standard_json_object(spark):
+    from switchyard.operators.decode import decode_risk_events
+
+    df = spark.createDataFrame([(i, v[0]) for i, v in enumerate(RISK_VALUES)], "offset long, value binary")
+    got = {r["offset"]: (r["customer"], r["score"], r["reason"]) for r in decode_risk_events(df).collect()}
+    assert got == {i: v[1:] for i, v in enumerate(RISK_VALUES)}
+
+
+def test_change_documents_must_be_standard_json(spark):
+    import base64
+    import json
+
+    from switchyard.operators.decode import decode_change_feed
+
+    # Made-up profile documents.
+    profile = b'{"email":"a@x","birthDay":"1950-01-02"}'
+    documents = {profile: None, profile + b" tail": "bad_document", profile.replace(b'"', b"'"): "bad_document",
+                 b'{"email":"a@x","birthDay":"\xff"}': "bad_document", b"{}": "not_customer"}
+    values = [json.dumps({"key": "Q", "zSetEntries": [{"element": base64.b64encode(d).decode(), "score": 0}]}).encode()
+              for d in documents]
+    df = spark.createDataFrame(list(enumerate([*values, values[0] + b"]"])), "offset long, value binary")
+    got = {r["offset"]: r["reason"] for r in decode_change_feed(df).collect()}
+    assert got == dict(enumerate([*documents.values(), "bad_json"]))
+
+
+def test_long_chains_of_lines_are_one_component(spark):
+    from switchyard.plans.network.queries import components_of
+
+    # Seventy made-up lines, each sharing a station with the next.
+    route = [(f"l{i:02}", i + k, k) for i in range(70) for k in (0, 1)]
+    got = components_of(spark.createDataFrame(route, "line string, station_id long, position int")).collect()
+    assert {(r["component_id"], r["component_size"]) for r in got} == {(0, 71)}
