@@ -124,6 +124,9 @@ def components_of(route: DataFrame) -> DataFrame:
                   .groupBy("line").agg(F.min("_l").alias("_l")))
         nxt = (labels.join(spread, "line", "left").join(labels.withColumnRenamed("label", "_old"), "line")
                .select("line", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old"))
+        # A line also takes the label of the line it is named after, so long chains settle in few rounds.
+        onward = labels.select(F.col("line").alias("label"), F.col("label").alias("_onward"))
+        nxt = nxt.join(onward, "label").select("line", F.least("label", "_onward").alias("label"), "_old")
         nxt, (changed,) = settle(nxt, F.count_if(F.col("label") != F.col("_old")))
         labels = nxt.drop("_old")
     station_label = member.join(labels, "line").select("station_id", "label").distinct()
