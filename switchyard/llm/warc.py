@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -19,11 +20,13 @@ RECORD_END = "\r\n\r\n"
 PAGE_URN = "urn:page:"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP_MEMBER = b"\x1f\x8b\x08"
+# What the text writer puts after each record: a gzip member that holds nothing.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, id_col: str = "page_id",
                    url_col: str = "url", body_col: str = "html") -> None:
-    """Write one record per row of ``pages`` into WARC files below ``path``.
+    """Write one record per row of ``pages``, a gzip member each, into WARC files below ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest id is stored as a response. The others are revisit records that
@@ -57,8 +60,14 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, i
         header("WARC-Profile", F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    placed.select(record.alias("record")).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", PAGES_PER_FILE).text(path)
+
+    @F.pandas_udf("binary")
+    def member(records: pd.Series) -> pd.Series:
+        return records.map(lambda r: gzip.compress(r.encode(), mtime=0))
+
+    # The text writer passes bytes on as they are, through the file system that the path names.
+    placed.select(member(F.concat(record, F.lit(RECORD_END))).cast("string").alias("record")).write.option(
+        "lineSep", EMPTY_MEMBER).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
 
 
 class Record(NamedTuple):
@@ -103,7 +112,7 @@ def _parse(data: bytes, at: int) -> Record:
 
 
 def _member(data: bytes, at: int) -> list[Record]:
-    """The records of the gzip member at ``at``, placed at the member's bytes."""
+    """The records of the gzip member at ``at``, placed at the member's bytes; a gap without a problem if it is empty."""
     inflater = zlib.decompressobj(31)
     try:
         plain = inflater.decompress(memoryview(data)[at:])
@@ -112,7 +121,7 @@ def _member(data: bytes, at: int) -> list[Record]:
     if not inflater.eof:
         return [Record(at, at, None, b"", "gzip: member is cut short")]
     end = len(data) - len(inflater.unused_data)
-    return [record._replace(start=at, end=end) for record in salvage(plain)]
+    return [record._replace(start=at, end=end) for record in salvage(plain)] or [Record(at, end, None, b"")]
 
 
 def salvage(data: bytes) -> Iterator[Record]:
@@ -124,7 +133,7 @@ def salvage(data: bytes) -> Iterator[Record]:
     at, gap_start, problem = 0, None, None
     while at < len(data):
         found = _member(data, at) if data.startswith(GZIP_MEMBER, at) else [_parse(data, at)]
-        if found and found[0].end == at:
+        if found[0].end == at:
             if gap_start is None:
                 gap_start, problem = at, found[0].problem
             starts = [data.find(GZIP_MEMBER, at + 1), *(m.start() for m in [VERSION.search(data, at + 1)] if m)]
@@ -133,8 +142,8 @@ def salvage(data: bytes) -> Iterator[Record]:
         if gap_start is not None:
             yield Record(gap_start, at, None, b"", problem)
             gap_start = None
-        yield from found
-        at = found[-1].end if found else len(data)
+        yield from (r for r in found if r.headers is not None or r.problem)
+        at = found[-1].end
     if gap_start is not None:
         yield Record(gap_start, len(data), None, b"", problem)
 
