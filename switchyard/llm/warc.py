@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # Pages in one archive file. A reader holds one file in memory.
 PAGES_PER_FILE = 10_000
+READ_BYTES = 1 << 12
 RECORD_END = "\r\n\r\n"
 PAGE_URN = "urn:page:"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -63,7 +64,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, i
 
     @F.pandas_udf("binary")
     def member(records: pd.Series) -> pd.Series:
-        return records.map(lambda r: gzip.compress(r.encode(), mtime=0))
+        return records.map(lambda r: gzip.compress(r.encode(), 4, mtime=0))
 
     # The text writer passes bytes on as they are, through the file system that the path names.
     placed.select(member(F.concat(record, F.lit(RECORD_END))).cast("string").alias("record")).write.option(
@@ -113,14 +114,16 @@ def _parse(data: bytes, at: int) -> Record:
 
 def _member(data: bytes, at: int) -> list[Record]:
     """The records of the gzip member at ``at``, placed at the member's bytes; a gap without a problem if it is empty."""
-    inflater = zlib.decompressobj(31)
+    inflater, plain, end = zlib.decompressobj(31), b"", at
     try:
-        plain = inflater.decompress(memoryview(data)[at:])
+        while not inflater.eof and end < len(data):  # in parts, as what follows the member is copied
+            plain += inflater.decompress(data[end : end + READ_BYTES])
+            end += READ_BYTES
     except zlib.error as error:
         return [Record(at, at, None, b"", f"gzip: {error}")]
     if not inflater.eof:
         return [Record(at, at, None, b"", "gzip: member is cut short")]
-    end = len(data) - len(inflater.unused_data)
+    end = min(end, len(data)) - len(inflater.unused_data)
     return [record._replace(start=at, end=end) for record in salvage(plain)] or [Record(at, end, None, b"")]
 
 
