@@ -67,3 +67,8 @@ def expected_entries(riders: Column, ratio: Column, step_seconds: int, compat: b
     divisor = float(step_seconds) if compat else 3600.0 / step_seconds
     raw = F.floor(riders.cast("double") * ratio / F.lit(divisor))
     return F.when(raw.isNull(), F.lit(None).cast("long")).otherwise(F.greatest(raw, F.lit(0)).cast("long"))
+
+
+def status_label(train_status: Column) -> Column:
+    """A train's status as riders see it, with spaces for underscores."""
+    return F.replace(train_status, F.lit("_"), F.lit(" "))

@@ -112,22 +112,28 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return joined.select(*df.columns, best.alias(out))
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
-    """Add ``out``: the row's 1-based position by ``order`` among rows with the same keys.
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, bucket: Column,
+                out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows up to and including this one, by ``order``.
 
-    Bucketed like ``previous_in_order``: a row number within each key and
-    bucket plus the row count of the key's earlier buckets.
+    Bucketed like ``previous_in_order``: a running sum within each key and
+    bucket plus the total of the key's earlier buckets.
     """
     keys, order = list(keys), list(order)
-    rows = df.withColumn("_bucket", bucket)
-    rows = rows.withColumn("_inside", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    rows = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_carry", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
-    joined = rows.join(carry, [*keys, "_bucket"], "left")
+    carry = (rows.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_total"))
+             .withColumn("_carry", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total"))
+    joined = rows.withColumn("_inside", F.sum("_v").over(inside)).join(carry, [*keys, "_bucket"], "left")
     return joined.select(*df.columns, (F.col("_inside") + F.col("_carry")).alias(out))
 
 
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's 1-based position by ``order`` among rows with the same keys."""
+    return running_sum(df, keys, order, F.lit(1), bucket, out)
+
+
 def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
                   bucket: Column, prefix: str = "next_") -> DataFrame:
     """Add ``next_<c>``: column ``c`` of the row just after, by ``order``, with the same keys.

@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.time import utc_date
-from switchyard.operators.decode import customer_rows, decode_change_feed, decode_risk_events
+from switchyard.operators.decode import (
+    customer_rows,
+    decode_balance_tests,
+    decode_change_feed,
+    decode_risk_events,
+)
 from switchyard.operators.materialize import settle
 from switchyard.operators.messages import LOG_ORDER, distinct_messages, latest_by_key, ordering
 from switchyard.operators.sequences import next_in_order, previous_in_order, running_count
 from switchyard.sources.tables import REDIS_CHANGES, RISK_EVENTS, read_table
 
+MICROS_PER_DAY = 86_400_000_000.0
+
 
 def decoded_changes(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Decoded change messages, once per message id, with ``columns`` of the decoder."""
@@ -47,6 +54,13 @@ def customer_birth_year_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers(spark, base_dir, ["email", "birthYear"]).select("email", "birthYear")
 
 
+def balance_test_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The step tests behind the risk scores, decoded from the change feed once per message."""
+    tests = decode_balance_tests(read_table(spark, base_dir, REDIS_CHANGES))
+    columns = ["token", "customer", "started_at", "test_time", "step_points"]
+    return distinct_messages(tests, columns).select("partition", "offset", *columns)
+
+
 def risk_scores_of(risk_events: DataFrame) -> DataFrame:
     """One ``customer, score`` row per risk message, bad ones included."""
     return decode_risk_events(risk_events).select("customer", "score")
@@ -242,6 +256,25 @@ def running_stats_from(scores: DataFrame) -> DataFrame:
     )
 
 
+def customer_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each customer's score rises or falls: first and last score, and the slope per day.
+
+    The slope is that of the least-squares line through all scores over time,
+    null when all have the same time.
+    """
+    scored = decoded_risk(spark, base_dir, ["timestamp", "customer", "score"]).where(
+        F.col("customer").isNotNull() & F.col("score").isNotNull())
+    time, score = F.unix_micros("timestamp").cast("double"), F.col("score").cast("double")
+    trend = scored.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.min_by("score", ordering(*LOG_ORDER)).alias("first_score"),
+        F.max_by("score", ordering(*LOG_ORDER)).alias("last_score"),
+        F.covar_pop(score, time).alias("_together"), F.var_pop(time).alias("_spread"),
+        (F.min("timestamp") < F.max("timestamp")).alias("_moves"))
+    slope = F.when(F.col("_moves"), F.col("_together") / F.col("_spread") * F.lit(MICROS_PER_DAY))
+    return trend.select("customer", "n_scored", "first_score", "last_score", slope.alias("slope_per_day"))
+
+
 def risk_orphan_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers with scores but no profile, so they never reach the join."""
     decoded = decoded_risk(spark, base_dir, ["timestamp", "customer"]).where(F.col("customer").isNotNull())

@@ -161,3 +161,21 @@ SELECT CAST(ts AS DATE) AS day, score, count(*) AS n FROM risk WHERE score IS NO
 PROFILES_WITHOUT_SCORES_SQL = f"""WITH {CHANGE_FEED_STEPS}, {LATEST_PROFILE_STEP}, {RISK_STEPS}
 SELECT email, birthYear FROM latest_profile
 WHERE email NOT IN (SELECT customer FROM risk WHERE customer IS NOT NULL)"""
+
+BALANCE_TESTS_SQL = f"""WITH {CHANGE_FEED_STEPS}
+SELECT "partition", "offset", dobj ->> '$.token' AS token, dobj ->> '$.customer' AS customer,
+  CASE WHEN json_type(dobj, '$.startTime') IN ('BIGINT', 'UBIGINT')
+       THEN epoch_ms(CAST(dobj ->> '$.startTime' AS BIGINT)) END AS started_at,
+  CASE WHEN json_type(dobj, '$.testTime') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(dobj ->> '$.testTime' AS BIGINT) END AS test_time,
+  CASE WHEN json_type(dobj, '$.stepPoints') = 'ARRAY'
+            AND len(list_filter(json_type(dobj, '$.stepPoints[*]'), lambda t: t NOT IN ('BIGINT', 'UBIGINT'))) = 0
+       THEN CAST(dobj -> '$.stepPoints' AS BIGINT[]) END AS step_points
+FROM doc_obj WHERE dobj ->> '$.token' IS NOT NULL AND dobj ->> '$.customer' IS NOT NULL"""
+
+CUSTOMER_RISK_TREND_SQL = f"""WITH {RISK_STEPS}
+SELECT customer, count(*) AS n_scored, first(score ORDER BY ts, "partition", "offset") AS first_score,
+       last(score ORDER BY ts, "partition", "offset") AS last_score,
+       CASE WHEN min(ts) < max(ts)
+            THEN regr_slope(score::DOUBLE, epoch_us(ts)::DOUBLE) * 86400000000 END AS slope_per_day
+FROM risk WHERE customer IS NOT NULL AND score IS NOT NULL GROUP BY customer"""

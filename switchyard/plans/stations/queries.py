@@ -20,6 +20,8 @@ ARRIVALS_TOPIC_PREFIX = "transit.station.arrivals."
 
 STOP_COLUMNS = ["stop_id", "direction_id", "stop_name", "station_name", "station_descriptive_name",
                 "station_id", "order", "red", "blue", "green"]
+# Messages that one poll of the station database sends at most.
+POLL_MESSAGES = 500
 # Declared station table: required fields and maximum text lengths.
 REQUIRED_STOP_FIELDS = ["stop_id", "direction_id", "stop_name", "station_name", "station_descriptive_name",
                         "station_id", "red", "blue", "green"]
@@ -60,6 +62,30 @@ def decoded_stops(spark: SparkSession, base_dir: str, columns: list[str]) -> Dat
     return decoded.where(F.col("decoded")).drop("decoded")
 
 
+def station_table_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of the station table, by batches of ``POLL_MESSAGES`` offsets.
+
+    A station's row after a batch comes from the greatest stop_id up to then; it is a
+    change when it differs from the row after the batch before. Messages are
+    reduced to one row per station and batch before the window over a
+    station's batches, which therefore stays small.
+    """
+    decoded = decoded_stops(spark, base_dir, ["stop_id", "station_id", "station_name", "order", "line"])
+    value = F.struct("station_name", "order", "line")
+    latest = decoded.groupBy("station_id", F.floor(F.col("offset") / F.lit(POLL_MESSAGES)).alias("batch")).agg(
+        F.max(F.struct("stop_id", "offset", "partition", value.alias("value"))).alias("best"))
+    batches = Window.partitionBy("station_id").orderBy("batch")
+    table = latest.select("station_id", "batch", F.max("best").over(batches)["value"].alias("value"))
+    with_before = table.withColumn("before", F.lag("value").over(batches))
+    return with_before.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before"))).select(
+        "batch", "station_id", "value")
+
+
+def station_changelog_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station changelog reduced to each station's last change; it replays to the same table."""
+    return latest_by_key(station_table_changelog(spark, base_dir), ["station_id"], ["batch"], ["batch", "value"])
+
+
 # ---------------------------------------------------------------- checked load
 
 def stop_rule_violations(rows: DataFrame) -> DataFrame:

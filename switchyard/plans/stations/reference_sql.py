@@ -139,3 +139,24 @@ WHERE station_id NOT IN (SELECT station_id FROM stops WHERE station_id IS NOT NU
 UNION ALL
 SELECT 'turnstile_entries', station_id, count(*) FROM t
 WHERE station_id NOT IN (SELECT station_id FROM stops WHERE station_id IS NOT NULL) GROUP BY station_id"""
+
+# The table after every batch, worked out anew from all messages up to then.
+STATION_CHANGES_STEPS = DECODED_STOPS_STEPS + r""",
+batches AS (SELECT DISTINCT "offset" // 500 AS batch FROM decoded_stops),
+station_states AS (
+  SELECT b.batch, s.station_id, {'station_name': s.station_name, 'order': s."order", 'line': s.line} AS value
+  FROM batches b JOIN decoded_stops s ON s."offset" // 500 <= b.batch
+  QUALIFY row_number() OVER (PARTITION BY b.batch, s.station_id
+                             ORDER BY s.stop_id DESC, s."offset" DESC, s."partition" DESC) = 1
+),
+station_changes AS (
+  SELECT batch, station_id, value FROM station_states
+  WINDOW w AS (PARTITION BY station_id ORDER BY batch)
+  QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w
+)"""
+
+STATION_CHANGELOG_SQL = f"WITH {STATION_CHANGES_STEPS}\nSELECT batch, station_id, value FROM station_changes"
+
+COMPACTED_STATION_CHANGELOG_SQL = f"""WITH {STATION_CHANGES_STEPS}
+SELECT station_id, batch, value FROM station_changes
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY batch DESC) = 1"""

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.time import millis_to_timestamp, utc_date_of_millis
-from switchyard.functions.transit import normalized_direction
+from switchyard.functions.transit import normalized_direction, status_label
 from switchyard.operators.materialize import settle
 from switchyard.operators.messages import latest_by_key, ordering
-from switchyard.operators.sequences import previous_in_order, running_max
-from switchyard.sources.tables import ARRIVALS, read_messages
+from switchyard.operators.sequences import previous_in_order, running_max, running_sum
+from switchyard.plans.stations.queries import route_next_stop
+from switchyard.sources.tables import ARRIVALS, TURNSTILE_ENTRIES, read_messages
 
 ARRIVALS_PATTERN = r"^transit\.station\.arrivals\..+"
 # Order of one train's or one platform's arrivals: key time, then log position.
@@ -101,8 +102,11 @@ def hour_bucket() -> Column:
 
 def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Travel time between consecutive stations, per line and segment."""
-    rows = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "line", "station_id",
-                                      "prev_station_id"])
+    return segment_times_of(arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "line", "station_id",
+                                                       "prev_station_id"]))
+
+
+def segment_times_of(rows: DataFrame) -> DataFrame:
     paired = previous_in_order(rows, ["train_id"], ARRIVAL_ORDER, ["station_id", "key_timestamp"], hour_bucket(),
                                prefix="_before_")
     matched = paired.where(F.col("prev_station_id") == F.col("_before_station_id"))
@@ -131,6 +135,44 @@ def train_latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_positions_of(arrivals(spark, base_dir, POSITION_INPUT))
 
 
+def next_train_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each train goes next, how long that usually takes, and its status as riders see it.
+
+    The narrow arrival rows are written once and read for positions and for travel times.
+    """
+    rows, _ = settle(arrivals(spark, base_dir, [*POSITION_INPUT, "prev_station_id"]))
+    moves = route_next_stop(spark, base_dir)
+    times = segment_times_of(rows).select(
+        "line", F.col("from_station_id").alias("station_id"), F.col("to_station_id").alias("next_station_id"),
+        F.col("avg_s").alias("travel_s"))
+    heading = latest_positions_of(rows).join(moves, ["line", "station_id", "direction"], "left")
+    return heading.join(times, ["line", "station_id", "next_station_id"], "left").select(
+        "train_id", "line", "station_id", "seen_at", status_label(F.col("train_status")).alias("status"),
+        "next_station_id", "next_direction", "travel_s")
+
+
+def riders_per_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Riders who entered a station since the train before, for every train arrival.
+
+    Entries are counted per station and time, and meet the arrivals in one
+    order, where a running sum gives the riders up to each arrival; the
+    difference to the previous arrival's sum is its own. Both steps are bucketed by hour, so a busy
+    station spreads over many tasks and no entry is paired with an arrival.
+    """
+    entries = read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["station_id", "key_timestamp"])
+    entered = entries.groupBy("station_id", "key_timestamp").agg(F.count(F.lit(1)).alias("entered"))
+    trains = arrivals(spark, base_dir, ["timestamp", "key_timestamp", "station_id", "train_id", "line"])
+    both, _ = settle(trains.withColumn("is_train", F.lit(True)).unionByName(entered, allowMissingColumns=True)
+                     .fillna({"is_train": False, "entered": 0}))
+    summed = running_sum(both, ["station_id"], ["key_timestamp", "is_train"], F.col("entered"), hour_bucket(), "so_far")
+    arrived, _ = settle(summed.where("is_train"))
+    paired = previous_in_order(arrived, ["station_id"], ARRIVAL_ORDER, ["so_far"], hour_bucket())
+    return paired.select(
+        "topic", "partition", "offset", "station_id", "train_id", "line",
+        millis_to_timestamp(F.col("key_timestamp")).alias("arrived_at"),
+        (F.col("so_far") - F.coalesce("prev_so_far", F.lit(0))).alias("riders"))
+
+
 def line_service_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trains per line by the status of their latest report."""
     latest = latest_positions_of(arrivals(spark, base_dir, POSITION_INPUT))

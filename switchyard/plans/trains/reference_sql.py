@@ -1,5 +1,7 @@
 """Plain-SQL statements of what the train arrival jobs return (DuckDB dialect)."""
 
+from switchyard.plans.stations.reference_sql import ROUTE_NEXT_STOP_SQL
+
 ARRIVALS_STEP = r"""
 arr AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM arrivals)"""
 
@@ -116,3 +118,25 @@ SELECT topic, "partition", "offset", epoch_ms(key_timestamp) AS event_time,
        CAST(epoch_ms(key_timestamp) AS DATE) AS event_date, station_id, train_id, direction, line, train_status,
        prev_station_id, prev_direction
 FROM arr"""
+
+NEXT_TRAIN_ARRIVALS_SQL = f"""
+SELECT p.train_id, p.line, p.station_id, p.seen_at, replace(p.train_status, '_', ' ') AS status,
+       n.next_station_id, n.next_direction, t.avg_s AS travel_s
+FROM ({TRAIN_LATEST_POSITION_SQL}) p
+LEFT JOIN ({ROUTE_NEXT_STOP_SQL}) n
+  ON n.line = p.line AND n.station_id = p.station_id AND n.direction = p.direction
+LEFT JOIN ({SEGMENT_TRAVEL_TIMES_SQL}) t
+  ON t.line = p.line AND t.from_station_id = p.station_id AND t.to_station_id = n.next_station_id"""
+
+RIDERS_PER_ARRIVAL_SQL = f"""WITH {ARRIVALS_STEP},
+entered AS (SELECT DISTINCT ON (topic, "partition", "offset") station_id, key_timestamp FROM turnstile_entries),
+spans AS (
+  SELECT *, lag(key_timestamp) OVER (PARTITION BY station_id ORDER BY key_timestamp, "timestamp", topic, "partition",
+                                     "offset") AS before
+  FROM arr
+)
+SELECT s.topic, s."partition", s."offset", s.station_id, s.train_id, s.line, epoch_ms(s.key_timestamp) AS arrived_at,
+       count(e.station_id) AS riders
+FROM spans s LEFT JOIN entered e ON e.station_id = s.station_id AND e.key_timestamp <= s.key_timestamp
+  AND e.key_timestamp > coalesce(s.before, -9223372036854775807)
+GROUP BY ALL"""

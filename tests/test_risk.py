@@ -10,6 +10,8 @@ from tests.support import assert_same
 
 CASES = [
     (q.customer_birth_year_stream, sql.CUSTOMER_BIRTH_YEARS_SQL),
+    (q.balance_test_stream, sql.BALANCE_TESTS_SQL),
+    (q.customer_risk_trend, sql.CUSTOMER_RISK_TREND_SQL),
     (q.risk_score_stream, sql.RISK_SCORES_SQL),
     (q.change_feed_quarantine, sql.CHANGE_FEED_QUARANTINE_SQL),
     (q.risk_event_quarantine, sql.RISK_EVENT_QUARANTINE_SQL),

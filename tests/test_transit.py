@@ -26,6 +26,8 @@ from tests.support import assert_same
 
 CASES = [
     (stations.station_table_stream, stations_sql.STATION_TABLE_SQL),
+    (stations.station_table_changelog, stations_sql.STATION_CHANGELOG_SQL),
+    (stations.station_changelog_compaction, stations_sql.COMPACTED_STATION_CHANGELOG_SQL),
     (stations.stops_checked_load, stations_sql.STOPS_CHECKED_LOAD_SQL),
     (stations.stops_incremental_poll, stations_sql.STOPS_INCREMENTAL_POLL_SQL),
     (stations.line_membership, stations_sql.LINE_MEMBERSHIP_SQL),
@@ -40,6 +42,8 @@ CASES = [
     (trains.platform_headways, trains_sql.PLATFORM_HEADWAYS_SQL),
     (trains.segment_travel_times, trains_sql.SEGMENT_TRAVEL_TIMES_SQL),
     (trains.train_latest_position, trains_sql.TRAIN_LATEST_POSITION_SQL),
+    (trains.next_train_arrivals, trains_sql.NEXT_TRAIN_ARRIVALS_SQL),
+    (trains.riders_per_arrival, trains_sql.RIDERS_PER_ARRIVAL_SQL),
     (trains.line_service_summary, trains_sql.LINE_SERVICE_SUMMARY_SQL),
     (trains.train_runs_sessionized, trains_sql.TRAIN_RUNS_SQL),
     (trains.train_status_incidents, trains_sql.TRAIN_STATUS_INCIDENTS_SQL),
