@@ -1,9 +1,11 @@
 """Table sinks: changelogs of upsert tables, checked loads and split outputs.
 
 A streaming aggregate in update mode emits, per micro-batch, the new value of
-every key that changed. ``changelog_writer`` stores each batch under its own
-``batch_id=`` folder; ``replay_changelog`` rebuilds the table by keeping each
-key's row from the highest batch. Rows are whole values (totals, latest
+every key that changed. ``changelog_writer`` stores each batch in a folder of
+its own, below one for its streaming query, so a stream that starts over with a new
+checkpoint adds to the table instead of meeting folders of the same numbers.
+``replay_changelog`` rebuilds the table by keeping each key's row from the
+latest batch, and ``compact_changelog`` spares it the older ones. Rows are whole values (totals, latest
 rows), never deltas, so a retried batch can only repeat rows, which replay
 absorbs. No writer here deletes anything.
 """
@@ -11,14 +13,17 @@ absorbs. No writer here deletes anything.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators.messages import latest_by_key
 
+RUN_COLUMN = "run"
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_compacted"
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -28,6 +33,38 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def folders_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names in ``path`` that start with ``prefix``; none where the path doesn't exist."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return [name for name in names if name.startswith(prefix)]
+
+
+def batch_folder(spark: SparkSession, path: str, batch_id: int, column: str = BATCH_COLUMN) -> str:
+    """Where the streaming query that calls this keeps a micro-batch: ``run=<n>-<query id>/batch_id=<id>``.
+
+    A query keeps its id as long as it keeps its checkpoint; ``n`` counts the queries that wrote here.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        raise ValueError("a batch folder belongs to a running streaming query")
+    runs = folders_in(spark, path, f"{RUN_COLUMN}=")
+    own = [run for run in runs if run.endswith(query)]
+    run = own[0] if own else f"{RUN_COLUMN}={len(runs):06d}-{query}"
+    return os.path.join(path, run, f"{column}={batch_id}")
+
+
+def latest_committed(spark: SparkSession, path: str, column: str = BATCH_COLUMN) -> tuple[str, int] | None:
+    """Run and number of the latest complete batch below ``path``."""
+    for run in sorted(folders_in(spark, path, f"{RUN_COLUMN}="), reverse=True):
+        numbers = [int(name.split("=", 1)[1]) for name in folders_in(spark, os.path.join(path, run), f"{column}=")]
+        for number in sorted(numbers, reverse=True):
+            if is_committed(spark, os.path.join(path, run, f"{column}={number}")):
+                return run.split("=", 1)[1], number
+    return None
+
+
 def run_only(batch: DataFrame) -> None:
     """Run a micro-batch that an earlier attempt has written but not committed, so that its state is saved."""
     batch.write.format("noop").mode("overwrite").save()
@@ -36,7 +73,7 @@ def run_only(batch: DataFrame) -> None:
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch's changed rows once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
+        folder = batch_folder(batch.sparkSession, path, batch_id)
         if is_committed(batch.sparkSession, folder):
             run_only(batch)
             return
@@ -44,11 +81,46 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def replay_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The table a changelog describes: each key's row from its highest batch."""
+def _position() -> Column:
+    return F.struct(F.col(RUN_COLUMN).cast("string"), F.col(BATCH_COLUMN).cast("long"))
+
+
+def changes_since_compaction(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete snapshot of a changelog, if there is one, and all later changes."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    return latest_by_key(log, list(keys), [BATCH_COLUMN], values)
+    snapshots = f"{path}/{SNAPSHOTS}"
+    done = latest_committed(spark, snapshots)
+    if done is None:
+        return log
+    run, batch_id = done
+    snapshot = spark.read.parquet(f"{snapshots}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
+    later = log.where(_position() > F.struct(F.lit(run), F.lit(batch_id).cast("long")))
+    kept = snapshot.withColumnsRenamed({"of_run": RUN_COLUMN, "of_batch": BATCH_COLUMN})
+    return later.unionByName(kept)
+
+
+def replay_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The table a changelog describes: each key's row from its latest batch."""
+    log = changes_since_compaction(spark, path)
+    values = [c for c in log.columns if c not in keys and c not in (RUN_COLUMN, BATCH_COLUMN)]
+    return latest_by_key(log, list(keys), [RUN_COLUMN, BATCH_COLUMN], values)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write each key's last change as a snapshot, from which later replays start.
+
+    Readers take a snapshot only once it is complete, so the table stays whole
+    if this breaks off. The batches it covers are no longer read and may be
+    removed by the storage's own retention rules. Batches written meanwhile are left for the next time.
+    """
+    upto = latest_committed(spark, path)
+    target = f"{path}/{SNAPSHOTS}/{RUN_COLUMN}={upto[0]}/{BATCH_COLUMN}={upto[1]}" if upto else None
+    if target is None or is_committed(spark, target):
+        return
+    log = changes_since_compaction(spark, path).where(
+        _position() <= F.struct(F.lit(upto[0]), F.lit(upto[1]).cast("long")))
+    last = latest_by_key(log, list(keys), [RUN_COLUMN, BATCH_COLUMN])
+    last.withColumnsRenamed({RUN_COLUMN: "of_run", BATCH_COLUMN: "of_batch"}).write.mode("append").parquet(target)
 
 
 def write_split(df: DataFrame, path: str, is_clean: str, clean: str = "clean", rejected: str = "quarantine") -> None:
@@ -57,19 +129,26 @@ def write_split(df: DataFrame, path: str, is_clean: str, clean: str = "clean", r
     df.withColumn("kind", kind).drop(is_clean).write.mode("append").partitionBy("kind").parquet(path)
 
 
-def write_by_column(df: DataFrame, path: str, column: str) -> None:
-    """Append rows under ``<path>/<column>=<value>``, one folder per value (such as a routed topic)."""
-    df.write.mode("append").partitionBy(column).parquet(path)
+def write_by_column(df: DataFrame, path: str, column: str, tasks_per_value: int = 8) -> None:
+    """Append rows under ``<path>/<column>=<value>``, one folder per value (such as a routed topic).
+
+    Rows of one value are written by at most ``tasks_per_value`` tasks, which
+    keeps files few and still spreads a value that most rows share.
+    """
+    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != column]), F.lit(tasks_per_value))
+    df.repartition(column, spread).write.mode("append").partitionBy(column).parquet(path)
 
 
 def load_checked(df: DataFrame, table: str, violations: DataFrame) -> None:
-    """Replace catalog table ``table`` with ``df`` only when every violation count is zero.
+    """Point catalog view ``table`` at a new copy of ``df``, only when every violation count is zero.
 
     ``violations`` has ``rule, violations`` rows; it is tiny, so it is
-    collected to decide. On any violation the load fails and the table stays
-    as it was.
+    collected to decide. The copy is complete before the view changes, so on
+    any violation, and if writing fails, readers keep the rows they had.
     """
     broken = {r["rule"]: r["violations"] for r in violations.collect() if r["violations"]}
     if broken:
         raise ValueError(f"load of {table} refused: {broken}")
-    df.write.mode("overwrite").saveAsTable(table)
+    copy = f"{table}_{uuid.uuid4().hex}"
+    df.write.saveAsTable(copy)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {copy}")

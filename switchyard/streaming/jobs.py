@@ -35,7 +35,16 @@ from switchyard.plans.risk.queries import (
 )
 from switchyard.plans.trains.queries import MOVEMENT_INPUT, landing_rows_of, movements_of
 from switchyard.plans.weather.queries import current_weather_of
-from switchyard.sinks.tables import changelog_writer, is_committed, replay_changelog, run_only
+from switchyard.sinks.tables import (
+    BATCH_COLUMN,
+    RUN_COLUMN,
+    batch_folder,
+    changelog_writer,
+    is_committed,
+    latest_committed,
+    replay_changelog,
+    run_only,
+)
 from switchyard.sinks.topics import TopicSink, as_messages, publish_batch, publish_stream
 
 RAW = ["timestamp", "key", "value"]
@@ -142,7 +151,7 @@ def start_profile_history(changes: DataFrame, landed: str, history: str, checkpo
 
     Customer rows are landed first; then the history of the emails the batch
     touched is rebuilt from their landed rows, so a late message lands in the
-    right place. The new history goes to ``version=<batch_id>``, built from
+    right place. The new history goes to a version of its own, built from
     the previous version for every other email; readers take the highest
     complete version.
     """
@@ -150,14 +159,14 @@ def start_profile_history(changes: DataFrame, landed: str, history: str, checkpo
         spark = batch.sparkSession
         rows = customer_rows(batch.select("topic", "partition", "offset", *RAW).dropDuplicates(
             ["topic", "partition", "offset"]))
-        rows_folder = os.path.join(landed, f"batch_id={batch_id}")
+        rows_folder = batch_folder(spark, landed, batch_id)
         if not is_committed(spark, rows_folder):
             rows.write.mode("append").parquet(rows_folder)
-        target = os.path.join(history, f"version={batch_id}")
+        target = batch_folder(spark, history, batch_id, "version")
         if is_committed(spark, target):
             return
         touched = spark.read.parquet(rows_folder).select("email").distinct()
-        all_rows = spark.read.parquet(landed).drop("batch_id").dropDuplicates(["topic", "partition", "offset"])
+        all_rows = spark.read.parquet(landed).drop(RUN_COLUMN, BATCH_COLUMN).dropDuplicates(["topic", "partition", "offset"])
         rebuilt = profile_history_from(all_rows.join(touched, "email", "left_semi"))
         previous = latest_history(spark, history)
         kept = previous.join(touched, "email", "left_anti") if previous is not None else None
@@ -168,24 +177,15 @@ def start_profile_history(changes: DataFrame, landed: str, history: str, checkpo
 
 def latest_history(spark: SparkSession, history: str) -> DataFrame | None:
     """The highest complete version of a history table, or None before the first."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(history)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = [s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("version=")]
-    done = sorted((int(v.split("=", 1)[1]) for v in versions
-                   if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{history}/{v}/_SUCCESS"))))
-    if not done:
-        return None
-    return spark.read.parquet(os.path.join(history, f"version={done[-1]}"))
+    done = latest_committed(spark, history, "version")
+    return spark.read.parquet(os.path.join(history, f"{RUN_COLUMN}={done[0]}", f"version={done[1]}")) if done else None
 
 
 def publish_batch_once(spark: SparkSession, messages: DataFrame, sink: TopicSink, topic: str,
                        batch_id: int) -> None:
     """Publish one micro-batch's messages; with files, a committed batch is not written again."""
     if sink.kind == "files":
-        folder = os.path.join(sink.location, topic, f"batch_id={batch_id}")
+        folder = batch_folder(spark, os.path.join(sink.location, topic), batch_id)
         if is_committed(spark, folder):
             run_only(messages)
             return
@@ -276,11 +276,16 @@ def start_window_counts(entries: DataFrame, path: str, checkpoint: str,
 def start_watermarked_window_counts(entries: DataFrame, table: str, checkpoint: str, delay: str = "10 minutes",
                                     trigger: dict | None = None) -> StreamingQuery:
     """Fifteen-minute counts with a watermark: windows are final once the watermark
-    passes their end, rows for closed windows are dropped, and state stays bounded."""
+    passes their end, rows for closed windows are dropped, and state stays bounded.
+
+    Copies of a message are merged per window first, so a message that is late
+    still counts as long as its window is open.
+    """
     rows = entries.select("topic", "partition", "offset", "station_id",
-                          millis_to_timestamp(F.col("key_timestamp")).alias("event_time"))
-    rows = rows.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    counts = rows.groupBy(F.window("event_time", "15 minutes"), "station_id").agg(F.count(F.lit(1)).alias("entries"))
+                          millis_to_timestamp(F.col("key_timestamp")).alias("event_time")).withWatermark("event_time", delay)
+    messages = rows.groupBy(F.window("event_time", "15 minutes"), "station_id", "topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"))
+    counts = messages.groupBy(F.window("window", "15 minutes"), "station_id").agg(F.count(F.lit(1)).alias("entries"))
     shaped = counts.select("station_id", F.col("window.start").alias("window_start"),
                            F.col("window.end").alias("window_end"), "entries")
     writer = shaped.writeStream.outputMode("append").format("parquet").option("path", table)
@@ -296,14 +301,19 @@ def start_current_weather(readings: DataFrame, path: str, checkpoint: str,
                            name="current_weather")
 
 
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the last complete batch: the whole table where each batch holds all of it."""
+    run, batch_id = latest_committed(spark, path)
+    return spark.read.parquet(os.path.join(path, f"{RUN_COLUMN}={run}", f"{BATCH_COLUMN}={batch_id}"))
+
+
 def status_board_from_changelogs(spark: SparkSession, board_stations: str, occupancy: str, totals: str,
                                  weather: str) -> DataFrame:
     """The board from the stored outputs of its four streams, by line and order."""
     stations = replay_changelog(spark, board_stations, ["line", "station_id"])
     platforms = occupancy_from_changelog(spark, occupancy)
     counts = replay_changelog(spark, totals, ["STATION_ID"])
-    now = spark.read.parquet(weather)
-    latest = now.where(F.col("batch_id") == now.agg(F.max("batch_id")).scalar()).drop("batch_id")
+    latest = latest_batch(spark, weather)
     return board_of(stations, platforms, counts, latest).orderBy("line", "order", "station_id")
 
 

@@ -17,7 +17,7 @@ from switchyard.plans.risk import queries as risk
 from switchyard.plans.stations import queries as stations
 from switchyard.plans.trains import queries as trains
 from switchyard.plans.weather import queries as weather
-from switchyard.sinks.tables import replay_changelog
+from switchyard.sinks.tables import compact_changelog, replay_changelog
 from switchyard.sinks.topics import TopicSink, read_published
 from switchyard.streaming import jobs
 from tests.support import normalized, spark_rows
@@ -149,9 +149,7 @@ def test_current_weather_stream(spark, odd_dir, work):
     for _ in range(2):
         landing.land_next()
         _run(lambda: jobs.start_current_weather(_stream(spark, landing), f"{work}/now", f"{work}/ck", ONCE))
-    log = spark.read.parquet(f"{work}/now")
-    latest = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).drop("batch_id")
-    assert spark_rows(latest) == spark_rows(weather.current_weather(spark, odd_dir))
+    assert spark_rows(jobs.latest_batch(spark, f"{work}/now")) == spark_rows(weather.current_weather(spark, odd_dir))
 
 
 def test_arrivals_landing_exactly_once(spark, odd_dir, work):
@@ -193,16 +191,50 @@ def test_running_stats_and_window_counts(spark, sf_small, work):
         spark_rows(entries.turnstile_window_counts(spark, sf_small))
 
 
-def test_watermarked_counts_never_exceed_full_counts(spark, sf_small, work):
+def test_watermarked_counts_keep_late_rows_of_open_windows(spark, work):
+    """Made-up entries: the watermark stands at 12:22 when the second file arrives."""
+    minute = 60_000
+    noon = 1_767_268_800_000  # 2026-01-01 12:00 UTC
+
+    def land(name, rows):
+        spark.createDataFrame([("t", 0, o, noon + m * minute, s) for o, m, s in rows],
+                              "topic string, partition int, offset long, key_timestamp long, station_id long"
+                              ).write.parquet(f"{work}/entries/{name}")
+        stream = spark.readStream.schema("topic string, partition int, offset long, key_timestamp long, station_id long")
+        _run(lambda: jobs.start_watermarked_window_counts(
+            stream.option("recursiveFileLookup", "true").parquet(f"{work}/entries"), f"{work}/table", f"{work}/ck",
+            trigger=ONCE))
+
+    land("a", [(0, 1, 7), (1, 16, 7), (1, 16, 7), (2, 32, 7)])
+    land("b", [(3, 17, 7), (4, 2, 7), (1, 16, 7)])  # late in an open window; too late; a copy
+    land("c", [(5, 90, 7)])
+    land("d", [(6, 91, 7)])
+    got = {(r["window_start"], r["entries"]) for r in spark.read.parquet(f"{work}/table").select(
+        ((F.unix_millis("window_start") - noon) / minute).cast("int").alias("window_start"), "entries").collect()}
+    assert got == {(0, 1), (15, 2), (30, 1)}
+
+
+def test_changelog_survives_new_checkpoint_and_compaction(spark, sf_small, work):
     landing = Landing(spark, sf_small, "turnstile_entries", f"{work}/entries", parts=2)
+
+    def run(checkpoint):
+        _run(lambda: jobs.start_turnstile_totals(_stream(spark, landing), f"{work}/totals", f"{work}/{checkpoint}",
+                                                 trigger=ONCE))
+
+    def table():
+        return spark_rows(replay_changelog(spark, f"{work}/totals", ["STATION_ID"]).select("STATION_ID", "COUNT"))
+    landing.land_next()
+    run("first")
+    before = table()
+    compact_changelog(spark, f"{work}/totals", ["STATION_ID"])
+    assert table() == before
+    landing.land_next()
+    run("second")
+    want = spark_rows(entries.turnstile_summary(spark, sf_small))
+    assert table() == want != before
     for _ in range(2):
-        landing.land_next()
-        _run(lambda: jobs.start_watermarked_window_counts(_stream(spark, landing), f"{work}/table", f"{work}/ck",
-                                                          trigger=ONCE))
-    got = spark.read.parquet(f"{work}/table")
-    full = entries.turnstile_window_counts(spark, sf_small).withColumnRenamed("entries", "full")
-    joined = got.join(full, ["station_id", "window_start"], "left")
-    assert joined.where(F.col("full").isNull() | (F.col("entries") > F.col("full"))).count() == 0
+        compact_changelog(spark, f"{work}/totals", ["STATION_ID"])
+        assert table() == want
 
 
 def test_status_board_from_four_streams(spark, odd_dir, work):
