@@ -1,12 +1,14 @@
 """Decoders for the JSON topics: cache change feed, risk scores and stop rows.
 
-Each decoder keeps the envelope and adds typed columns plus a ``reason`` that
-is null when the message decoded cleanly. The clean rows and the quarantine
+Each decoder keeps the envelope (and the columns in ``carry``) and adds typed
+columns plus a ``reason`` that is null when the message decoded cleanly. The clean rows and the quarantine
 are two filters of one plan, so they can never disagree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +38,17 @@ SHOWN_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 ENVELOPE = ["topic", "partition", "offset", "timestamp"]
 
 
-def _envelope(df: DataFrame) -> list[str]:
-    return [c for c in ENVELOPE if c in df.columns]
+def _envelope(df: DataFrame, carry: Sequence[str] = ()) -> list[str]:
+    return [c for c in ENVELOPE if c in df.columns] + list(carry)
 
 
-def change_documents(changes: DataFrame) -> DataFrame:
+def change_documents(changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The envelope, whether the message is a JSON object (``_outer_ok``), and its first entry's
     ``_element`` with the bytes it decodes to.
 
     Only the first entry of ``zSetEntries`` is read (``zsetEntries`` is a different field).
     """
-    env = _envelope(changes)
+    env = _envelope(changes, carry)
     step1 = changes.select(*env, utf8_text(F.col("value")).alias("_text"))
     step2 = step1.select(*env, parse_object(F.col("_text"), CHANGE_SCHEMA).alias("_outer"))
     step3 = step2.select(*env, F.col("_outer").isNotNull().alias("_outer_ok"),
@@ -72,14 +74,14 @@ def decode_balance_tests(changes: DataFrame) -> DataFrame:
         F.when(F.forall(points, lambda p: p.isNotNull()), points).alias("step_points"))
 
 
-def decode_change_feed(changes: DataFrame) -> DataFrame:
+def decode_change_feed(changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decode cache change messages into customer profiles.
 
     The first entry's element is strict base64 of a JSON document; a document
     with ``email`` and ``birthDay`` is a customer, whatever the cache key says. ``reason`` names the first failing step.
     """
-    env = _envelope(changes)
-    documents = change_documents(changes).select(
+    env = _envelope(changes, carry)
+    documents = change_documents(changes, carry).select(
         *env, "_outer_ok", "_element", F.col("_doc_bytes").isNotNull().alias("_decoded"),
         parse_object(utf8_text(F.col("_doc_bytes")), PROFILE_SCHEMA).alias("_doc"))
     reason = (
@@ -106,14 +108,14 @@ def customer_rows(changes: DataFrame) -> DataFrame:
     return decode_change_feed(changes).where(F.col("reason").isNull()).drop("reason")
 
 
-def decode_risk_events(events: DataFrame) -> DataFrame:
+def decode_risk_events(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decode risk messages into ``customer, score, riskDate`` without dropping any.
 
     Names match exactly, so ``Score`` is not ``score``; a quoted number is not
     a number. A value that is not JSON gives nulls. ``reason`` names the first
     failing check for the quarantine.
     """
-    env = _envelope(events)
+    env = _envelope(events, carry)
     step1 = events.select(*env, utf8_text(F.col("value")).alias("_text"))
     step2 = step1.select(*env, "_text", parse_object(F.col("_text"), RISK_SCHEMA).alias("_risk"))
     reason = (

@@ -235,15 +235,18 @@ def occupancy_from_changelog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_arrivals_landing(arrivals: DataFrame, table: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, run: int | None = None) -> StreamingQuery:
     """Land arrival messages once each in a table partitioned by event date.
 
     Copies are dropped on the message id, and the file sink's log commits
     each micro-batch exactly once, so a restart neither loses nor repeats rows.
+    With ``run``, each row carries the number of the run that landed it.
     """
     rows = landing_rows_of(distinct_messages(arrivals, ["key_timestamp", "station_id", "train_id", "direction",
                                                         "line", "train_status", "prev_station_id",
                                                         "prev_direction"]))
+    if run is not None:
+        rows = rows.withColumn("run", F.lit(run))
     writer = rows.writeStream.outputMode("append").format("parquet").partitionBy("event_date")
     writer = writer.option("path", table)
     return _start(writer, checkpoint, trigger, "arrivals_landing")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from switchyard.operators.decode import decode_risk_events
+from switchyard.plans import writes
 from switchyard.plans.stations.queries import (
     STOP_COLUMNS,
     arrivals_by_station_topic,
@@ -17,6 +18,7 @@ from switchyard.plans.stations.queries import (
 from switchyard.sinks.tables import load_checked, write_by_column, write_split
 from switchyard.sinks.topics import TopicSink, read_published
 from switchyard.sources.jdbc import last_mark, poll_to_topic
+from tests.support import spark_rows
 
 
 def test_checked_load_replaces_only_clean_tables(spark, sf_small, odd_dir):
@@ -68,3 +70,35 @@ def test_arrivals_written_under_their_routed_topic(spark, sf_small, tmp_path):
     write_by_column(routed, str(tmp_path / "routed"), "routed_topic")
     folders = [p for p in os.listdir(tmp_path / "routed") if p.startswith("routed_topic=")]
     assert len(folders) == routed.select("routed_topic").distinct().count()
+
+
+def test_split_jobs_pass_messages_on_unchanged(spark, odd_dir, tmp_path):
+    jobs = [(writes.split_risk_events, "risk_events"), (writes.split_change_feed, "redis_changes")]
+    for job, table in jobs:
+        job(spark, odd_dir, str(tmp_path / table))
+        out = spark.read.parquet(str(tmp_path / table))
+        landed = spark.read.parquet(os.path.join(odd_dir, f"{table}.parquet")).select(*writes.MESSAGE)
+        assert spark_rows(out.select(*writes.MESSAGE)) == spark_rows(landed)
+        assert out.where((F.col("kind") == "clean") != F.col("reason").isNull()).count() == 0
+        assert out.select("kind").distinct().count() == 2
+    writes.split_transit_events(spark, odd_dir, str(tmp_path / "transit"))
+    for table, required in writes.REQUIRED_FIELDS.items():
+        out = spark.read.parquet(str(tmp_path / "transit" / table))
+        landed = spark.read.parquet(os.path.join(odd_dir, f"{table}.parquet"))
+        assert spark_rows(out.select(*landed.columns)) == spark_rows(landed)
+        assert out.where("kind = 'clean'").count() == landed.dropna(subset=required).count()
+
+
+def test_routed_arrivals_keep_their_whole_message(spark, odd_dir, tmp_path):
+    writes.route_arrivals(spark, odd_dir, str(tmp_path / "routed"))
+    out = spark.read.parquet(str(tmp_path / "routed"))
+    landed = spark.read.parquet(os.path.join(odd_dir, "arrivals.parquet")).distinct()
+    assert spark_rows(out.select(*landed.columns)) == spark_rows(landed)
+    ids = ["topic", "partition", "offset", "routed_topic"]
+    assert spark_rows(out.select(*ids)) == spark_rows(arrivals_by_station_topic(spark, odd_dir).select(*ids))
+
+
+def test_station_load_refuses_broken_rows(spark, odd_dir):
+    with pytest.raises(ValueError):
+        writes.load_stations(spark, odd_dir, "stations_loaded")
+    assert not spark.catalog.tableExists("stations_loaded")
