@@ -41,7 +41,7 @@ def folders_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
-def batch_folder(spark: SparkSession, path: str, batch_id: int, column: str = BATCH_COLUMN) -> str:
+def batch_folder(spark: SparkSession, path: str, batch_id: int) -> str:
     """Where the streaming query that calls this keeps a micro-batch: ``run=<n>-<query id>/batch_id=<id>``.
 
     A query keeps its id as long as it keeps its checkpoint; ``n`` counts the queries that wrote here.
@@ -52,15 +52,15 @@ def batch_folder(spark: SparkSession, path: str, batch_id: int, column: str = BA
     runs = folders_in(spark, path, f"{RUN_COLUMN}=")
     own = [run for run in runs if run.endswith(query)]
     run = own[0] if own else f"{RUN_COLUMN}={len(runs):06d}-{query}"
-    return os.path.join(path, run, f"{column}={batch_id}")
+    return os.path.join(path, run, f"{BATCH_COLUMN}={batch_id}")
 
 
-def latest_committed(spark: SparkSession, path: str, column: str = BATCH_COLUMN) -> tuple[str, int] | None:
+def latest_committed(spark: SparkSession, path: str) -> tuple[str, int] | None:
     """Run and number of the latest complete batch below ``path``."""
     for run in sorted(folders_in(spark, path, f"{RUN_COLUMN}="), reverse=True):
-        numbers = [int(name.split("=", 1)[1]) for name in folders_in(spark, os.path.join(path, run), f"{column}=")]
+        numbers = [int(name.split("=", 1)[1]) for name in folders_in(spark, os.path.join(path, run), f"{BATCH_COLUMN}=")]
         for number in sorted(numbers, reverse=True):
-            if is_committed(spark, os.path.join(path, run, f"{column}={number}")):
+            if is_committed(spark, os.path.join(path, run, f"{BATCH_COLUMN}={number}")):
                 return run.split("=", 1)[1], number
     return None
 

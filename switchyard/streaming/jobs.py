@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from switchyard.functions.time import millis_to_timestamp
-from switchyard.operators.decode import customer_rows, decode_stop_messages
+from switchyard.operators.decode import customer_rows, decode_risk_events, decode_stop_messages
 from switchyard.operators.messages import distinct_messages, latest_by_key
 from switchyard.plans.board.queries import board_of, board_stations_from
 from switchyard.plans.entries.queries import station_totals_of, window_counts_of
 from switchyard.plans.risk.queries import (
     customer_birth_years_of,
-    enrich_risk,
     latest_profiles_from,
     profile_history_from,
     risk_scores_of,
@@ -48,6 +47,8 @@ from switchyard.sinks.tables import (
 from switchyard.sinks.topics import TopicSink, as_messages, publish_batch, publish_stream
 
 RAW = ["timestamp", "key", "value"]
+# State partitions that one customer's scores spread over. A checkpoint is tied to it.
+SCORE_PARTS = 16
 ENRICHED_SCHEMA = "customer string, score float, email string, birthYear string"
 
 
@@ -99,9 +100,15 @@ def start_risk_enrichment(changes: DataFrame, risk: DataFrame, sink: TopicSink,
     """Flagship stream: join scores to profiles on email and publish JSON keyed by customer.
 
     A stream-stream inner join without time bounds, so either side may come
-    first and every matching pair is published once.
+    first and every matching pair is published once. Streams get no adaptive
+    split of uneven keys, so each customer's scores are dealt out over
+    ``SCORE_PARTS`` parts, and each profile is kept in all of them.
     """
-    joined = enrich_risk(risk_scores_stream(risk), customer_birth_years_stream(changes))
+    scores = decode_risk_events(distinct_messages(risk, RAW)).select(
+        "customer", "score", F.pmod(F.xxhash64("partition", "offset"), F.lit(SCORE_PARTS)).alias("part"))
+    profiles = customer_birth_years_stream(changes).withColumn(
+        "in_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SCORE_PARTS - 1).cast("long"))))
+    joined = scores.join(profiles, (scores["customer"] == profiles["email"]) & (scores["part"] == profiles["in_part"]))
     messages = as_messages(joined, "customer", "customer", "score", "email", "birthYear")
     return publish_stream(messages, sink, topic, checkpoint, trigger, "risk_enrichment")
 
@@ -147,13 +154,12 @@ def start_risk_running_stats(risk: DataFrame, path: str, checkpoint: str, sink:
 
 def start_profile_history(changes: DataFrame, landed: str, history: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch of profile changes into a type-2 history table.
+    """Keep a type-2 history of profile changes.
 
     Customer rows are landed first; then the history of the emails the batch
     touched is rebuilt from their landed rows, so a late message lands in the
-    right place. The new history goes to a version of its own, built from
-    the previous version for every other email; readers take the highest
-    complete version.
+    right place. Only those emails are written; ``latest_history`` reads each
+    email's rows from the latest batch that has any.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -162,23 +168,21 @@ def start_profile_history(changes: DataFrame, landed: str, history: str, checkpo
         rows_folder = batch_folder(spark, landed, batch_id)
         if not is_committed(spark, rows_folder):
             rows.write.mode("append").parquet(rows_folder)
-        target = batch_folder(spark, history, batch_id, "version")
+        target = batch_folder(spark, history, batch_id)
         if is_committed(spark, target):
             return
         touched = spark.read.parquet(rows_folder).select("email").distinct()
         all_rows = spark.read.parquet(landed).drop(RUN_COLUMN, BATCH_COLUMN).dropDuplicates(["topic", "partition", "offset"])
-        rebuilt = profile_history_from(all_rows.join(touched, "email", "left_semi"))
-        previous = latest_history(spark, history)
-        kept = previous.join(touched, "email", "left_anti") if previous is not None else None
-        merged = rebuilt if kept is None else kept.unionByName(rebuilt)
-        merged.write.mode("append").parquet(target)
+        profile_history_from(all_rows.join(touched, "email", "left_semi")).write.mode("append").parquet(target)
     return _start(changes.writeStream.foreachBatch(merge), checkpoint, trigger, "profile_history")
 
 
-def latest_history(spark: SparkSession, history: str) -> DataFrame | None:
-    """The highest complete version of a history table, or None before the first."""
-    done = latest_committed(spark, history, "version")
-    return spark.read.parquet(os.path.join(history, f"{RUN_COLUMN}={done[0]}", f"version={done[1]}")) if done else None
+def latest_history(spark: SparkSession, history: str) -> DataFrame:
+    """The history as it stands: every email's rows from the latest batch that touched it."""
+    log = spark.read.parquet(history).withColumn("written", F.struct(RUN_COLUMN, BATCH_COLUMN)).drop(
+        RUN_COLUMN, BATCH_COLUMN)
+    latest = log.groupBy("email").agg(F.max("written").alias("written"))
+    return log.join(latest, ["email", "written"]).drop("written").distinct()  # a retried write may repeat rows
 
 
 def publish_batch_once(spark: SparkSession, messages: DataFrame, sink: TopicSink, topic: str,
