@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 # Labelled documents that a chain is fitted on at most, the words it looks at, and folds for its own predictions.
 SAMPLE_ROWS = 8000
-VOCABULARY = 384
+VOCABULARY = 192
 FOLDS = 5
-# Letters of a word's beginning, which stands for the forms that share it.
-STEM = 6
+# Letters of a word's beginnings, which stand for the forms that share them.
+STEMS = (4, 6)
+# Share of a text's words from which on a term counts in full.
+FULL_SHARE = 0.02
 WORD = r"[\p{L}]+"
 # Nouns that insult a person.
 NAME_CALLING = ("clown", "idiot", "loser", "moron", "scum", "trash")
@@ -31,23 +34,37 @@ class Chain(NamedTuple):
 
     def probabilities(self, texts: pd.Series) -> np.ndarray:
         """A column for each category."""
-        place = {word: i for i, word in enumerate(self.words)}
-        known = frozenset(place)
-        features = np.zeros((len(texts), len(place)))
-        for row, text in enumerate(texts):
-            words = set(WORDS((text or "").lower()))
-            for found in known & words, known & {word[:STEM] + "*" for word in words}:
-                features[row, [place[word] for word in found]] = 1
+        features = term_densities(texts, self.words)
         for weights in self.weights:
             features = np.column_stack([features, _predict(features, weights)])
-        return features[:, len(place) :]
+        return features[:, len(self.words) :]
+
+
+def term_densities(texts: pd.Series, terms: tuple[str, ...]) -> np.ndarray:
+    """How densely each text uses each term (a word, or a beginning and ``*``): 1 from ``FULL_SHARE`` of its words on.
+
+    A long text has some rare words by chance, so their mere presence tells little.
+    """
+    place = {term: i for i, term in enumerate(terms)}
+    densities = np.zeros((len(texts), len(terms)))
+    for row, text in enumerate(texts):
+        words = Counter(WORDS((text or "").lower()))
+        for word in place.keys() & words.keys():
+            densities[row, place[word]] = words[word]
+        for letters in STEMS:
+            for word, count in words.items():
+                at = place.get(word[:letters] + "*")
+                if at is not None:
+                    densities[row, at] += count
+        densities[row] /= max(1, words.total()) * FULL_SHARE
+    return np.minimum(densities, 1)
 
 
 def _predict(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights[1:] + weights[0], -30, 30)))
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.5, rounds: int = 12) -> np.ndarray:
+def _fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rounds: int = 12) -> np.ndarray:
     """Intercept and weights of a ridge logistic regression, by Newton's method."""
     if not labels.any():
         return np.concatenate([[-30.0], np.zeros(features.shape[1])])
@@ -69,8 +86,8 @@ def fit_chain(examples: DataFrame, categories: list[str], text_col: str = "text"
     """Fit a chain on ``examples``, which hold a text and a 0/1 label for each category, in the chain's order.
 
     At most ``SAMPLE_ROWS`` rows are used, chosen by a hash of their text. The
-    words and word beginnings that best tell the categories apart are picked by Spark, and only
-    which of them each example has reaches the driver. Later models are trained
+    words and word beginnings that best tell the categories apart are picked by
+    Spark, and only how densely each example uses them reaches the driver. Later models are trained
     with probabilities of earlier categories that come from models fitted on
     other folds, so they learn how far those can be trusted. Rows with a null
     label are left out; a null text is empty. Without a positive example a
@@ -79,9 +96,10 @@ def fit_chain(examples: DataFrame, categories: list[str], text_col: str = "text"
     labelled = examples.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.array(
         *[F.col(c).cast("double") for c in categories]).alias("labels")).where(~F.exists("labels", lambda x: x.isNull()))
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"), 1))
-    stems = F.transform("words", lambda word: F.concat(F.left(word, F.lit(STEM)), F.lit("*")))
-    sample = labelled.orderBy(F.xxhash64("text"), "labels").limit(SAMPLE_ROWS).select("labels", found.alias("words")).select(
-        "labels", F.array_union("words", stems).alias("words")).cache()
+    stems = F.flatten(F.array(*[F.transform(
+        "words", lambda word: F.concat(F.left(word, F.lit(letters)), F.lit("*"))) for letters in STEMS]))
+    sample = labelled.orderBy(F.xxhash64("text"), "labels").limit(SAMPLE_ROWS).select("text", "labels", found.alias("words")).select(
+        "text", "labels", F.array_union("words", stems).alias("words")).cache()
     totals = sample.agg(F.count("*").alias("n"), *[F.sum(F.get("labels", F.lit(i))).alias(f"y{i}") for i in range(len(categories))]).first()
     scores = []
     for i in range(len(categories)):
@@ -93,12 +111,14 @@ def fit_chain(examples: DataFrame, categories: list[str], text_col: str = "text"
         sample.select("labels", F.explode("words").alias("word")).groupBy("word")
         .agg(F.greatest(*scores, F.lit(0.0)).alias("score"))
         .orderBy(F.desc("score"), "word").limit(VOCABULARY).collect())))
-    seen = sample.select("labels", F.array_intersect("words", F.array(*map(F.lit, words)).cast("array<string>")).alias("words")).toPandas()
+
+    @F.pandas_udf("array<double>")
+    def densities(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(term_densities(texts, words)))
+
+    seen = sample.select("labels", densities("text").alias("densities")).toPandas()
     sample.unpersist()
-    place = {word: i for i, word in enumerate(words)}
-    features = np.zeros((len(seen), len(words)))
-    for row, found in enumerate(seen.words):
-        features[row, [place[word] for word in found]] = 1
+    features = np.array(seen.densities.tolist()).reshape(len(seen), len(words))
     labels = np.array(seen.labels.tolist()).reshape(len(seen), len(categories))
     fold = np.arange(len(seen)) % FOLDS
     weights = []

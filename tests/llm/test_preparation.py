@@ -199,3 +199,16 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     docs = spark.createDataFrame([], SCHEMA + ", source string")
     for result in (pack(docs, ranks_path()), mix_sources(docs), mixed_documents(docs), shard_documents(docs), personal_data(docs)):
         assert result.count() == 0
+
+
+def test_rare_words_of_a_long_text_are_not_toxic(spark):
+    # Made-up documents; an invented slur has many forms and stands by chance in long clean texts, too.
+    def text(i):
+        if i % 5 == 0:
+            return f"grublo{'abcdefgh'[i % 8]} plain words here " * 4
+        return f"plain words here number {'xyz'[i % 3]} " * 200 + f"grublo{'abcdefgh'[i % 8]}"
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(150)], "doc_id long, toxic int")
+    rejected = {r["doc_id"] for r in toxicity(docs, chain_from_labels(docs, labels)).where("rejected").collect()}
+    assert rejected == set(range(0, 300, 5))
