@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that a chain is fitted on at most, the words it looks at, and folds for its own predictions.
+# Labelled documents that a chain is fitted on at most, the terms it looks at at most, and folds for its own predictions.
 SAMPLE_ROWS = 8000
 VOCABULARY = 192
 FOLDS = 5
@@ -101,16 +101,14 @@ def fit_chain(examples: DataFrame, categories: list[str], text_col: str = "text"
     sample = labelled.orderBy(F.xxhash64("text"), "labels").limit(SAMPLE_ROWS).select("text", "labels", found.alias("words")).select(
         "text", "labels", F.array_union("words", stems).alias("words")).cache()
     totals = sample.agg(F.count("*").alias("n"), *[F.sum(F.get("labels", F.lit(i))).alias(f"y{i}") for i in range(len(categories))]).first()
-    scores = []
-    for i in range(len(categories)):
-        positive = float(totals[f"y{i}"] or 0)
-        rate = F.sum(F.get("labels", F.lit(i))) / max(positive, 1.0)
-        rest = (F.count("*") - F.sum(F.get("labels", F.lit(i)))) / max(totals["n"] - positive, 1.0)
-        scores.append(F.abs(F.sqrt(rate) - F.sqrt(rest)))
-    words = tuple(sorted(r["word"] for r in (
-        sample.select("labels", F.explode("words").alias("word")).groupBy("word")
-        .agg(F.greatest(*scores, F.lit(0.0)).alias("score"))
-        .orderBy(F.desc("score"), "word").limit(VOCABULARY).collect())))
+    used = sample.select("labels", F.explode("words").alias("word"))
+    words = set()
+    for i in range(len(categories)):  # by category, as one may mark a language, whose every word then tells it apart
+        positive, label = float(totals[f"y{i}"] or 0), F.sum(F.get("labels", F.lit(i)))
+        rest = (F.count("*") - label) / max(totals["n"] - positive, 1.0)
+        best = used.groupBy("word").agg((F.sqrt(label / max(positive, 1.0)) - F.sqrt(rest)).alias("score")).where("score > 0")
+        words |= {r["word"] for r in best.orderBy(F.desc("score"), "word").limit(VOCABULARY // len(categories)).collect()}
+    words = tuple(sorted(words))
 
     @F.pandas_udf("array<double>")
     def densities(texts: pd.Series) -> pd.Series:
