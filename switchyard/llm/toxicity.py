@@ -106,7 +106,7 @@ def fit_chain(examples: DataFrame, categories: list[str], text_col: str = "text"
     for i in range(len(categories)):  # by category, as one may mark a language, whose every word then tells it apart
         positive, label = float(totals[f"y{i}"] or 0), F.sum(F.get("labels", F.lit(i)))
         rest = (F.count("*") - label) / max(totals["n"] - positive, 1.0)
-        best = used.groupBy("word").agg((F.sqrt(label / max(positive, 1.0)) - F.sqrt(rest)).alias("score")).where("score > 0")
+        best = used.groupBy("word").agg((F.sqrt(label / max(positive, 1.0)) - F.sqrt(rest)).alias("score"))
         words |= {r["word"] for r in best.orderBy(F.desc("score"), "word").limit(VOCABULARY // len(categories)).collect()}
     words = tuple(sorted(words))
 
