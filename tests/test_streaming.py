@@ -260,6 +260,19 @@ def test_status_board_from_four_streams(spark, odd_dir, work):
     assert spark_rows(board) == spark_rows(status_board(spark, odd_dir))
 
 
+def test_board_from_tables_kept_by_name(spark, odd_dir, work):
+    from switchyard.plans.board.queries import status_board
+    from switchyard.streaming.__main__ import board_from, start_table
+
+    for topic in ("stop_messages", "arrivals", "turnstile_entries", "weather_readings"):
+        Landing(spark, odd_dir, topic, f"{work}/landed/{topic}", parts=1).land_next()
+    for job in ("station_table", "platform_occupancy", "turnstile_totals", "current_weather"):
+        _run(lambda: start_table(spark, job, f"{work}/landed", f"{work}/tables", f"{work}/ck-{job}", ONCE))
+        for query in spark.streams.active:
+            query.awaitTermination()
+    assert spark_rows(board_from(spark, f"{work}/tables")) == spark_rows(status_board(spark, odd_dir))
+
+
 def test_topic_family_by_pattern(spark, sf_small, work):
     from switchyard.sources.topics import TopicSource, open_stream
 
