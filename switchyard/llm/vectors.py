@@ -32,16 +32,28 @@ class MultiIndex:
     def __init__(self, sample: np.ndarray, codes: int, min_cosine: float, recall: float, seed: int = 5):
         self.half = sample.shape[1] // 2
         self.books = [_codebook(part, codes, seed) for part in self.halves(sample)]
-        self.reach = limit = 2 - 2 * min_cosine
-        costs = []
-        homes, border = self.locate(sample)
-        for at in range(0, len(sample), BLOCK_ROWS):
-            left, right = np.nonzero(sample[at : at + BLOCK_ROWS] @ sample.T >= min_cosine)
-            costs.append(border[0][at + left, homes[right, 0]] + border[1][at + left, homes[right, 1]])
-        costs = np.concatenate(costs) if costs else np.zeros(0)
-        costs = np.sort(costs[costs > 0]) if (costs > 0).sum() >= 100 else costs[:0]
-        if len(costs):
-            self.reach = min(limit, float(costs[min(len(costs) - 1, int(recall * len(costs)))]))
+        # Of two vectors within distance r, one reaches the other's cell at half of r squared.
+        self.reach = min(1 - min_cosine, self._reach(sample, min_cosine, recall, seed)) + 1e-9
+
+    def _reach(self, sample: np.ndarray, min_cosine: float, recall: float, seed: int) -> float:
+        """The cost within which vectors find ``recall`` of made-up partners at exactly ``min_cosine``.
+
+        Every sampled vector counts alike, however many links it has, so a dense
+        group can't set the cost for all others. Partners lie in directions of
+        any kind, and in those in which the sampled vectors differ.
+        """
+        made = np.random.default_rng(seed)
+        starts = np.resize(made.permutation(len(sample)), SAMPLE_ROWS)
+        costs = [[], []]
+        for at in range(0, SAMPLE_ROWS, BLOCK_ROWS):
+            own = sample[starts[at : at + BLOCK_ROWS]]
+            one, other = sample[made.integers(len(sample), size=(2, len(own)))]
+            _, border = self.locate(own)
+            for found, away in zip(costs, (made.normal(size=own.shape), one - other), strict=True):
+                homes, _ = self.locate(_partners(own, away, min_cosine))
+                rows = np.arange(len(own))
+                found.append(border[0][rows, homes[:, 0]] + border[1][rows, homes[:, 1]])
+        return max(float(np.quantile(np.concatenate(found), recall)) for found in costs)
 
     def halves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vectors[:, : self.half], vectors[:, self.half :]
@@ -74,6 +86,13 @@ class MultiIndex:
                 heapq.heappush(waiting, (first[order[0][i + 1]] + second[order[1][0]], i + 1, 0))
 
 
+def _partners(vectors: np.ndarray, away: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at ``cosine`` from ``vectors``, turned towards ``away``."""
+    away = away - (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + (1 - cosine**2) ** 0.5 * away
+
+
 def _codebook(part: np.ndarray, codes: int, seed: int, rounds: int = 10) -> np.ndarray:
     """Centers of ``part`` by Lloyd's algorithm, started from random different rows."""
     rows = np.unique(part, axis=0)
@@ -134,8 +153,8 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, recall: float
     Equal vectors of a label are one class and are never paired. Each half of a
     vector has a codebook of its own, and pairs of codes are the index's cells.
     A vector visits cells from the nearest on until the cost within which
-    ``recall`` of the links in a sample lie, and its exact cosine with the
-    members decides. A link is found if either of its vectors visits the
+    ``recall`` of partners at exactly ``min_cosine`` lie, made up around sampled
+    vectors, and its exact cosine with the members decides. A link is found if either of its vectors visits the
     other's cell. Only the codebooks and that cost come from a sample, of at
     most ``SAMPLE_ROWS`` classes; every vector is indexed and searched.
 

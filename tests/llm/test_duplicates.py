@@ -14,7 +14,7 @@ from switchyard.llm.exact import drop_exact_duplicates, exact_duplicates
 from switchyard.llm.repeats import repeated_passages
 from switchyard.llm.simhash import drop_near_duplicates, fingerprint, linked_roots, simhash_groups
 from switchyard.llm.suffixes import sort_suffixes
-from switchyard.llm.vectors import embedding_groups
+from switchyard.llm.vectors import MultiIndex, embedding_groups
 
 # Columns named like the operators' own must pass through unharmed.
 SCHEMA = "doc_id long, text string, kept string, cell string, row string, part string"
@@ -159,6 +159,26 @@ def test_embedding_groups_equal_brute_force(spark):
     assert all(got[i] == (0, i, True) for i, *_ in odd)
 
 
+def test_a_dense_group_does_not_hide_links_of_other_vectors():
+    made = np.random.default_rng(6)
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    sample = unit(made.normal(size=(9000, 64)))
+    sample[:3000] = unit(sample[0] + made.normal(scale=0.00125, size=(3000, 64)))
+    index = MultiIndex(sample, codes=70, min_cosine=0.98, recall=0.999)
+    left = unit(made.normal(size=(1000, 64)))
+    away = made.normal(size=left.shape)
+    away = unit(away - (away * left).sum(1, keepdims=True) * left)
+    cosine = made.uniform(0.98, 0.995, (1000, 1))
+    right = cosine * left + np.sqrt(1 - cosine**2) * away
+    (homes, costs), (other_homes, other_costs) = index.locate(left), index.locate(right)
+    found = [tuple(other_homes[i]) in index.cells(costs[0][i], costs[1][i])
+             or tuple(homes[i]) in index.cells(other_costs[0][i], other_costs[1][i]) for i in range(1000)]
+    assert np.mean(found) >= 0.99
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates, simhash_groups, drop_near_duplicates, repeated_passages])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
