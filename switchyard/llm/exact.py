@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.llm.text import single_spaced, without
+from switchyard.llm.text import kept_rows, single_spaced
 from switchyard.operators.materialize import settle
 
 # Characters of a text that choose its range; the sort within a range compares whole texts.
@@ -48,20 +48,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each different text, all columns unchanged.
-
-    Rows that repeat both id and text can't be told apart by id, so those few
-    are reduced to one by their content.
-    """
-    found = exact_duplicates(docs, id_col, text_col)
-    by_id = settle(
-        found.groupBy("doc_id", "text_sha256")
-        .agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
-        .where("not kept or copies > 1"))[0]
-    digest = F.sha2(single_spaced(docs[text_col]), 256)
-    same_row = docs[id_col].eqNullSafe(by_id["doc_id"]) & (digest == by_id["text_sha256"])
-    repeated = by_id.where("kept").select("doc_id", "text_sha256")
-    once = docs.join(by_id.hint("merge"), same_row, "left_anti")
-    again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["doc_id"])
-                      & (digest == repeated["text_sha256"]), "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col]))
+    """``docs`` with one row for each different text, all columns unchanged."""
+    return kept_rows(docs, exact_duplicates(docs, id_col, text_col), id_col, text_col)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.components import components, local_roots
-from switchyard.llm.text import without
+from switchyard.llm.text import kept_rows, text_digest
 from switchyard.operators.materialize import settle
 
 BITS = 64
@@ -95,7 +95,7 @@ def _join_tries(max_bits: int):
             both[both.part == both.high_part], on=["band", "bits", "low_part", "high_part"])
         first = np.concatenate([alone[["start", "end"]].to_numpy(), met[["start_x", "end_x"]].to_numpy()])
         second = np.concatenate([alone[["start", "end"]].to_numpy(), met[["start_y", "end_y"]].to_numpy()])
-        nodes, place = np.unique(rows.doc_id.to_numpy(), return_inverse=True)
+        nodes, place = np.unique(rows.node.to_numpy(), return_inverse=True)
         root = linked_roots(rows.turned.to_numpy().view(np.uint64), place, first, second, max_bits)
         linked = root != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
@@ -104,7 +104,7 @@ def _join_tries(max_bits: int):
 
 
 def _links(classes: DataFrame, max_bits: int) -> DataFrame:
-    """Links that connect the classes (``print``, ``rep``) whose fingerprints are at most ``max_bits`` apart.
+    """Links that connect the fingerprints (``print``) at most ``max_bits`` apart.
 
     Of ``max_bits + 1`` bands of a fingerprint, one must agree exactly, so tries
     are joined among fingerprints that share a band. A band shared by very many
@@ -115,15 +115,15 @@ def _links(classes: DataFrame, max_bits: int) -> DataFrame:
     # Turned so that the shared band comes first, a run sorts into a trie below that band.
     turned = [F.expr(f"(shiftleft(print, {e}) | shiftrightunsigned(print, {BITS - e}))") if e else F.col("print")
               for e in edges[:-1]]
-    keyed = classes.select("rep", F.explode(F.array(*[
+    keyed = classes.select("print", F.explode(F.array(*[
         F.struct(F.lit(i).alias("band"), F.shiftrightunsigned(t, BITS - (edges[i + 1] - edges[i])).alias("bits"),
-                 t.alias("turned")) for i, t in enumerate(turned)])).alias("k")).select("rep", "k.*")
+                 t.alias("turned")) for i, t in enumerate(turned)])).alias("k")).select("print", "k.*")
     sizes = (keyed.groupBy("band", "bits").agg(F.count("*").alias("size")).where("size > 1")
              .select("band", "bits", F.ceil(F.col("size") / TRIE_ROWS).alias("parts")))
     split = keyed.join(sizes, ["band", "bits"]).withColumn("part", F.pmod(F.xxhash64("turned"), "parts"))
     dealt, metrics = settle(
-        split.select("rep", "band", "bits", "turned", "part", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
-        .select(F.col("rep").alias("doc_id"), "band", "bits", "turned", "part",
+        split.select("print", "band", "bits", "turned", "part", F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+        .select(F.col("print").alias("node"), "band", "bits", "turned", "part",
                 F.least("part", "other").alias("low_part"), F.greatest("part", "other").alias("high_part")),
         F.count("*").alias("rows"))
     tasks = max(1, metrics[0] // TASK_ROWS + 1, min(metrics[0] // 256, 4 * dealt.sparkSession.sparkContext.defaultParallelism))
@@ -131,6 +131,27 @@ def _links(classes: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy(deal.alias("task")).applyInPandas(_join_tries(max_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_sha256, print`` of every row, and the ``first`` id and text of its group.
+
+    Fingerprints are what is linked, as different texts may share an id or have none.
+    """
+    @F.pandas_udf("long")
+    def simhash(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
+
+    rows = settle(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("text_sha256"),
+                              simhash(F.col(text_col)).alias("print")))[0]
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_sha256")
+    classes = settle(rows.groupBy("print").agg(F.min(order).alias("least")))[0]
+    linked = components(_links(classes, max_bits))
+    rooted = settle(classes.join(linked, classes["print"] == linked["node"], "left").select(
+        "print", "least", F.coalesce("component", "print").alias("root")))[0]
+    # A table of its own, so that adaptive execution may split the largest groups in the join.
+    groups = settle(rooted.groupBy("root").agg(F.min("least").alias("first")))[0]
+    return rows.join(rooted.join(groups, "root").select("print", "first"), "print")
+
+
 def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row.
@@ -139,25 +160,17 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col: s
     ``words`` words, as 16 hex digits; texts without a word, nulls included,
     have fingerprint zero and are linked like any other. Fingerprints at most
     ``max_bits`` bits apart are linked, and ``component_id`` is the smallest id
-    reachable. Equal fingerprints are one node, so copies are never paired.
-    Rows that repeat an id are all returned. A row with a null id gets the
-    component of its fingerprint, null if no row with an id shares it.
+    reachable, null if no row reachable has an id. Equal fingerprints are one
+    node, so copies are never paired. Rows that repeat an id are all returned,
+    each with the group of its own text.
     """
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
-
-    prints = settle(docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col)).alias("print")))[0]
-    classes = settle(prints.groupBy("print").agg(F.min("doc_id").alias("rep")))[0]
-    grouped = components(_links(classes.where("rep is not null"), max_bits))
-    labelled = classes.join(grouped, classes["rep"] == grouped["node"], "left").select(
-        "print", F.coalesce("component", "rep").alias("component_id"))
-    return prints.join(labelled, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, words, max_bits, id_col, text_col).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with the row of the smallest id of each group of near duplicates, columns unchanged."""
-    found = simhash_groups(docs, words, max_bits, id_col, text_col)
-    return without(docs, settle(found.where("doc_id != component_id").select("doc_id"))[0], id_col)
+    """``docs`` with one row of each group of near duplicates, that of the smallest id, columns unchanged."""
+    found = _grouped(docs, words, max_bits, id_col, text_col)
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_sha256") == F.col("first.text_sha256"))
+    return kept_rows(docs, found.select("doc_id", "text_sha256", first.alias("kept")), id_col, text_col)

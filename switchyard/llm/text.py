@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.operators.materialize import settle
+
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -25,11 +27,31 @@ def word_count(text: Column) -> Column:
     return F.when(spaced == "", F.lit(0)).otherwise(gaps + 1).cast("long")
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``dropped`` (one column of ids), columns unchanged.
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text with each run of white space as one space."""
+    return F.sha2(single_spaced(text), 256)
+
+
+def kept_rows(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` that ``found`` keeps, one for each id and text, columns unchanged.
 
-    Rows with a null id stay. The join is a merge at every size, so its memory
-    never depends on how many documents are dropped.
+    ``found`` holds ``doc_id, text_sha256, kept`` for every row. Different texts
+    may share an id or have none, so rows are told apart by both. Rows that
+    repeat both are reduced to one. The join is a merge at every size, so its
+    memory never depends on how many documents are dropped.
     """
-    dropped = dropped.toDF("dropped_id").distinct().hint("merge")
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    by_row, (repeats,) = settle(
+        found.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+        .where("not kept or copies > 1"), F.count_if("kept"))
+    digest = text_digest(docs[text_col])
+
+    def same_row(rows: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"])
+
+    once = docs.join(by_row.hint("merge"), same_row(by_row), "left_anti")
+    if not repeats:
+        return once
+    repeated = by_row.where("kept").select("doc_id", "text_sha256")
+    again = docs.join(repeated, same_row(repeated), "left_semi").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("doc_id"), digest.alias("text_sha256"))
+    return once.unionByName(again.dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))

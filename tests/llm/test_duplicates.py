@@ -48,6 +48,18 @@ def test_dropping_exact_duplicates_keeps_columns_and_one_row_each(spark):
         (0, "alone"), (2, "a\nb"), (5, "A b"), (7, "\t \n"), (8, "")]
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_texts_that_share_an_id_or_have_none_all_stay(spark, shared):
+    first, second, third = (words(seed, 40) for seed in (20, 21, 22))
+    twice = frame(spark, [(shared, first), (shared, second)] * 2 + [(9, third)])
+    assert sorted(r["text"] for r in drop_exact_duplicates(twice).collect()) == sorted([first, second, third])
+    near = frame(spark, [(1, first), (shared, first.upper()), (shared, second), (shared, third), (shared, third.upper())])
+    kept = drop_near_duplicates(near)
+    assert kept.columns == near.columns
+    assert sorted(r["text"].lower() for r in kept.collect()) == sorted([first, second, third])
+    assert {(r["doc_id"], r["component_id"]) for r in simhash_groups(near).collect()} == {(1, 1), (shared, 1), (shared, shared)}
+
+
 def brute_components(nodes, linked):
     group = {n: n for n in nodes}
 
