@@ -18,9 +18,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
-# Characters on either side of personal data in which revealing terms are sought.
+# Characters on either side of personal data that count as its surroundings.
 CONTEXT_CHARS = 80
 TERM = r"\p{L}[\p{L}'-]{2,}"
+# Addresses are matched whole, so that their parts aren't terms.
+TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
 # Share of a value's information that a term must carry to be generalised, and to be removed.
 GENERALISE_AT, REMOVE_AT = 0.6, 0.9
 
@@ -91,34 +93,62 @@ def _terms_nearby(found: DataFrame) -> DataFrame:
     ).where("term != ''")
 
 
+def _terms_of(rows: DataFrame) -> DataFrame:
+    """``row, term``: every different term of each text, in lower case."""
+    found = F.regexp_extract_all("text", F.lit(TERM_OR_EMAIL), 0)
+    lowered = F.array_distinct(F.transform(F.array_distinct(found), F.lower))
+    return rows.select("row", F.explode(lowered).alias("term")).where(~F.contains("term", F.lit("@")))
+
+
+def _term_places(rows: DataFrame) -> DataFrame:
+    """``row, term, start, end`` of every term in the texts, but not of those within addresses."""
+    parts = F.zip_with(F.regexp_extract_all("text", F.lit(TERM_OR_EMAIL), 0), F.split("text", TERM_OR_EMAIL, -1),
+                       lambda token, gap: F.struct(token.alias("token"), F.length(gap).alias("gap")))
+    order = Window.partitionBy("row").orderBy("nth")
+    size = F.coalesce(F.length("token"), F.lit(0))
+    return rows.select("row", F.posexplode(parts).alias("nth", "part")).select("row", "nth", "part.*").select(
+        "row", F.lower("token").alias("term"), F.sum(F.col("gap") + size).over(order).alias("end"), size.alias("size"),
+    ).where("term is not null and not contains(term, '@')").select("row", "term", (F.col("end") - F.col("size")).alias("start"), "end")
+
+
 def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Occurrences of terms that reveal a value near them: ``row, start, end, share``.
+    """Every occurrence, in any text, of terms that reveal a value: ``row, start, end, share``.
 
     Over the whole corpus, a term's pointwise mutual information with a value is
     set against the value's own information. ``share`` is the part of it that a
-    reader learns from the term alone. Only terms that stand near the value in
-    two different passages or more count, so copies of a passage prove nothing.
+    reader learns from the term alone. A term counts if it is anywhere in two
+    texts or more in which the value has different surroundings, or if it stands
+    near the value in two different passages, so copies prove nothing.
     """
     near, _ = settle(_terms_nearby(found))
-    pairs = near.groupBy("entity", "term").agg(
+    close = near.groupBy("entity", "term").agg(
         F.count_distinct("row").alias("together"), F.count_distinct("passage").alias("passages")).where("passages > 1")
-    pairs, _ = settle(pairs.drop("passages"))
-    wanted = pairs.select("term").distinct()
-    used = rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({TERM})"), 1))).alias("term"))
-    frequency = used.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("rows_with"))
-    entities = near.groupBy("entity").agg(F.count_distinct("row").alias("rows_of"))
+    values, _ = settle(found.groupBy("row", F.concat_ws(":", "kind_no", F.lower("value")).alias("entity")).agg(
+        F.min(F.xxhash64("before", "after")).alias("passage")))
+    entities, _ = settle(values.groupBy("entity").agg(
+        F.count("*").alias("rows_of"), (F.min("passage") != F.max("passage")).alias("recurs")))
+    # Only values in different surroundings can have terms in common with them, which leaves out most texts.
+    recurring, _ = settle(values.join(entities.where("recurs"), "entity", "left_semi"))
+    holders = rows.join(recurring.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    shared = recurring.join(_terms_of(holders), "row").groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.min("passage").alias("least"), F.max("passage").alias("most")).where("least != most")
+    pairs, _ = settle(close.drop("passages").union(shared.drop("least", "most")).groupBy("entity", "term").agg(
+        F.max("together").alias("together")))
+    used = _terms_of(rows)
+    frequency = used.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("rows_with"))
     total = rows.agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("rows_of"))
     mutual = F.log2(F.col("together") * F.col("total") / (F.col("rows_of") * F.greatest("rows_with", "together")))
-    telling = (
+    telling, _ = settle(
         pairs.join(frequency, "term").join(entities, "entity").join(total, F.lit(True))  # one row
-        .where("rows_of < total").select("entity", "term", (mutual / information).alias("share"))
-        .where(F.col("share") >= GENERALISE_AT))
-    return near.join(telling, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
+        .where("rows_of < total").select("term", (mutual / information).alias("share"))
+        .where(F.col("share") >= GENERALISE_AT).groupBy("term").agg(F.max("share").alias("share")))
+    wanted, _ = settle(used.join(telling, "term", "left_semi").select("row").distinct())
+    return _term_places(rows.join(wanted, "row", "left_semi").dropDuplicates(["row"])).join(telling, "term").select("row", "start", "end", "share")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Personal data in every text, and terms near it that reveal it.
+    """Personal data in every text, and all terms that reveal it.
 
     Returns ``doc_id``, a count for each of ``n_email, n_ip, n_card, n_phone``,
     ``spans`` and ``base_spans``, one row per input row. A span has ``kind_no``
@@ -156,18 +186,19 @@ def sanitised(text: Column, spans: Column) -> Column:
     """``text`` without its personal data.
 
     Values become their kind in brackets, and so do revealing terms unless
-    they carry nearly all of a value's information: those are removed. Of
-    overlapping spans the one that starts first is replaced.
+    they carry nearly all of a value's information: those are removed.
+    Overlapping spans are replaced as one, by what the first becomes.
     """
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in (*KINDS, "term")])
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"),
+        s["start"].alias("start"), (-s["end"]).alias("back"), s["end"].alias("end"),
         F.when(s["share"] >= REMOVE_AT, "").otherwise(F.get(names, s["kind_no"])).alias("instead"))))
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def replace(state: Column, span: Column) -> Column:
         kept = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.when(span["start"] < state["at"], state).otherwise(F.struct(
+        joined = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
+        return F.when(span["start"] < state["at"], joined).otherwise(F.struct(
             span["end"].alias("at"), F.concat(state["out"], kept, span["instead"]).alias("out")))
 
     return F.aggregate(by_start, begin, replace, lambda s: F.concat(

@@ -178,6 +178,18 @@ def test_terms_that_give_a_value_away_are_found_and_removed(spark):
     assert all("Zorblax" not in t and "@" not in t and "[EMAIL]" in t for i, t in clean if i != 99)
 
 
+def test_revealing_terms_are_found_far_from_a_value_and_removed_everywhere(spark):
+    # Made-up: a nickname stands far from its address, and also in a text without the address.
+    told = [(i, f"Zorblax {words(i, 60)} wrote from z@mail.test {words(90 + i, 30)}") for i in range(4)]
+    alone = [(8, f"{words(200, 9)} zorblax {words(201, 9)}, Zorblax and éZorblax@mail.test")]
+    rest = [(10 + i, f"{words(50 + i, 9)} wrote from u{i}@mail.test") for i in range(100)]
+    docs = frame(spark, told + alone + rest)
+    found = personal_data(docs)
+    clean = dict(map(tuple, docs.join(found, "doc_id").select("doc_id", sanitised(F.col("text"), F.col("spans"))).collect()))
+    assert not [i for i, text in clean.items() if "zorblax" in text.lower() or "@" in text]
+    assert all(clean[i].endswith("wrote from [EMAIL]") and text.startswith(clean[i][:20]) for i, text in rest)
+
+
 def test_toxicity_is_learned_from_labels(spark):
     made = random.Random(4)
     # Made-up documents; the toxic ones use an insult or an invented slur.
