@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.exact import exact_duplicates
 from switchyard.llm.mixing import mix_sources
 from switchyard.llm.packing import pack
+from switchyard.llm.periodic import periodic_runs
 from switchyard.llm.privacy import personal_data, span_list
 from switchyard.llm.repeats import repeated_passages
 from switchyard.llm.sharding import shard_documents
@@ -89,3 +90,18 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosines chain up at 0.98 or more."""
     return embedding_groups(read_table(spark, base_dir, "embeddings"), min_cosine=0.98)
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Each document's most repetitive run, and digests of all its runs and of its text without their repeats."""
+    found = periodic_runs(docs)
+    # The greatest length for its period; products compare the fractions exactly.
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(
+        ",", *[run[c].cast("string") for c in ("start", "length", "period")]))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
