@@ -11,6 +11,7 @@ from switchyard.llm.exact import exact_duplicates
 from switchyard.llm.mixing import mix_sources
 from switchyard.llm.packing import pack
 from switchyard.llm.periodic import periodic_runs
+from switchyard.llm.phrases import collocations
 from switchyard.llm.privacy import personal_data, span_list
 from switchyard.llm.repeats import repeated_passages
 from switchyard.llm.sharding import shard_documents
@@ -105,3 +106,8 @@ def periodic_documents(docs: DataFrame) -> DataFrame:
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words most keep together."""
+    return collocations(documents(spark, base_dir))

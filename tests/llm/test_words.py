@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from switchyard.llm.periodic import periodic_runs
+from switchyard.llm.phrases import collocations
 from switchyard.llm.queries import periodic_documents
 from switchyard.llm.words import split_words, text_slices
 
@@ -78,3 +83,41 @@ def test_periodic_runs_of_odd_rows(spark):
     assert periodic_runs(frame(spark, rows).where("false")).count() == 0
 
 
+
+
+def phrases_by_definition(rows, least, top):
+    counts, words_in, longer, found = Counter(), Counter(), Counter(), []
+    for _, text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            words_in[lang or "und"] += len(words)
+            counts.update((lang or "und", *words[i : i + size]) for size in range(1, 5) for i in range(len(words) - size + 1))
+    phrases = {phrase: a for phrase, a in counts.items() if len(phrase) > 2 and a >= least}
+    for (lang, *words), a in phrases.items():
+        for size in range(2, len(words)):
+            for i in range(len(words) - size + 1):
+                part = (lang, *words[i : i + size])
+                longer[part] = max(longer[part], a)
+    for phrase, a in phrases.items():
+        if 100 * longer[phrase] < 80 * a:
+            parts = [(counts[phrase[:k]], counts[phrase[0], *phrase[k:]]) for k in range(2, len(phrase))]
+            score, _, left, right = min((2_000_000 * a // (left + right), k, left, right) for k, (left, right) in enumerate(parts))
+            found.append((phrase[0], -score, -a, " ".join(phrase[1:]).encode(), left, right))
+    ranks = Counter()
+    for lang, score, a, phrase, left, right in sorted(found):
+        ranks[lang] += 1
+        if ranks[lang] <= top:
+            yield lang, ranks[lang], phrase.decode(), -a, left, right, words_in[lang], -score
+
+
+@pytest.mark.parametrize("group_suffixes", [1 << 20, 400])
+def test_collocations_equal_the_definition(spark, group_suffixes):
+    made = random.Random(8)
+    rows = [(None, None, "en"), (1, "", None), (2, " . ;\n", "fr")]
+    for i in range(400):
+        words = made.choices(["the", "of", "The", "a", "b.", "c", "d,e", "É", "g\x0bh", "i  j", "k\tl"], [9, 8, 7, 3, 2, 2, 1, 1, 1, 1, 1], k=made.randint(1, 30))
+        rows.append((i, " ".join(words), made.choice(["en", "en", "und", None, "fr"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({"phrase": F.lit("p"), "total": F.lit(1)})
+    got = collocations(docs, least=5, top=40, group_suffixes=group_suffixes)
+    assert sorted(tuple(row) for row in got.collect()) == sorted(phrases_by_definition(rows, 5, 40))
+    assert collocations(docs.where("false")).count() == 0
