@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from switchyard.operators.materialize import settle
 MERGED_ENTRIES = 1 << 20
 NUMBERED = "block long, part int, lang string, entries binary, words array<binary>"
 # A word's number, 0 for words below the least count, and how often the corpus has it.
-ENTRY = np.dtype([("number", "<u4"), ("total", "<i8")])
+ENTRY = np.dtype([("number", "<i8"), ("total", "<i8")])
 BLOCK = "block long, lang string, words array<binary>, counts binary, codes binary"
 
 
@@ -77,7 +78,7 @@ def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
         out, known = [], 0
         part = rows["part"][0].as_py()
         for lang in rows["lang"].unique().to_pylist():
-            own = rows.filter(pa.compute.equal(rows["lang"], lang)).combine_chunks()
+            own = rows.filter(pc.equal(rows["lang"], lang)).combine_chunks()
             words = own["words"].combine_chunks()
             distinct = words.flatten().dictionary_encode()
             codes, counts = distinct.indices.to_numpy(), [unpacked(x, "<i8") for x in own["entries"].to_pylist()]
@@ -85,10 +86,7 @@ def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
             frequent = np.flatnonzero(total >= least)
             entries = np.zeros(len(total), ENTRY)
             entries["total"] = total
-            numbers = (np.arange(known, known + len(frequent)) * parts + part + 1)
-            if len(numbers) and numbers[-1] >= 1 << 32:
-                raise ValueError("more frequent words than numbers; raise the least count")
-            entries["number"][frequent] = numbers
+            entries["number"][frequent] = np.arange(known, known + len(frequent)) * parts + part + 1
             known += len(frequent)
             ends = np.cumsum([len(x) for x in counts])[:-1]
             out += [(block, part, lang, packed(x), None) for block, x in zip(own["block"].to_pylist(), np.split(entries[codes], ends), strict=True)]
@@ -106,7 +104,7 @@ def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
             for lang, words, entries in zip(*[batch[c].to_pylist() for c in ("lang", "words", "entries")], strict=True):
                 entry = np.frombuffer(entries, ENTRY)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(words), pa.string()), pa.array(entry["number"].astype(np.int64)),
+                    pa.array([lang] * len(words), pa.string()), pa.array(entry["number"]),
                     pa.array(words, pa.binary()).view(pa.string()), pa.array(entry["total"])], ["lang", "number", "word", "total"])
 
     vocabulary = merged.where("block is null").select("lang", "words", "entries").mapInArrow(

@@ -19,8 +19,7 @@ from switchyard.operators.materialize import settle
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
-# Text of one block, and suffixes that a task sorts at once.
-BLOCK_BYTES = 16 << 20
+# Suffixes that a task sorts at once.
 GROUP_SUFFIXES = 1 << 20
 LONGEST = 4
 # The words a suffix begins with (0: it ended), the shortest prefix it counts for, and how often it came.
@@ -32,7 +31,7 @@ def phrase_blocks(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in text_slices(batch, "text", BLOCK_BYTES):
+            for part in text_slices(batch, "text"):
                 for lang in part["lang"].unique().to_pylist():
                     own = part.filter(pc.equal(part["lang"], lang))
                     words = split_words(own["text"], b" \t", BREAKS, lower=True)
@@ -130,7 +129,9 @@ def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
         for batch in batches:
             for codes, parts, blank in zip(*[batch[c].to_pylist() for c in ("codes", "entries", "blank")], strict=True):
                 entries = joined_entries(parts)
-                numbers = entries["number"].copy()
+                if entries["number"].max(initial=0) >> 32:
+                    raise ValueError("more words than a phrase has numbers for; raise the least count")
+                numbers = entries["number"].astype("<u4")
                 numbers[blank] = 0
                 common = entries["total"] > group_suffixes // 8
                 codes = unpacked(codes, "<i4")

@@ -14,6 +14,7 @@ from switchyard.llm.periodic import periodic_runs
 from switchyard.llm.phrases import collocations
 from switchyard.llm.privacy import personal_data, span_list
 from switchyard.llm.repeats import repeated_passages
+from switchyard.llm.scoring import score_texts
 from switchyard.llm.sharding import shard_documents
 from switchyard.llm.simhash import simhash_groups
 from switchyard.llm.toxicity import chain_from_labels, toxicity
@@ -111,3 +112,10 @@ def periodic_documents(docs: DataFrame) -> DataFrame:
 def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The phrases of each language whose words most keep together."""
     return collocations(documents(spark, base_dir))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is to a model learned from four in five; ``held_out`` marks the others."""
+    docs = documents(spark, base_dir)
+    scored = score_texts(docs, F.crc32(docs["doc_id"].cast("string")) % 5 != 1)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.periodic import periodic_runs
 from switchyard.llm.phrases import collocations
 from switchyard.llm.queries import periodic_documents
+from switchyard.llm.scoring import score_texts
 from switchyard.llm.words import split_words, text_slices
 
 SCHEMA = "doc_id long, text string, runs string, collapsed string, lang string"
@@ -121,3 +123,65 @@ def test_collocations_equal_the_definition(spark, group_suffixes):
     got = collocations(docs, least=5, top=40, group_suffixes=group_suffixes)
     assert sorted(tuple(row) for row in got.collect()) == sorted(phrases_by_definition(rows, 5, 40))
     assert collocations(docs.where("false")).count() == 0
+
+
+def model_by_definition(trained, least):
+    """Probability of a word after a context of up to two words, from plain counts of the trained texts."""
+    after, total = {}, Counter(word for text in trained for word in text)
+    tokens, known = total.total(), len(total)
+    for text in trained:
+        for i in range(1, len(text)):
+            for size in (1, 2)[: i]:
+                after.setdefault(tuple(text[i - size : i]), Counter())[text[i]] += 1
+
+    def smoothed(context, word):
+        if not context:
+            return (total[word] + 0.5) / (tokens + 0.5 * (known + 1))
+        seen = after.get(context, Counter())
+        weight = len(seen) or 1
+        return (seen[word] + weight * smoothed(context[1:], word)) / (seen.total() + weight)
+
+    def kept(context):
+        seen, shorter = after.get(context, Counter()), after.get(context[1:], Counter()) if context[1:] else total
+        gain = sum(n * math.log(n / seen.total() * shorter.total() / shorter[word]) for word, n in seen.items())
+        return all(total[word] >= least for word in context) and gain > len(seen) * math.log(known)
+
+    def probability(before, word):
+        if total[before[-1]] < least if before else True:
+            return smoothed((), word)
+        return smoothed(next((before[-size:] for size in (2, 1) if len(before) >= size and kept(before[-size:])), ()), word)
+
+    return probability, total
+
+
+@pytest.mark.parametrize("group_places", [1 << 20, 300])
+def test_scores_equal_those_of_plain_counts(spark, group_places):
+    made = random.Random(3)
+    follow = {word: made.choices("abcdefghij", k=2) for word in "abcdefghij"}
+    texts = {0: None, 1: "", 2: "new words a"}
+    for i in range(3, 200):
+        words, last = [], "a"
+        for _ in range(made.randint(0, 60)):
+            last = made.choice(follow[last] if made.random() < 0.9 else "abcdefghij")
+            words += made.choice([[last], [last.upper()], [last], [last, "x", "y", made.choice("zklmnop")]])
+        texts[i] = " ".join(words)
+    got = {r["doc_id"]: r for r in score_texts(frame(spark, texts.items()), F.col("doc_id") % 5 != 1, least_context=4, group_places=group_places).collect()}
+    split = {i: (*(text or "").lower().split(), "") for i, text in texts.items()}
+    probability, total = model_by_definition([text for i, text in split.items() if i % 5 != 1], 4)
+    assert len(got) == len(texts)
+    for i, text in split.items():
+        expected = sum(math.log10(probability(text[max(0, at - 2) : at], word)) for at, word in enumerate(text))
+        assert got[i]["score"] == pytest.approx(expected, rel=1e-5)
+        assert got[i]["base_score"] == pytest.approx(sum(math.log10(probability((), word)) for word in text))
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(text), sum(total[w] > 0 for w in text), total.total())
+    for before in [("a",), ("x", "y"), ("b", "a"), ()]:  # with one unknown word, everything that may follow adds up
+        assert sum(probability(before, word) for word in [*total, "unknown"]) == pytest.approx(1)
+    held_out = [row for i, row in got.items() if i % 5 == 1]
+    assert sum(row["score"] for row in held_out) > 0.8 * sum(row["base_score"] for row in held_out)
+
+
+def test_scores_of_odd_tables(spark):
+    rows = frame(spark, [(1, "a b"), (1, "a b"), (None, None)])
+    assert score_texts(rows.where("false"), F.lit(True)).count() == 0
+    untrained = score_texts(rows, F.lit(False)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["score"]) for r in untrained) == [(0, 1, 0, 0), (1, 3, 0, 0), (1, 3, 0, 0)]
