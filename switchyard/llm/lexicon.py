@@ -22,32 +22,50 @@ from switchyard.operators.materialize import settle
 
 # Dictionary entries of all blocks that one task merges.
 MERGED_ENTRIES = 1 << 20
-NUMBERED = "block long, part int, lang string, entries binary, words array<binary>"
+NUMBERED = "block long, part int, lang string, entries binary, words binary"
 # A word's number, 0 for words below the least count, and how often the corpus has it.
 ENTRY = np.dtype([("number", "<i8"), ("total", "<i8")])
-BLOCK = "block long, lang string, words array<binary>, counts binary, codes binary"
+# ``size`` different words in order of hash, with their counts, of which ``blank`` is the empty one; ``codes`` are their places in the texts.
+BLOCK = "block long, lang string, size int, blank int, words binary, counts binary, codes binary"
+BLOCK_COLUMNS = ["block", "lang", "size", "blank", "words", "counts", "codes"]
 
 
 def packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+    """An array compressed byte by byte: the first of every element, then the second, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpacked(data: bytes, dtype: np.dtype | str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+def _packed_words(words: list[bytes]) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(b"\n".join(words))
 
 
-def block_columns(words: pa.Array, codes: np.ndarray, counted: np.ndarray | slice = slice(None)) -> list[pa.Array]:
-    """``words``, ``counts`` and ``codes`` of a block row, with the words in order of hash. ``counted`` selects the codes that count."""
+def _words(data: bytes) -> list[bytes]:
+    return zstandard.ZstdDecompressor().decompress(data).split(b"\n")
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def block_row(block: int, lang: str, distinct: pa.Array, codes: np.ndarray, counted: np.ndarray | slice = slice(None)) -> list[pa.Array]:
+    """One row of ``BLOCK``. ``codes`` are places in ``distinct``, or its length for an empty word; ``counted`` selects those that count.
+
+    No word may hold a line feed.
+    """
+    words = [*distinct.to_pylist(), b""]
     order = np.argsort(_hashes(words), kind="stable")
-    place = np.empty(len(words), np.int32)
+    place = np.empty(len(words), "<i4")
     place[order] = np.arange(len(words))
     codes = place[codes]
     counts = np.bincount(codes[counted], minlength=len(words))
-    return [pa.array([words.take(pa.array(order)).to_pylist()], pa.list_(pa.binary())), pa.array([packed(counts)]), pa.array([packed(codes)])]
+    return [pa.array([block]), pa.array([lang]), pa.array([len(words)], pa.int32()), pa.array(place[-1:]),
+            pa.array([_packed_words([words[i] for i in order])]), pa.array([packed(counts)]), pa.array([packed(codes)])]
 
 
 def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -57,43 +75,38 @@ def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     are in order of the block's words, and ``lang, number, word, total`` of all words that
     occur ``least`` times or more. Words are compared byte by byte.
     """
-    entries = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
-    parts = -(-entries // MERGED_ENTRIES) * 4 or 1
+    parts = -(-(blocks.agg(F.sum("size")).first()[0] or 0) // MERGED_ENTRIES) * 4 or 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
         for batch in batches:
-            for row in range(len(batch)):
-                words = batch["words"][row].values
-                counts = unpacked(batch["counts"][row].as_py(), "<i8")
-                ends = np.searchsorted(_hashes(words), [min((i << 64) // parts, (1 << 64) - 1) for i in range(parts + 1)])
-                ends[-1] = len(words)
+            for block, lang, words, counts in zip(*batch.to_pydict().values(), strict=True):
+                words, counts = _words(words), unpacked(counts, "<i8")
+                ends = np.concatenate([[0], np.searchsorted(_hashes(words), borders), [len(words)]])
                 some = np.flatnonzero(np.diff(ends))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([batch["block"][row].as_py()] * len(some), pa.int64()), pa.array(some, pa.int32()),
-                    pa.array([batch["lang"][row].as_py()] * len(some), pa.string()),
-                    pa.array([packed(counts[ends[i] : ends[i + 1]]) for i in some], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends[np.append(some, parts)], pa.int32()), words)], ["block", "part", "lang", "entries", "words"])
+                rows = [(block, part, lang, packed(counts[ends[part] : ends[part + 1]]), _packed_words(words[ends[part] : ends[part + 1]])) for part in some]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
     def merge(rows: pa.Table) -> pa.Table:
         out, known = [], 0
         part = rows["part"][0].as_py()
         for lang in rows["lang"].unique().to_pylist():
-            own = rows.filter(pc.equal(rows["lang"], lang)).combine_chunks()
-            words = own["words"].combine_chunks()
-            distinct = words.flatten().dictionary_encode()
-            codes, counts = distinct.indices.to_numpy(), [unpacked(x, "<i8") for x in own["entries"].to_pylist()]
-            total = np.bincount(codes, np.concatenate(counts), len(distinct.dictionary)).astype(np.int64)
-            frequent = np.flatnonzero(total >= least)
-            entries = np.zeros(len(total), ENTRY)
-            entries["total"] = total
+            own = rows.filter(pc.equal(rows["lang"], lang))
+            each = [unpacked(x, "<i8") for x in own["entries"].to_pylist()]
+            numbered = pa.array([word for words in own["words"].to_pylist() for word in _words(words)], pa.binary()).dictionary_encode()
+            codes = numbered.indices.to_numpy()
+            entries = np.zeros(len(numbered.dictionary), ENTRY)
+            np.add.at(entries["total"], codes, np.concatenate(each))
+            frequent = np.flatnonzero(entries["total"] >= least)
             entries["number"][frequent] = np.arange(known, known + len(frequent)) * parts + part + 1
             known += len(frequent)
-            ends = np.cumsum([len(x) for x in counts])[:-1]
+            ends = np.cumsum([len(x) for x in each])[:-1]
             out += [(block, part, lang, packed(x), None) for block, x in zip(own["block"].to_pylist(), np.split(entries[codes], ends), strict=True)]
-            out.append((None, part, lang, entries[frequent].tobytes(), distinct.dictionary.take(pa.array(frequent)).to_pylist()))
-        schema = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("lang", pa.string()), ("entries", pa.binary()), ("words", pa.list_(pa.binary()))])
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), schema.types, strict=True)], schema=schema)
+            if len(frequent):
+                out.append((None, part, lang, packed(entries[frequent]), _packed_words(numbered.dictionary.take(pa.array(frequent)).to_pylist())))
+        return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in out], schema)
 
+    schema = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("lang", pa.string()), ("entries", pa.binary()), ("words", pa.binary())])
     dealt = blocks.select("block", "lang", "words", "counts").mapInArrow(deal, NUMBERED)
     merged, _ = settle(dealt.groupBy("part").applyInArrow(merge, NUMBERED))
     by_block = merged.where("block is not null").groupBy("block").agg(
@@ -101,11 +114,11 @@ def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, words, entries in zip(*[batch[c].to_pylist() for c in ("lang", "words", "entries")], strict=True):
-                entry = np.frombuffer(entries, ENTRY)
+            for lang, words, entries in zip(*batch.to_pydict().values(), strict=True):
+                words, entries = _words(words), unpacked(entries, ENTRY)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(words), pa.string()), pa.array(entry["number"]),
-                    pa.array(words, pa.binary()).view(pa.string()), pa.array(entry["total"])], ["lang", "number", "word", "total"])
+                    pa.array([lang] * len(words), pa.string()), pa.array(entries["number"]),
+                    pa.array(words, pa.binary()).view(pa.string()), pa.array(entries["total"])], ["lang", "number", "word", "total"])
 
     vocabulary = merged.where("block is null").select("lang", "words", "entries").mapInArrow(
         listed, "lang string, number long, word string, total long")

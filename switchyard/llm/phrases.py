@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.llm.lexicon import BLOCK, block_columns, joined_entries, numbered_words, packed, unpacked
+from switchyard.llm.lexicon import BLOCK, BLOCK_COLUMNS, block_row, joined_entries, numbered_words, packed, unpacked
 from switchyard.llm.words import split_words, text_slices
 from switchyard.operators.materialize import settle
 
@@ -36,9 +36,7 @@ def phrase_blocks(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                     own = part.filter(pc.equal(part["lang"], lang))
                     words = split_words(own["text"], b" \t", BREAKS, lower=True)
                     codes = np.insert(words.codes, np.flatnonzero(words.breaks), len(words.distinct))
-                    known = pa.concat_arrays([words.distinct, pa.array([b""], pa.large_binary())])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([number]), pa.array([lang]), *block_columns(known, codes)], ["block", "lang", "words", "counts", "codes"])
+                    yield pa.RecordBatch.from_arrays(block_row(number, lang, words.distinct, codes), BLOCK_COLUMNS)
                     number += 1
 
     lang = F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE))
@@ -118,11 +116,11 @@ def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
 
     def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [int(unpacked(x, "<i8")[[w != b"" for w in words]].sum()) for x, words in zip(
-                batch["counts"].to_pylist(), batch["words"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(counts, pa.int64())], ["lang", "n"])
+            sizes = [int(np.delete(unpacked(counts, "<i8"), blank).sum()) for blank, counts in zip(
+                batch["blank"].to_pylist(), batch["counts"].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(sizes, pa.int64())], ["lang", "n"])
 
-    sizes, _ = settle(blocks.select("lang", "words", "counts").mapInArrow(words_in, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")))
+    sizes, _ = settle(blocks.select("lang", "blank", "counts").mapInArrow(words_in, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")))
     groups = -(-(sizes.agg(F.sum("n")).first()[0] or 0) // group_suffixes) or 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,37 +138,21 @@ def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
                 group = _group_of(found, frequent, groups)
                 order = np.argsort(group, kind="stable")
                 starts = np.flatnonzero(np.append(True, np.diff(group[order]) > 0)) if len(order) else np.zeros(0, int)
-                rows = [packed(_columns(found[part])) for part in np.split(order, starts[1:])] if len(order) else []
+                rows = [packed(found[part]) for part in np.split(order, starts[1:])] if len(order) else []
                 yield pa.RecordBatch.from_arrays([pa.array(group[order][starts]), pa.array(rows, pa.binary())], ["group", "suffixes"])
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        all_rows = np.concatenate([_rows(unpacked(x, "u1")) for x in rows.suffixes])
+        all_rows = np.concatenate([unpacked(x, SUFFIX) for x in rows.suffixes])
         tree = _summed(all_rows["words"], all_rows["least"], all_rows["count"])
         found = [([w.tobytes() for w in words.astype(">u4")], counts) for words, counts in prefix_counts(tree, least)]
         return pd.DataFrame({"phrase": [p for phrases, _ in found for p in phrases],
                              "total": np.concatenate([np.zeros(0, np.int64), *[c for _, c in found]])})
 
-    dealt = blocks.select("block", "codes", (F.array_position("words", F.lit(b"")) - 1).alias("blank")).join(
-        numbered.hint("merge"), "block").select("codes", "entries", "blank").mapInArrow(deal, "group long, suffixes binary")
+    dealt = blocks.select("block", "codes", "blank").join(numbered.hint("merge"), "block").mapInArrow(deal, "group long, suffixes binary")
     phrases, _ = settle(dealt.groupBy("group").applyInPandas(count, "phrase binary, total long"))
     return phrases, vocabulary, sizes
 
 
-def _columns(rows: np.ndarray) -> np.ndarray:
-    """Suffixes column by column, which packs better."""
-    return np.frombuffer(b"".join([*[rows["words"][:, i].tobytes() for i in range(LONGEST)], rows["count"].tobytes(), rows["least"].tobytes()]), np.uint8)
-
-
-def _rows(data: np.ndarray) -> np.ndarray:
-    count = len(data) // SUFFIX.itemsize
-    rows = np.zeros(count, SUFFIX)
-    for i in range(LONGEST):
-        rows["words"][:, i] = data[4 * i * count : 4 * (i + 1) * count].view("<u4")
-    rows["count"] = data[4 * LONGEST * count : (4 * LONGEST + 8) * count].view("<i8")
-    rows["least"] = data[(4 * LONGEST + 8) * count :]
-    return rows
-
-
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, lang_col: str = "lang",
                  text_col: str = "text", group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """The phrases of two to four words that most keep together, ranked for each language.

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.llm.lexicon import BLOCK, block_columns, joined_entries, numbered_words, packed, unpacked
+from switchyard.llm.lexicon import BLOCK, BLOCK_COLUMNS, block_row, joined_entries, numbered_words, packed, unpacked
 from switchyard.llm.words import split_words, text_slices
 from switchyard.operators.materialize import settle
 
@@ -19,10 +19,8 @@ from switchyard.operators.materialize import settle
 LEAST_CONTEXT = 8
 # Places in texts whose contexts one task holds.
 GROUP_PLACES = 1 << 20
-# A place that has a context: its last word, the one before, what followed and how often that occurs, and twice the
-# text's number in its block, plus one where the text is trained on.
-PLACE = (("last", "<i8"), ("before", "<i8"), ("word", "<i8"), ("total", "<i8"), ("text", "<i4"))
 TEXT = np.dtype([("tokens", "<i8"), ("known", "<i8"), ("base", "<f8"), ("plain", "<f8")])
+SUMS = ("last", "before", "count", "kinds", "ratio")
 PART = np.dtype([("text", "<i4"), ("score", "<f4")])
 
 
@@ -119,27 +117,32 @@ def _text_blocks(docs: DataFrame, trained: Column, id_col: str, text_col: str) -
                 words = split_words(part["text"], lower=True)
                 codes = np.insert(words.codes, words.borders[1:], len(words.distinct))
                 counted = np.repeat(part["trained"].to_numpy(zero_copy_only=False), np.diff(words.borders) + 1)
-                known = pa.concat_arrays([words.distinct, pa.array([b""], pa.large_binary())])
                 whole = pa.array([0, len(part)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([""]), *block_columns(known, codes, counted),
+                    [*block_row(number, "", words.distinct, codes, counted),
                      pa.ListArray.from_arrays(whole, part["doc_id"]), pa.ListArray.from_arrays(whole, part["trained"]),
                      pa.array([packed(words.borders + np.arange(len(part) + 1))])],
-                    ["block", "lang", "words", "counts", "codes", "doc_ids", "trained", "borders"])
+                    [*BLOCK_COLUMNS, "doc_ids", "trained", "borders"])
                 number += 1
 
     return rows.mapInArrow(split, f"{BLOCK}, doc_ids array<{rows.schema['doc_id'].dataType.simpleString()}>, trained array<boolean>, borders binary")
 
 
-def _packed_places(places: dict[str, np.ndarray]) -> bytes:
-    return packed(np.frombuffer(b"".join([places[name].astype(kind).tobytes() for name, kind in PLACE]), np.uint8))
+def _packed_places(places: dict[str, np.ndarray]) -> list[bytes]:
+    """Sorted places as packed columns. What followed is listed once with its total, as most of it comes again."""
+    words, codes = np.unique(places["word"], return_inverse=True)
+    totals = np.zeros(len(words), np.int64)
+    totals[codes] = places["total"]
+    befores, before_codes = np.unique(places["before"], return_inverse=True)
+    return [packed(x) for x in (
+        np.diff(places["last"], prepend=0), np.diff(befores, prepend=0), before_codes.astype("<u4"),
+        np.diff(words, prepend=0), totals, codes.astype("<u4"), places["text"].astype("<u4"))]
 
 
-def _places(data: bytes) -> dict[str, np.ndarray]:
-    values = unpacked(data, np.uint8)
-    count = len(values) // sum(np.dtype(kind).itemsize for _, kind in PLACE)
-    ends = np.cumsum([0, *[count * np.dtype(kind).itemsize for _, kind in PLACE]])
-    return {name: values[ends[i] : ends[i + 1]].view(kind) for i, (name, kind) in enumerate(PLACE)}
+def _places(columns: list[bytes]) -> dict[str, np.ndarray]:
+    last, befores, before, words, totals, codes, text = (
+        unpacked(x, kind) for x, kind in zip(columns, ("<i8", "<i8", "<u4", "<i8", "<i8", "<u4", "<u4"), strict=True))
+    return {"last": np.cumsum(last), "before": np.cumsum(befores)[before], "word": np.cumsum(words)[codes], "total": totals[codes], "text": text}
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -150,7 +153,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def _joined_places(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     """The places of all rows and their ``block``."""
     each = [_places(x) for x in rows.places]
-    places = {name: np.concatenate([x[name] for x in each]) for name, _ in PLACE}
+    places = {name: np.concatenate([x[name] for x in each]) for name in each[0]}
     return places | {"block": np.repeat(rows.block.to_numpy(), [len(x["last"]) for x in each])}
 
 
@@ -212,6 +215,7 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
                 texts["tokens"] = np.diff(borders)
                 for name, values in (("known", total[codes] > 0), ("base", base), ("plain", np.where(some, 0, base))):
                     texts[name] = np.bincount(text, values, len(flags))
+                # Texts are numbered in twos, the odd ones for those trained on.
                 places = {"last": last, "before": np.where(place > 1, np.roll(usable, 2), 0), "word": number[codes],
                           "total": total[codes], "text": 2 * text + np.array(flags)[text]}
                 places = {name: values[some] for name, values in places.items()}
@@ -222,47 +226,33 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
                 rows = [_packed_places({name: values[own] for name, values in places.items()}) for own in np.split(order, starts[1:]) if len(own)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([*group[order][starts].tolist(), 2 * (block % groups)], pa.int64()), pa.array([block] * (len(rows) + 1), pa.int64()),
-                    pa.array([*rows, None], pa.binary()), pa.array([None] * len(rows) + [packed(texts)], pa.binary())],
+                    pa.array([*rows, None], pa.list_(pa.binary())), pa.array([None] * len(rows) + [packed(texts)], pa.binary())],
                     ["group", "block", "places", "texts"])
 
-    def learn(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        """Scores by block, or for words that are spread over groups the sums that are to be added up."""
-        texts = rows.loc[rows.texts.notna(), ["block", "texts"]]
+    def add_up(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        """The sums of contexts whose last word is spread over groups."""
         rows = rows[rows.places.notna()]
-        out = [texts]
-        if len(rows):
-            places = _joined_places(rows)
-            tree = _subtree(places)
-            if key[0] % 2:
-                return rows.assign(sums=[packed(np.concatenate([x.astype("<f8") for x in tree.sums()])), *[None] * (len(rows) - 1)]).reindex(columns=columns)
-            out.append(_scores_by_block(places, tree.log_probabilities(tree.sums(), tokens, known)))
-        return pd.concat(out).assign(group=key[0]).reindex(columns=columns)
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, sums in zip(batch["group"].to_pylist(), batch["sums"].to_pylist(), strict=True):
-                last, before, *values = unpacked(sums, "<f8").reshape(5, -1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(last), group)), pa.array(last.astype(np.int64)), pa.array(before.astype(np.int64)), *map(pa.array, values)],
-                    ["group", "last", "before", "count", "kinds", "ratio"])
+        sums = _subtree(_joined_places(rows)).sums() if key[0] % 2 and len(rows) else [()] * len(SUMS)
+        return pd.DataFrame(dict(zip(SUMS, sums, strict=True)), dtype="float64").assign(group=key[0])
 
     def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        texts = rows.loc[rows.texts.notna(), ["block", "texts"]]
+        rows = rows[rows.places.notna()]
+        if not len(rows):
+            return texts.assign(scores=None)
         places = _joined_places(rows)
-        return _scores_by_block(places, _subtree(places).log_probabilities(
-            tuple(sums[c].to_numpy() for c in ("last", "before", "count", "kinds", "ratio")), tokens, known))
-
-    columns = ["group", "block", "places", "texts", "scores", "sums"]
-    schema = "group long, block long, places binary, texts binary"
-    dealt = blocks.select("block", "codes", "borders", "trained").join(numbered.hint("merge"), "block").mapInArrow(of_groups, schema)
-    learned, _ = settle(dealt.groupBy("group").applyInPandas(learn, f"{schema}, scores binary, sums binary"))
-    spread = learned.where("places is not null")
-    own = spread.where("sums is not null").select("group", "sums").mapInArrow(
-        listed, "group long, last long, before long, count double, kinds double, ratio double")
+        tree = _subtree(places)
+        known_sums = tuple(sums[c].to_numpy() for c in SUMS) if len(sums) else tree.sums()
+        return pd.concat([_scores_by_block(places, tree.log_probabilities(known_sums, tokens, known)), texts])[["block", "texts", "scores"]]
+
+    # Both steps read the same shuffle of the places.
+    dealt = blocks.select("block", "codes", "borders", "trained").join(numbered.hint("merge"), "block").mapInArrow(
+        of_groups, "group long, block long, places array<binary>, texts binary")
+    own = dealt.groupBy("group").applyInPandas(add_up, "group long, last long, before long, count double, kinds double, ratio double")
     context = Window.partitionBy("last", "before")
-    added = own.select("group", "last", "before", *[F.sum(c).over(context).alias(c) for c in ("count", "kinds", "ratio")])
-    rest = spread.select("group", "block", "places").groupBy("group").cogroup(added.groupBy("group")).applyInPandas(score, "block long, scores binary")
-    by_block = learned.where("places is null").select("block", "texts", "scores").unionByName(rest, allowMissingColumns=True).groupBy("block").agg(
-        F.max("texts").alias("texts"), F.collect_list("scores").alias("scores"))
+    added = own.select("group", "last", "before", *[F.sum(c).over(context).alias(c) for c in SUMS[2:]])
+    scored = dealt.groupBy("group").cogroup(added.groupBy("group")).applyInPandas(score, "block long, texts binary, scores binary")
+    by_block = scored.groupBy("block").agg(F.max("texts").alias("texts"), F.collect_list("scores").alias("scores"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
