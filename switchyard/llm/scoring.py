@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.lexicon import BLOCK, BLOCK_COLUMNS, block_row, joined_entries, numbered_words, packed, unpacked
@@ -20,7 +20,7 @@ LEAST_CONTEXT = 8
 # Places in texts whose contexts one task holds.
 GROUP_PLACES = 1 << 20
 TEXT = np.dtype([("tokens", "<i8"), ("known", "<i8"), ("base", "<f8"), ("plain", "<f8")])
-SUMS = ("last", "before", "count", "kinds", "ratio")
+SUMS = ("<i8", "<i8", "<i8", "<i8", "<f8")
 PART = np.dtype([("text", "<i4"), ("score", "<f4")])
 
 
@@ -145,6 +145,14 @@ def _places(columns: list[bytes]) -> dict[str, np.ndarray]:
     return {"last": np.cumsum(last), "before": np.cumsum(befores)[before], "word": np.cumsum(words)[codes], "total": totals[codes], "text": text}
 
 
+def _packed_sums(sums: list[np.ndarray]) -> list[bytes]:
+    return [packed(x.astype(kind)) for x, kind in zip(sums, SUMS, strict=True)]
+
+
+def _sums(columns: list[bytes]) -> list[np.ndarray]:
+    return [unpacked(x, kind) for x, kind in zip(columns, SUMS, strict=True)]
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)
@@ -230,10 +238,28 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
                     ["group", "block", "places", "texts"])
 
     def add_up(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        """The sums of contexts whose last word is spread over groups."""
+        """The sums of contexts whose last word is spread over groups, dealt out by context."""
         rows = rows[rows.places.notna()]
-        sums = _subtree(_joined_places(rows)).sums() if key[0] % 2 and len(rows) else [()] * len(SUMS)
-        return pd.DataFrame(dict(zip(SUMS, sums, strict=True)), dtype="float64").assign(group=key[0])
+        if key[0] % 2 == 0 or not len(rows):
+            return pd.DataFrame(columns=["group", "part", "sums"], dtype=object)
+        sums = _subtree(_joined_places(rows)).sums()
+        part = (_mixed(sums[0]) + _mixed(sums[1])) % groups
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        return pd.DataFrame([(key[0], part[own[0]], _packed_sums([x[own] for x in sums])) for own in np.split(order, starts[1:])],
+                            columns=["group", "part", "sums"])
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        """The same rows with each context's sums over all groups."""
+        each = [_sums(x) for x in rows.sums]
+        last, before, *values = (np.concatenate(x) for x in zip(*each, strict=True))
+        order = np.lexsort([before, last])
+        starts = _starts(last[order], before[order])
+        whole = np.empty(len(order), np.int64)
+        whole[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+        added = [_sum_by(starts, x[order])[whole] for x in values]
+        parts = np.split(np.arange(len(order)), np.cumsum([len(x[0]) for x in each])[:-1])
+        return rows.assign(sums=[_packed_sums([x[own] for x in (last, before, *added)]) for own in parts])[["group", "sums"]]
 
     def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         texts = rows.loc[rows.texts.notna(), ["block", "texts"]]
@@ -242,15 +268,14 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
             return texts.assign(scores=None)
         places = _joined_places(rows)
         tree = _subtree(places)
-        known_sums = tuple(sums[c].to_numpy() for c in SUMS) if len(sums) else tree.sums()
+        known_sums = tuple(np.concatenate(x) for x in zip(*map(_sums, sums.sums), strict=True)) if len(sums) else tree.sums()
         return pd.concat([_scores_by_block(places, tree.log_probabilities(known_sums, tokens, known)), texts])[["block", "texts", "scores"]]
 
     # Both steps read the same shuffle of the places.
     dealt = blocks.select("block", "codes", "borders", "trained").join(numbered.hint("merge"), "block").mapInArrow(
         of_groups, "group long, block long, places array<binary>, texts binary")
-    own = dealt.groupBy("group").applyInPandas(add_up, "group long, last long, before long, count double, kinds double, ratio double")
-    context = Window.partitionBy("last", "before")
-    added = own.select("group", "last", "before", *[F.sum(c).over(context).alias(c) for c in SUMS[2:]])
+    own = dealt.groupBy("group").applyInPandas(add_up, "group long, part long, sums array<binary>")
+    added = own.groupBy("part").applyInPandas(merge, "group long, sums array<binary>")
     scored = dealt.groupBy("group").cogroup(added.groupBy("group")).applyInPandas(score, "block long, texts binary, scores binary")
     by_block = scored.groupBy("block").agg(F.max("texts").alias("texts"), F.collect_list("scores").alias("scores"))
 
