@@ -28,10 +28,12 @@ def parse_object(text: Column, fields: str) -> Column:
     Missing fields are null, extra fields are ignored, and a field of the wrong
     JSON type is null while the others keep their values. The parser stops
     after the first value it reads, so the text is parsed as the items of a
-    list in an object: anything after the value breaks that list or adds to it.
+    list in an object: anything after the value breaks that list or adds to it,
+    unless it closes the list itself. Such a text is no value of a plain field.
     """
     wrapped = F.from_json(F.concat(F.lit('{"items":['), text, F.lit("]}")), f"items array<struct<{fields}>>", STRICT)
-    return F.when(F.size(wrapped["items"]) == 1, F.get(wrapped["items"], F.lit(0)))
+    alone = F.from_json(F.concat(F.lit('{"item":'), text, F.lit("}")), "item string", STRICT)
+    return F.when((F.size(wrapped["items"]) == 1) & alone["item"].isNotNull(), F.get(wrapped["items"], F.lit(0)))
 
 
 def is_strict_base64(text: Column) -> Column:

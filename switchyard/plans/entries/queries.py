@@ -64,6 +64,30 @@ def turnstile_table_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_count_of(entries(spark, base_dir, ["timestamp", "key_timestamp", "station_id"]))
 
 
+def table_count_changes_of(entry_rows: DataFrame) -> DataFrame:
+    """Each change of the table count, where the messages of each UTC minute arrive together.
+
+    A key's message takes the place of the one before: its station gains an
+    entry and the earlier message's station loses one. Only the last
+    message of a key and minute matters, which is all that is shuffled.
+    """
+    minute = F.date_trunc("minute", "timestamp")
+    last = latest_by_key(entry_rows.withColumn("minute", minute), ["key_timestamp", "minute"], LOG_ORDER, ["station_id"])
+    replaced = F.lag("station_id").over(Window.partitionBy("key_timestamp").orderBy("minute"))
+    begun = F.row_number().over(Window.partitionBy("key_timestamp").orderBy("minute")) == 1
+    moves = last.select("minute", F.inline(F.array(
+        F.struct(F.col("station_id").alias("STATION_ID"), F.lit(1).alias("change"), F.lit(True).alias("counts")),
+        F.struct(replaced, F.lit(-1), ~begun)))).where("counts")
+    changes = moves.groupBy("minute", "STATION_ID").agg(F.sum("change").alias("change")).where("change != 0")
+    so_far = Window.partitionBy("STATION_ID").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("minute", "STATION_ID", F.sum("change").over(so_far).alias("COUNT"))
+
+
+def turnstile_totals_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's total whenever it changes, with replaced entries taken out again."""
+    return table_count_changes_of(entries(spark, base_dir, ["timestamp", "key_timestamp", "station_id"]))
+
+
 def hourly_station_entries_of(entry_rows: DataFrame) -> DataFrame:
     return entry_rows.groupBy("station_id", hour_start_of_millis(F.col("key_timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("entries"))

@@ -120,3 +120,13 @@ labeled AS (
   FROM ent e
 )
 SELECT CAST(epoch_ms(key_timestamp) AS DATE) AS day, status, count(*) AS entries FROM labeled GROUP BY 1, 2"""
+
+TURNSTILE_TOTALS_CHANGELOG_SQL = """
+WITH messages AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, "timestamp" AS t, key_timestamp AS k, station_id AS s
+                  FROM turnstile_entries),
+spans AS (SELECT k, s, date_trunc('minute', t) AS since,
+                 date_trunc('minute', lead(t) OVER (PARTITION BY k ORDER BY t, p, o)) AS until FROM messages),
+moves AS (SELECT since AS minute, s, 1 AS change FROM spans WHERE until IS NULL OR until > since
+          UNION ALL SELECT until, s, -1 FROM spans WHERE until > since),
+changes AS (SELECT minute, s, sum(change) AS change FROM moves GROUP BY minute, s HAVING sum(change) <> 0)
+SELECT minute, s AS STATION_ID, CAST(sum(change) OVER (PARTITION BY s ORDER BY minute) AS BIGINT) AS COUNT FROM changes"""

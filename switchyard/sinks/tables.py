@@ -5,7 +5,9 @@ every key that changed. ``changelog_writer`` stores each batch in a folder of
 its own, below one for its streaming query, so a stream that starts over with a new
 checkpoint adds to the table instead of meeting folders of the same numbers.
 ``replay_changelog`` rebuilds the table by keeping each key's row from the
-latest batch, and ``compact_changelog`` spares it the older ones. Rows are whole values (totals, latest
+latest batch. Every eighth batch also merges the last eight into one folder,
+every sixty-fourth those folders, and so on, so a reader opens few folders however
+long a stream has run. ``compact_changelog`` merges everything up to now. Rows are whole values (totals, latest
 rows), never deltas, so a retried batch can only repeat rows, which replay
 absorbs. No writer here deletes anything.
 """
@@ -24,6 +26,8 @@ from switchyard.operators.messages import latest_by_key
 RUN_COLUMN = "run"
 BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "_compacted"
+MERGED = "_merged"
+MERGED_AT_ONCE = 8
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -70,33 +74,89 @@ def run_only(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each batch's changed rows once."""
+def changelog_writer(path: str, keys: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch's changed rows once.
+
+    With the table's ``keys``, older batches are merged while the stream runs.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(batch.sparkSession, path, batch_id)
-        if is_committed(batch.sparkSession, folder):
+        spark = batch.sparkSession
+        folder = batch_folder(spark, path, batch_id)
+        if is_committed(spark, folder):
             run_only(batch)
-            return
-        batch.write.mode("append").parquet(folder)
+        else:
+            batch.write.mode("append").parquet(folder)
+        if keys:
+            merge_batches(spark, path, folder.split("/")[-2], batch_id, keys)
     return write
 
 
+def merge_batches(spark: SparkSession, path: str, run: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Merge the folders that batch ``batch_id`` completes: eight batches, eight such merges, and so on."""
+    width = MERGED_AT_ONCE
+    while (batch_id + 1) % width == 0:
+        start = batch_id + 1 - width
+        target = f"{path}/{MERGED}/{run}/span={start}-{batch_id + 1}"
+        if not is_committed(spark, target):
+            last = latest_by_key(_read_folders(spark, path, run_folders(spark, path, run, start)), list(keys), [RUN_COLUMN, BATCH_COLUMN])
+            last.withColumnsRenamed({RUN_COLUMN: "of_run", BATCH_COLUMN: "of_batch"}).write.mode("append").parquet(target)
+        width *= MERGED_AT_ONCE
+
+
+def run_folders(spark: SparkSession, path: str, run: str, start: int = 0) -> list[str]:
+    """The fewest complete folders that hold a run's batches from ``start`` on."""
+    numbers = sorted(int(name.split("=")[1]) for name in folders_in(spark, f"{path}/{run}", f"{BATCH_COLUMN}="))
+    if numbers and not is_committed(spark, f"{path}/{run}/{BATCH_COLUMN}={numbers[-1]}"):
+        numbers.pop()  # being written, or left by a crash and written again later
+    spans: dict[int, list[int]] = {}
+    for name in folders_in(spark, f"{path}/{MERGED}/{run}", "span="):
+        first, end = map(int, name.split("=")[1].split("-"))
+        spans.setdefault(first, []).append(end)
+    folders, upto = [], start
+    for number in numbers:
+        if number < upto:
+            continue
+        merged = [f"{path}/{MERGED}/{run}/span={number}-{end}" for end in sorted(spans.get(number, []), reverse=True)]
+        chosen = next((folder for folder in merged if is_committed(spark, folder)), None)
+        folders.append(chosen or f"{path}/{run}/{BATCH_COLUMN}={number}")
+        upto = int(chosen.rsplit("-", 1)[1]) if chosen else number + 1
+    return folders
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """Rows of batches and merged batches with the run and batch that wrote them."""
+    merged = [folder for folder in folders if f"/{MERGED}/" in folder]
+    single = [folder for folder in folders if folder not in merged]
+    parts = []
+    if single:
+        log = spark.read.option("basePath", path).parquet(*single)
+        parts.append(log.withColumns({RUN_COLUMN: F.col(RUN_COLUMN).cast("string"), BATCH_COLUMN: F.col(BATCH_COLUMN).cast("long")}))
+    if merged:
+        parts.append(spark.read.parquet(*merged).withColumnsRenamed({"of_run": RUN_COLUMN, "of_batch": BATCH_COLUMN}))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a changelog has a complete batch yet."""
+    return latest_committed(spark, path) is not None
+
+
 def _position() -> Column:
     return F.struct(F.col(RUN_COLUMN).cast("string"), F.col(BATCH_COLUMN).cast("long"))
 
 
 def changes_since_compaction(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete snapshot of a changelog, if there is one, and all later changes."""
-    log = spark.read.parquet(path)
-    snapshots = f"{path}/{SNAPSHOTS}"
-    done = latest_committed(spark, snapshots)
+    runs = sorted(folders_in(spark, path, f"{RUN_COLUMN}="))
+    done = latest_committed(spark, f"{path}/{SNAPSHOTS}")
     if done is None:
-        return log
+        return _read_folders(spark, path, [folder for run in runs for folder in run_folders(spark, path, run)])
     run, batch_id = done
-    snapshot = spark.read.parquet(f"{snapshots}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
-    later = log.where(_position() > F.struct(F.lit(run), F.lit(batch_id).cast("long")))
-    kept = snapshot.withColumnsRenamed({"of_run": RUN_COLUMN, "of_batch": BATCH_COLUMN})
-    return later.unionByName(kept)
+    snapshot = spark.read.parquet(f"{path}/{SNAPSHOTS}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}").withColumnsRenamed(
+        {"of_run": RUN_COLUMN, "of_batch": BATCH_COLUMN})
+    own = f"{RUN_COLUMN}={run}"
+    folders = [folder for later in runs if later >= own for folder in run_folders(spark, path, later, batch_id + 1 if later == own else 0)]
+    return _read_folders(spark, path, folders).unionByName(snapshot) if folders else snapshot
 
 
 def replay_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,3 +82,25 @@ def publish_batch(messages: DataFrame, sink: TopicSink, topic: str | None = None
 def read_published(spark, sink: TopicSink, topic: str) -> DataFrame:
     """Messages published to ``topic`` through the files backend."""
     return spark.read.parquet(_topic_folder(sink, topic))
+
+
+def with_origin(messages: DataFrame, query: str, batch_id: int) -> DataFrame:
+    """``messages`` with headers that name the query, the batch and the row they come from.
+
+    A batch that is published again has the same headers, whatever order its
+    rows have then: a row is named by its content and, among equal rows, a number.
+    """
+    nth = F.row_number().over(Window.partitionBy("key", "value").orderBy(F.lit(0)))
+    row = F.concat_ws("-", F.sha2(F.to_json(F.struct("key", "value")), 256), nth)
+    names = {"query": F.lit(query), "batch": F.lit(str(batch_id)), "row": row}
+    return messages.withColumn("headers", F.array(*[
+        F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value")) for name, value in names.items()]))
+
+
+def read_once(messages: DataFrame) -> DataFrame:
+    """One of each message with equal headers, as a reader sees a topic to which batches were published again.
+
+    Messages without headers all stay. On a stream, the headers seen are kept as state.
+    """
+    named = messages.where("headers is not null").withColumn("origin", F.to_json("headers")).dropDuplicates(["origin"]).drop("origin")
+    return named.unionByName(messages.where("headers is null"))

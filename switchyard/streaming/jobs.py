@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from switchyard.functions.time import millis_to_timestamp
 from switchyard.operators.decode import customer_rows, decode_risk_events, decode_stop_messages
-from switchyard.operators.messages import distinct_messages, latest_by_key
+from switchyard.operators.messages import LOG_ORDER, MESSAGE_ID, distinct_messages, latest_by_key
+from switchyard.operators.seen import first_sightings
 from switchyard.plans.board.queries import board_of, board_stations_from
 from switchyard.plans.entries.queries import station_totals_of, window_counts_of
 from switchyard.plans.risk.queries import (
@@ -39,12 +40,13 @@ from switchyard.sinks.tables import (
     RUN_COLUMN,
     batch_folder,
     changelog_writer,
+    has_rows,
     is_committed,
     latest_committed,
     replay_changelog,
     run_only,
 )
-from switchyard.sinks.topics import TopicSink, as_messages, publish_batch, publish_stream
+from switchyard.sinks.topics import TopicSink, as_messages, publish_batch, publish_stream, with_origin
 
 RAW = ["timestamp", "key", "value"]
 # State partitions that one customer's scores spread over. A checkpoint is tied to it.
@@ -62,9 +64,9 @@ def _start(writer, checkpoint: str, trigger: dict | None, name: str | None):
 
 
 def start_changelog(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                    mode: str = "update", name: str | None = None) -> StreamingQuery:
-    """Keep a streaming aggregate as a changelog table under ``path``."""
-    return _start(df.writeStream.outputMode(mode).foreachBatch(changelog_writer(path)), checkpoint, trigger, name)
+                    mode: str = "update", name: str | None = None, keys: Sequence[str] | None = None) -> StreamingQuery:
+    """Keep a streaming aggregate as a changelog table under ``path``; with its ``keys``, older batches are merged."""
+    return _start(df.writeStream.outputMode(mode).foreachBatch(changelog_writer(path, keys)), checkpoint, trigger, name)
 
 
 def start_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, rows: int = 20,
@@ -102,11 +104,13 @@ def start_risk_enrichment(changes: DataFrame, risk: DataFrame, sink: TopicSink,
     A stream-stream inner join without time bounds, so either side may come
     first and every matching pair is published once. Streams get no adaptive
     split of uneven keys, so each customer's scores are dealt out over
-    ``SCORE_PARTS`` parts, and each profile is kept in all of them.
+    ``SCORE_PARTS`` parts, and each profile is kept in all of them. Copies of a
+    message are dropped by the offsets seen, so only decoded rows stay in state.
     """
-    scores = decode_risk_events(distinct_messages(risk, RAW)).select(
+    risk, changes = (first_sightings(messages.select(*MESSAGE_ID, *RAW)) for messages in (risk, changes))
+    scores = decode_risk_events(risk).select(
         "customer", "score", F.pmod(F.xxhash64("partition", "offset"), F.lit(SCORE_PARTS)).alias("part"))
-    profiles = customer_birth_years_stream(changes).withColumn(
+    profiles = customer_birth_years_of(changes).withColumn(
         "in_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SCORE_PARTS - 1).cast("long"))))
     joined = scores.join(profiles, (scores["customer"] == profiles["email"]) & (scores["part"] == profiles["in_part"]))
     messages = as_messages(joined, "customer", "customer", "score", "email", "birthYear")
@@ -126,14 +130,14 @@ def start_risk_by_birth_year(published: DataFrame, path: str, checkpoint: str,
     summary = rows.groupBy("birthYear").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("score").cast("double")).alias("avg_score"),
         F.min("score").alias("min_score"), F.max("score").alias("max_score"))
-    return start_changelog(summary, path, checkpoint, trigger, name="risk_by_birth_year")
+    return start_changelog(summary, path, checkpoint, trigger, name="risk_by_birth_year", keys=["birthYear"])
 
 
 def start_latest_profiles(changes: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Upsert table of the current profile per email, as a changelog."""
     rows = customer_rows(distinct_messages(changes, RAW))
-    return start_changelog(latest_profiles_from(rows), path, checkpoint, trigger, name="latest_profiles")
+    return start_changelog(latest_profiles_from(rows), path, checkpoint, trigger, name="latest_profiles", keys=["email"])
 
 
 def start_risk_running_stats(risk: DataFrame, path: str, checkpoint: str, sink: TopicSink | None = None,
@@ -141,7 +145,7 @@ def start_risk_running_stats(risk: DataFrame, path: str, checkpoint: str, sink:
     """Per-customer running score statistics; each batch's changed totals are stored
     and, with a sink, published as JSON keyed by customer."""
     stats = running_stats_of(distinct_messages(risk, RAW))
-    store = changelog_writer(path)
+    store = changelog_writer(path, ["customer"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store(batch, batch_id)
@@ -187,7 +191,11 @@ def latest_history(spark: SparkSession, history: str) -> DataFrame:
 
 def publish_batch_once(spark: SparkSession, messages: DataFrame, sink: TopicSink, topic: str,
                        batch_id: int) -> None:
-    """Publish one micro-batch's messages; with files, a committed batch is not written again."""
+    """Publish one micro-batch's messages; with files, a committed batch is not written again.
+
+    A broker may get a batch twice. Its headers let ``sinks.topics.read_once`` drop the repeats.
+    """
+    messages = with_origin(messages, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
     if sink.kind == "files":
         folder = batch_folder(spark, os.path.join(sink.location, topic), batch_id)
         if is_committed(spark, folder):
@@ -213,10 +221,10 @@ def start_station_table(stop_messages: DataFrame, path: str, checkpoint: str, tr
         "stop_decoding", F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("decoded")).alias("undecodable"))
     stops = decoded.where(F.col("decoded")).drop("decoded")
     table = latest_by_key(stops, ["station_id"], ["stop_id", "offset", "partition"], ["station_name", "order", "line"])
-    query = start_changelog(table, path, checkpoint, trigger, name="station_table")
+    query = start_changelog(table, path, checkpoint, trigger, name="station_table", keys=["station_id"])
     if board_path is None:
         return query
-    start_changelog(board_stations_from(stops), board_path, checkpoint + "-board", trigger, name="board_stations")
+    start_changelog(board_stations_from(stops), board_path, checkpoint + "-board", trigger, name="board_stations", keys=["line", "station_id"])
     return query
 
 
@@ -230,7 +238,7 @@ def start_platform_occupancy(arrivals: DataFrame, path: str, checkpoint: str,
     moves = movements_of(distinct_messages(arrivals, MOVEMENT_INPUT))
     last = latest_by_key(moves, ["line", "station_id", "direction"],
                          ["timestamp", "topic", "partition", "offset", "phase"], ["phase", "train_id", "train_status"])
-    return start_changelog(last, path, checkpoint, trigger, name="platform_occupancy")
+    return start_changelog(last, path, checkpoint, trigger, name="platform_occupancy", keys=["line", "station_id", "direction"])
 
 
 def occupancy_from_changelog(spark: SparkSession, path: str) -> DataFrame:
@@ -262,7 +270,7 @@ def start_turnstile_totals(entries: DataFrame, path: str, checkpoint: str, sink:
                            topic: str = "transit.turnstile.summary", trigger: dict | None = None) -> StreamingQuery:
     """Running entry count per station; each changed total is stored and published as JSON."""
     totals = station_totals_of(distinct_messages(entries, ["station_id"]))
-    store = changelog_writer(path)
+    store = changelog_writer(path, ["STATION_ID"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store(batch, batch_id)
@@ -273,6 +281,50 @@ def start_turnstile_totals(entries: DataFrame, path: str, checkpoint: str, sink:
                   "turnstile_totals")
 
 
+def start_turnstile_table_totals(entries: DataFrame, rows_path: str, path: str, checkpoint: str,
+                                 sink: TopicSink | None = None, topic: str = "transit.turnstile.table",
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """Entry totals of the topic read as a table: a later message takes the place of the one with its key.
+
+    ``rows_path`` keeps the current message of each key with the station it
+    replaced. The totals under ``path`` then change by one more for each new station and one less
+    for each replaced one. Both are changelogs, written in this order, and a
+    batch that breaks off in between goes on from what is stored.
+    """
+    order = ["timestamp", "partition", "offset"]
+    store_rows, store_totals = changelog_writer(rows_path, ["key_timestamp"]), changelog_writer(path, ["STATION_ID"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows_folder = batch_folder(spark, rows_path, batch_id)
+        newest = latest_by_key(batch.select("key_timestamp", *order, "station_id"), ["key_timestamp"], LOG_ORDER)
+        newest = newest.withColumn("replaced", F.lit(None).cast("struct<station_id: bigint>"))
+        if not is_committed(spark, rows_folder) and has_rows(spark, rows_path):
+            first, last = batch.agg(F.min("key_timestamp"), F.max("key_timestamp")).first()
+            before = replay_changelog(spark, rows_path, ["key_timestamp"]).where(F.col("key_timestamp").between(first, last)).select(
+                "key_timestamp", F.struct(*order).alias("place"), F.struct("station_id").alias("old"))
+            newest = newest.join(before, "key_timestamp", "left").where(
+                F.col("place").isNull() | (F.struct(*order) > F.col("place"))).withColumn("replaced", F.col("old")).drop("place", "old")
+        store_rows(newest, batch_id)
+        if is_committed(spark, batch_folder(spark, path, batch_id)):
+            return
+        moved = spark.read.parquet(rows_folder)
+        changes = moved.select(F.col("station_id").alias("STATION_ID"), F.lit(1).alias("change")).union(
+            moved.where("replaced is not null").select("replaced.station_id", F.lit(-1))).groupBy("STATION_ID").agg(
+            F.sum("change").alias("change")).where("change != 0")
+        if has_rows(spark, path):
+            totals = replay_changelog(spark, path, ["STATION_ID"])
+            changes = changes.join(totals, changes["STATION_ID"].eqNullSafe(totals["STATION_ID"]), "left").select(
+                changes["STATION_ID"], (F.coalesce("COUNT", F.lit(0)) + F.col("change")).alias("COUNT"))
+        else:
+            changes = changes.withColumnRenamed("change", "COUNT")
+        store_totals(changes, batch_id)
+        if sink is not None:
+            stored = spark.read.parquet(batch_folder(spark, path, batch_id))
+            publish_batch_once(spark, as_messages(stored, "STATION_ID", "STATION_ID", "COUNT"), sink, topic, batch_id)
+    return _start(entries.writeStream.foreachBatch(write), checkpoint, trigger, "turnstile_table_totals")
+
+
 def start_window_counts(entries: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Fifteen-minute entry counts per station, updated however late a message is."""

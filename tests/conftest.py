@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from switchyard.session import DEFAULT_CONF
 from tests.support import duck, scale_dir
 
 
@@ -22,6 +23,7 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"])
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
         .config("spark.sql.warehouse.dir", scratch + "/warehouse")
         .getOrCreate()

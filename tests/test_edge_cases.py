@@ -302,6 +302,8 @@ RISK_VALUES = [
     (b'{"customer":"a@x","score":1.5,"riskDate":"d"} and more', None, None, "bad_json"),
     (b'{"customer":"a@x","score":1.5,"riskDate":"d"}{"customer":"b@x"}', None, None, "bad_json"),
     (b'{"customer":"a@x","score":1.5,"riskDate":"d"},{"customer":"b@x"}', None, None, "bad_json"),
+    (b'{"customer":"a@x","score":1.5,"riskDate":"d"}]} junk', None, None, "bad_json"),
+    (b'{"customer":"a@x","score":1.5,"riskDate":"d"}],"x":[2', None, None, "bad_json"),
     (b"{'customer':'a@x','score':1.5,'riskDate':'d'}", None, None, "bad_json"),
     (b'{"customer":"a@x","score":NaN,"riskDate":"d"}', None, None, "bad_json"),
     (b'{"customer":"a@x","score":"NaN","riskDate":"d"}', "a@x", None, "bad_score"),
@@ -329,13 +331,25 @@ def test_change_documents_must_be_standard_json(spark):
 
     # Made-up profile documents.
     profile = b'{"email":"a@x","birthDay":"1950-01-02"}'
-    documents = {profile: None, profile + b" tail": "bad_document", profile.replace(b'"', b"'"): "bad_document",
+    documents = {profile: None, profile + b" tail": "bad_document", profile + b"]} junk": "bad_document",
+                 profile + b'],"x":[2': "bad_document", profile.replace(b'"', b"'"): "bad_document",
                  b'{"email":"a@x","birthDay":"\xff"}': "bad_document", b"{}": "not_customer"}
     values = [json.dumps({"key": "Q", "zSetEntries": [{"element": base64.b64encode(d).decode(), "score": 0}]}).encode()
               for d in documents]
-    df = spark.createDataFrame(list(enumerate([*values, values[0] + b"]"])), "offset long, value binary")
+    tails = [b"]", b"]} junk", b'],"x":[2']
+    df = spark.createDataFrame(list(enumerate([*values, *[values[0] + tail for tail in tails]])), "offset long, value binary")
     got = {r["offset"]: r["reason"] for r in decode_change_feed(df).collect()}
-    assert got == dict(enumerate([*documents.values(), "bad_json"]))
+    assert got == dict(enumerate([*documents.values(), *["bad_json"] * len(tails)]))
+
+
+def test_stop_messages_must_be_standard_json(spark):
+    from switchyard.operators.decode import decode_stop_messages
+
+    stop = b'{"stop_id":1,"station_id":2,"station_name":"A"}'
+    values = [stop, stop + b"]} junk", stop + b'],"x":[2', stop[:-1]]
+    df = spark.createDataFrame(list(enumerate(values)), "offset long, value binary")
+    got = {r["offset"]: r["decoded"] for r in decode_stop_messages(df).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: False}
 
 
 def test_long_chains_of_lines_are_one_component(spark):

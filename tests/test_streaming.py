@@ -17,8 +17,9 @@ from switchyard.plans.risk import queries as risk
 from switchyard.plans.stations import queries as stations
 from switchyard.plans.trains import queries as trains
 from switchyard.plans.weather import queries as weather
-from switchyard.sinks.tables import compact_changelog, replay_changelog
-from switchyard.sinks.topics import TopicSink, read_published
+from switchyard.operators.seen import first_sightings, with_offsets
+from switchyard.sinks.tables import compact_changelog, merge_batches, replay_changelog, run_folders
+from switchyard.sinks.topics import TopicSink, read_once, read_published, with_origin
 from switchyard.streaming import jobs
 from tests.support import normalized, spark_rows
 
@@ -289,3 +290,51 @@ def test_topic_family_by_pattern(spark, sf_small, work):
     assert got.where(~F.col("topic").startswith("transit.station.arrivals.")).count() == 0
     assert open_stream(spark, TopicSource("files", f"{work}/other", file_glob="*.parquet"), weather.schema,
                        pattern=r"transit\.station\.arrivals\..+").isStreaming
+
+
+def test_table_totals_stream_equals_batch_and_publishes_once(spark, sf_small, work):
+    landing = Landing(spark, sf_small, "turnstile_entries", f"{work}/entries", parts=3)
+    sink = TopicSink("files", f"{work}/topics")
+    for _ in range(3):
+        landing.land_next()
+        _run(lambda: jobs.start_turnstile_table_totals(_stream(spark, landing), f"{work}/rows", f"{work}/totals", f"{work}/ck", sink, trigger=ONCE))
+        so_far = spark.read.option("recursiveFileLookup", "true").parquet(landing.folder)
+        totals = replay_changelog(spark, f"{work}/totals", ["STATION_ID"]).where("COUNT > 0")
+        assert spark_rows(totals.select("STATION_ID", "COUNT")) == spark_rows(entries.table_count_of(so_far.dropDuplicates(["topic", "partition", "offset"])))
+    published = read_published(spark, sink, "transit.turnstile.table")
+    assert read_once(published.union(published)).count() == published.count()
+
+
+def test_equal_messages_of_one_batch_all_stay(spark):
+    rows = spark.createDataFrame([("a", "1"), ("a", "1"), (None, "2")], "key string, value string")
+    sent = [with_origin(rows.repartition(parts), "q", batch) for parts, batch in ((1, 0), (3, 0), (2, 1))]
+    assert read_once(sent[0].union(sent[1])).count() == 3
+    assert read_once(sent[0].union(sent[2])).count() == 6
+
+
+def test_changelogs_merge_their_batches(spark, work):
+    """Made-up totals of three keys over seventy batches, read from a few folders."""
+    folder = f"{work}/log/run=000000-q"
+    for batch in range(70):
+        spark.createDataFrame([(f"k{batch % 3}", batch)], "k string, total long").coalesce(1).write.parquet(f"{folder}/batch_id={batch}")
+        merge_batches(spark, f"{work}/log", "run=000000-q", batch, ["k"])
+    assert len(run_folders(spark, f"{work}/log", "run=000000-q")) == 1 + 6
+    assert spark_rows(replay_changelog(spark, f"{work}/log", ["k"])) == [("k0", 69), ("k1", 67), ("k2", 68)]
+    compact_changelog(spark, f"{work}/log", ["k"])
+    spark.createDataFrame([("k1", 70)], "k string, total long").write.parquet(f"{folder}/batch_id=70")
+    assert spark_rows(replay_changelog(spark, f"{work}/log", ["k"])) == [("k0", 69), ("k1", 70), ("k2", 68)]
+
+
+def test_offsets_seen_are_kept_as_intervals(spark, work):
+    import numpy as np
+
+    starts, ends = with_offsets(np.array([5, 20]), np.array([8, 21]), np.array([8, 4, 30, 19, 9]))
+    assert (starts.tolist(), ends.tolist()) == ([4, 19, 30], [10, 21, 31])
+    schema = "topic string, partition int, offset long"
+    for part, offsets in enumerate([[0, 1, 1, 2, 5], [2, 3, 5, 4, 7], [6, 7, 0, 8]]):
+        spark.createDataFrame([("t", 0, o) for o in offsets] + [("u", 0, part)], schema).write.parquet(f"{work}/in/{part}")
+        stream = first_sightings(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/in"))
+        _run(lambda: stream.writeStream.option("checkpointLocation", f"{work}/ck").trigger(**ONCE).format("parquet").start(f"{work}/out"))
+    assert spark_rows(spark.read.parquet(f"{work}/out")) == [("t", 0, i) for i in range(9)] + [("u", 0, i) for i in range(3)]
+    state = spark.read.format("statestore").option("stateVarName", "seen").load(f"{work}/ck").select("value.*").collect()
+    assert sorted((row["starts"], row["ends"]) for row in state) == [([0], [3]), ([0], [9])]
