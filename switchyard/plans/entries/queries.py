@@ -73,11 +73,11 @@ def table_count_changes_of(entry_rows: DataFrame) -> DataFrame:
     """
     minute = F.date_trunc("minute", "timestamp")
     last = latest_by_key(entry_rows.withColumn("minute", minute), ["key_timestamp", "minute"], LOG_ORDER, ["station_id"])
-    replaced = F.lag("station_id").over(Window.partitionBy("key_timestamp").orderBy("minute"))
-    begun = F.row_number().over(Window.partitionBy("key_timestamp").orderBy("minute")) == 1
-    moves = last.select("minute", F.inline(F.array(
-        F.struct(F.col("station_id").alias("STATION_ID"), F.lit(1).alias("change"), F.lit(True).alias("counts")),
-        F.struct(replaced, F.lit(-1), ~begun)))).where("counts")
+    by_key = Window.partitionBy("key_timestamp").orderBy("minute")
+    rows = last.select("minute", "station_id", F.lag("station_id").over(by_key).alias("replaced"), F.row_number().over(by_key).alias("nth"))
+    moves = rows.select("minute", F.inline(F.array(*[
+        F.struct(F.col(station).alias("STATION_ID"), F.lit(change).alias("change"), (F.col("nth") > since).alias("counts"))
+        for station, change, since in (("station_id", 1, 0), ("replaced", -1, 1))]))).where("counts")
     changes = moves.groupBy("minute", "STATION_ID").agg(F.sum("change").alias("change")).where("change != 0")
     so_far = Window.partitionBy("STATION_ID").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     return changes.select("minute", "STATION_ID", F.sum("change").over(so_far).alias("COUNT"))

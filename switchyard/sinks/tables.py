@@ -212,3 +212,9 @@ def load_checked(df: DataFrame, table: str, violations: DataFrame) -> None:
     copy = f"{table}_{uuid.uuid4().hex}"
     df.write.saveAsTable(copy)
     df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {copy}")
+
+
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table that keeps every batch in a folder of its own, without batches that broke off."""
+    runs = sorted(folders_in(spark, path, f"{RUN_COLUMN}="))
+    return _read_folders(spark, path, [folder for run in runs for folder in run_folders(spark, path, run)]).drop(RUN_COLUMN, BATCH_COLUMN)

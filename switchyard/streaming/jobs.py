@@ -24,7 +24,7 @@ from switchyard.functions.time import millis_to_timestamp
 from switchyard.operators.decode import customer_rows, decode_risk_events, decode_stop_messages
 from switchyard.operators.messages import LOG_ORDER, MESSAGE_ID, distinct_messages, latest_by_key
 from switchyard.operators.seen import first_sightings
-from switchyard.plans.board.queries import board_of, board_stations_from
+from switchyard.plans.board.queries import BOARD_COLUMNS, board_of, board_stations_from
 from switchyard.plans.entries.queries import station_totals_of, window_counts_of
 from switchyard.plans.risk.queries import (
     customer_birth_years_of,
@@ -43,6 +43,7 @@ from switchyard.sinks.tables import (
     has_rows,
     is_committed,
     latest_committed,
+    merge_batches,
     replay_changelog,
     run_only,
 )
@@ -51,6 +52,8 @@ from switchyard.sinks.topics import TopicSink, as_messages, publish_batch, publi
 RAW = ["timestamp", "key", "value"]
 # State partitions that one customer's scores spread over. A checkpoint is tied to it.
 SCORE_PARTS = 16
+# The one writer of a stored board.
+BOARD_RUN = "000000-board"
 ENRICHED_SCHEMA = "customer string, score float, email string, birthYear string"
 
 
@@ -366,14 +369,45 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(path, f"{RUN_COLUMN}={run}", f"{BATCH_COLUMN}={batch_id}"))
 
 
+def table_or_none_yet(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """A changelog's table, or an empty one of ``schema`` before its first batch."""
+    return replay_changelog(spark, path, keys) if has_rows(spark, path) else spark.createDataFrame([], schema)
+
+
 def status_board_from_changelogs(spark: SparkSession, board_stations: str, occupancy: str, totals: str,
                                  weather: str) -> DataFrame:
-    """The board from the stored outputs of its four streams, by line and order."""
-    stations = replay_changelog(spark, board_stations, ["line", "station_id"])
-    platforms = occupancy_from_changelog(spark, occupancy)
-    counts = replay_changelog(spark, totals, ["STATION_ID"])
-    latest = latest_batch(spark, weather)
-    return board_of(stations, platforms, counts, latest).orderBy("line", "order", "station_id")
+    """The board from the stored outputs of its four streams, by line and order.
+
+    A stream that has stored nothing yet leaves the defaults: empty platforms, no entries, 70 degrees and sunny.
+    """
+    stations = table_or_none_yet(spark, board_stations, ["line", "station_id"],
+                                 "line string, station_id long, station_name string, order int")
+    platforms = table_or_none_yet(spark, occupancy, ["line", "station_id", "direction"],
+                                  "line string, station_id long, direction string, phase int, train_id string, train_status string")
+    counts = table_or_none_yet(spark, totals, ["STATION_ID"], "STATION_ID long, COUNT long")
+    latest = latest_batch(spark, weather) if has_rows(spark, weather) else current_weather_of(
+        spark.createDataFrame([], "temperature float, status string, timestamp timestamp, partition int, offset long"))
+    return board_of(stations, platforms.where("phase = 1"), counts, latest).orderBy("line", "order", "station_id")
+
+
+def refresh_board(board: DataFrame, path: str) -> DataFrame:
+    """Bring the board stored under ``path`` up to date and return the rows that changed.
+
+    Only these are written, as the next batch of a changelog, so displays that
+    apply each batch show the whole board. Nothing is written where nothing changed.
+    """
+    spark = board.sparkSession
+    if has_rows(spark, path):
+        stored = replay_changelog(spark, path, ["line", "station_id"])
+        board = board.select(BOARD_COLUMNS).exceptAll(stored.select(BOARD_COLUMNS))
+        if board.isEmpty():
+            return board
+    last = latest_committed(spark, path)
+    number = last[1] + 1 if last else 0
+    folder = f"{path}/{RUN_COLUMN}={BOARD_RUN}/{BATCH_COLUMN}={number}"
+    board.select(BOARD_COLUMNS).write.mode("append").parquet(folder)
+    merge_batches(spark, path, f"{RUN_COLUMN}={BOARD_RUN}", number, ["line", "station_id"])
+    return spark.read.parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

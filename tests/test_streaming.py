@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from switchyard.plans.entries import queries as entries
@@ -18,9 +19,9 @@ from switchyard.plans.stations import queries as stations
 from switchyard.plans.trains import queries as trains
 from switchyard.plans.weather import queries as weather
 from switchyard.operators.seen import first_sightings, with_offsets
-from switchyard.sinks.tables import compact_changelog, merge_batches, replay_changelog, run_folders
+from switchyard.sinks.tables import compact_changelog, landed_rows, merge_batches, replay_changelog, run_folders
 from switchyard.sinks.topics import TopicSink, read_once, read_published, with_origin
-from switchyard.streaming import jobs
+from switchyard.streaming import jobs, landing, state
 from tests.support import normalized, spark_rows
 
 ONCE = {"availableNow": True}
@@ -338,3 +339,58 @@ def test_offsets_seen_are_kept_as_intervals(spark, work):
     assert spark_rows(spark.read.parquet(f"{work}/out")) == [("t", 0, i) for i in range(9)] + [("u", 0, i) for i in range(3)]
     state = spark.read.format("statestore").option("stateVarName", "seen").load(f"{work}/ck").select("value.*").collect()
     assert sorted((row["starts"], row["ends"]) for row in state) == [([0], [3]), ([0], [9])]
+
+
+def test_board_shows_defaults_first_and_then_stores_changes_only(spark, work):
+    """Made-up stations and one train."""
+    tables = [f"{work}/{name}" for name in ("stations", "occupancy", "totals", "weather")]
+
+    def store(table, batch, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{work}/{table}/run=000000-q/batch_id={batch}")
+
+    assert jobs.status_board_from_changelogs(spark, *tables).count() == 0
+    store("stations", 0, [("red", 1, "A", 1), ("blue", 2, "B", None)], "line string, station_id long, station_name string, order int")
+    board = jobs.status_board_from_changelogs(spark, *tables)
+    assert [(r["train_a"], r["entries"], r["temperature"], r["weather"]) for r in board.collect()] == [("---", 0, 70, "Sunny")] * 2
+    assert jobs.refresh_board(board, f"{work}/board").count() == 2
+    assert jobs.refresh_board(board, f"{work}/board").count() == 0
+    store("occupancy", 0, [("red", 1, "a", 1, "RL1", "in_service")],
+          "line string, station_id long, direction string, phase int, train_id string, train_status string")
+    board = jobs.status_board_from_changelogs(spark, *tables)
+    assert [r["train_a"] for r in jobs.refresh_board(board, f"{work}/board").collect()] == ["RL1"]
+    assert spark_rows(replay_changelog(spark, f"{work}/board", ["line", "station_id"]).select(board.columns)) == spark_rows(board)
+
+
+def test_saved_state_is_the_running_count(spark, sf_small, work):
+    landing = Landing(spark, sf_small, "turnstile_entries", f"{work}/entries", parts=1)
+    landing.land_next()
+    _run(lambda: jobs.start_turnstile_totals(_stream(spark, landing), f"{work}/totals", f"{work}/ck", trigger=ONCE))
+    assert spark_rows(state.saved_counts(spark, f"{work}/ck")) == spark_rows(entries.turnstile_summary(spark, sf_small))
+    sizes = state.state_by_partition(spark, f"{work}/ck")
+    assert sizes.where(F.col("name") == state.AGGREGATE).agg(F.sum("keys")).first()[0] == entries.turnstile_summary(spark, sf_small).count()
+
+
+@pytest.mark.parametrize("done", range(4))
+def test_checked_landing_recovers_wherever_it_breaks_off(spark, work, done):
+    """Two made-up messages of each kind, one without a required field."""
+    rows = {"weather_readings": ("temperature float, status string", [(50.0, "sunny"), (None, "sunny")]),
+            "turnstile_entries": ("station_id long, station_name string", [(1, "A"), (1, None)]),
+            "arrivals": ("station_id long, train_id string, direction string, line string, train_status string",
+                         [(1, "RL1", "a", "red", "in_service"), (1, "RL1", "a", "red", None)])}
+    topics = {}
+    for kind, (fields, values) in rows.items():
+        schema = f"topic string, partition int, offset long, key_timestamp long, {fields}"
+        spark.createDataFrame([(kind, 0, i, i, *row) for i, row in enumerate(values)], schema).write.parquet(f"{work}/in/{kind}")
+        topics[kind] = spark.readStream.schema(schema).parquet(f"{work}/in/{kind}")
+    steps = landing.landing_steps(f"{work}/out", {kind: stream.columns for kind, stream in topics.items()})
+
+    def break_off(batch, batch_id):
+        raise RuntimeError("made-up crash")
+
+    with pytest.raises(StreamingQueryException):
+        landing.start_checked_landing(topics, f"{work}/out", f"{work}/ck", ONCE, [*steps[:done], break_off]).awaitTermination()
+    _run(lambda: landing.start_checked_landing(topics, f"{work}/out", f"{work}/ck", ONCE))
+    found = landing.landed_in({kind: landed_rows(spark, f"{work}/out/{kind}") for kind in topics}, landed_rows(spark, f"{work}/out/quarantine"))
+    missing = {"weather_readings": "temperature", "turnstile_entries": "station_name", "arrivals": "train_status"}
+    assert sorted((r["topic"], r["offset"], r["landed_in"], *r["violations"]) for r in found.collect()) == sorted(
+        row for kind in topics for row in ((kind, 0, "clean"), (kind, 1, "quarantine", missing[kind])))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from switchyard.operators.decode import decode_stop_messages
+from switchyard.operators.materialize import settle
+from switchyard.operators.messages import latest_by_key
 from switchyard.plans.board import queries as board
 from switchyard.plans.board import reference_sql as board_sql
 from switchyard.plans.entries import queries as entries
@@ -18,11 +22,15 @@ from switchyard.plans.stations import queries as stations
 from switchyard.plans.stations import reference_sql as stations_sql
 from switchyard.plans.text import queries as text
 from switchyard.plans.text import reference_sql as text_sql
+from switchyard.plans.entries.queries import station_totals_of
 from switchyard.plans.trains import queries as trains
 from switchyard.plans.trains import reference_sql as trains_sql
+from switchyard.plans.trains.queries import MOVEMENT_INPUT, movements_of, occupancy_of
 from switchyard.plans.weather import queries as weather
 from switchyard.plans.weather import reference_sql as weather_sql
-from tests.support import assert_same
+from switchyard.plans.weather.queries import current_weather_of
+from switchyard.sources.tables import read_messages
+from tests.support import assert_same, spark_rows
 
 CASES = [
     (stations.station_table_stream, stations_sql.STATION_TABLE_SQL),
@@ -51,6 +59,7 @@ CASES = [
     (trains.arrivals_landing, trains_sql.ARRIVALS_LANDING_SQL),
     (entries.turnstile_summary, entries_sql.TURNSTILE_SUMMARY_SQL),
     (entries.turnstile_table_count, entries_sql.TURNSTILE_TABLE_COUNT_SQL),
+    (entries.turnstile_totals_changelog, entries_sql.TURNSTILE_TOTALS_CHANGELOG_SQL),
     (entries.hourly_station_entries, entries_sql.HOURLY_STATION_ENTRIES_SQL),
     (entries.turnstile_window_counts, entries_sql.TURNSTILE_WINDOW_COUNTS_SQL),
     (entries.busiest_stations_daily, entries_sql.BUSIEST_STATIONS_DAILY_SQL),
@@ -82,3 +91,21 @@ def test_matches_sql(spark, sf_small, con_small, job, statement):
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, con_odd, job, statement):
     assert_same(job(spark, odd_dir), con_odd, statement)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_board_updates_add_up_to_the_board_at_any_hour(spark, folder, request):
+    base_dir = request.getfixturevalue(folder)
+    updates, _ = settle(board.status_board_updates(spark, base_dir))
+    hours = sorted(row[0] for row in updates.select("refreshed_at").distinct().collect())
+    assert len(hours) > 100
+    for hour in (hours[0], hours[2], hours[60], hours[-1]):
+        def until(table, columns):
+            return read_messages(spark, base_dir, table, ["timestamp", *columns]).where(F.col("timestamp") < F.lit(hour))
+        expected = board.board_of(
+            board.board_stations_from(decode_stop_messages(until("stop_messages", ["value"])).where("decoded")),
+            occupancy_of(movements_of(until("arrivals", MOVEMENT_INPUT))),
+            station_totals_of(until("turnstile_entries", ["station_id"])),
+            current_weather_of(until("weather_readings", ["temperature", "status"]).where("temperature is not null and status is not null")))
+        shown = latest_by_key(updates.where(F.col("refreshed_at") <= F.lit(hour)), ["line", "station_id"], ["refreshed_at"])
+        assert spark_rows(shown.select(*board.BOARD_COLUMNS)) == spark_rows(expected.select(*board.BOARD_COLUMNS))
