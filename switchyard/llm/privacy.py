@@ -25,6 +25,8 @@ TERM = r"\p{L}[\p{L}'-]{2,}"
 TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
 # Share of a value's information that a term must carry to be generalised, and to be removed.
 GENERALISE_AT, REMOVE_AT = 0.6, 0.9
+# The most frequent terms that every task knows, to leave them out early where they can't matter. Others are left out later.
+COMMON_TERMS = 10_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -93,11 +95,11 @@ def _terms_nearby(found: DataFrame) -> DataFrame:
     ).where("term != ''")
 
 
-def _terms_of(rows: DataFrame) -> DataFrame:
-    """``row, term``: every different term of each text, in lower case."""
+def _terms_of(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``term``: every different term of each text, in lower case."""
     found = F.regexp_extract_all("text", F.lit(TERM_OR_EMAIL), 0)
     lowered = F.array_distinct(F.transform(F.array_distinct(found), F.lower))
-    return rows.select("row", F.explode(lowered).alias("term")).where(~F.contains("term", F.lit("@")))
+    return rows.select(*columns, F.explode(lowered).alias("term")).where(~F.contains("term", F.lit("@")))
 
 
 def _term_places(rows: DataFrame) -> DataFrame:
@@ -127,23 +129,29 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
         F.min(F.xxhash64("before", "after")).alias("passage")))
     entities, _ = settle(values.groupBy("entity").agg(
         F.count("*").alias("rows_of"), (F.min("passage") != F.max("passage")).alias("recurs")))
+    total, (count,) = settle(rows.agg(F.count("*").alias("total")), F.max("total"))
+    # Each task sends a term once, with the number of its texts.
+    frequency, _ = settle(_terms_of(rows).groupBy("term").agg(F.count("*").alias("rows_with")))
+    # A term in more texts than this can't carry enough of a value's information, however often they meet.
+    most_rows = F.pow(F.lit(float(count)), 1 - GENERALISE_AT) * F.pow("value.rows_of", GENERALISE_AT) * (1 + 1e-9)
+    common = F.broadcast(frequency.orderBy(F.desc("rows_with"), "term").limit(COMMON_TERMS))
     # Only values in different surroundings can have terms in common with them, which leaves out most texts.
-    recurring, _ = settle(values.join(entities.where("recurs"), "entity", "left_semi"))
-    holders = rows.join(recurring.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
-    shared = recurring.join(_terms_of(holders), "row").groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.min("passage").alias("least"), F.max("passage").alias("most")).where("least != most")
+    recurring = values.join(entities.where("recurs"), "entity").groupBy("row").agg(
+        F.collect_list(F.struct("entity", "passage", "rows_of")).alias("values"))
+    holders = rows.select("row", "text").join(recurring, "row").dropDuplicates(["row"])
+    shared = _terms_of(holders, "values").join(common, "term", "left").select(
+        "term", "rows_with", F.explode("values").alias("value")).where(
+        F.col("rows_with").isNull() | (F.col("rows_with") <= most_rows)).groupBy("value.entity", "term").agg(
+        F.count("*").alias("together"), F.min("value.passage").alias("least"), F.max("value.passage").alias("most")).where("least != most")
     pairs, _ = settle(close.drop("passages").union(shared.drop("least", "most")).groupBy("entity", "term").agg(
         F.max("together").alias("together")))
-    used = _terms_of(rows)
-    frequency = used.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("rows_with"))
-    total = rows.agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("rows_of"))
     mutual = F.log2(F.col("together") * F.col("total") / (F.col("rows_of") * F.greatest("rows_with", "together")))
     telling, _ = settle(
         pairs.join(frequency, "term").join(entities, "entity").join(total, F.lit(True))  # one row
         .where("rows_of < total").select("term", (mutual / information).alias("share"))
         .where(F.col("share") >= GENERALISE_AT).groupBy("term").agg(F.max("share").alias("share")))
-    wanted, _ = settle(used.join(telling, "term", "left_semi").select("row").distinct())
+    wanted, _ = settle(_terms_of(rows, "row").join(telling, "term", "left_semi").select("row").distinct())
     return _term_places(rows.join(wanted, "row", "left_semi").dropDuplicates(["row"])).join(telling, "term").select("row", "start", "end", "share")
 
 
