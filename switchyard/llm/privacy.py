@@ -26,7 +26,7 @@ TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
 # Share of a value's information that a term must carry to be generalised, and to be removed.
 GENERALISE_AT, REMOVE_AT = 0.6, 0.9
 # The most frequent terms that every task knows, to leave them out early where they can't matter. Others are left out later.
-COMMON_TERMS = 10_000
+COMMON_TERMS = 50_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -134,12 +134,12 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     frequency, _ = settle(_terms_of(rows).groupBy("term").agg(F.count("*").alias("rows_with")))
     # A term in more texts than this can't carry enough of a value's information, however often they meet.
     most_rows = F.pow(F.lit(float(count)), 1 - GENERALISE_AT) * F.pow("value.rows_of", GENERALISE_AT) * (1 + 1e-9)
-    common = F.broadcast(frequency.orderBy(F.desc("rows_with"), "term").limit(COMMON_TERMS))
+    common, _ = settle(frequency.orderBy(F.desc("rows_with"), "term").limit(COMMON_TERMS))
     # Only values in different surroundings can have terms in common with them, which leaves out most texts.
     recurring = values.join(entities.where("recurs"), "entity").groupBy("row").agg(
         F.collect_list(F.struct("entity", "passage", "rows_of")).alias("values"))
     holders = rows.select("row", "text").join(recurring, "row").dropDuplicates(["row"])
-    shared = _terms_of(holders, "values").join(common, "term", "left").select(
+    shared = _terms_of(holders, "values").join(F.broadcast(common), "term", "left").select(
         "term", "rows_with", F.explode("values").alias("value")).where(
         F.col("rows_with").isNull() | (F.col("rows_with") <= most_rows)).groupBy("value.entity", "term").agg(
         F.count("*").alias("together"), F.min("value.passage").alias("least"), F.max("value.passage").alias("most")).where("least != most")
@@ -151,8 +151,11 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
         pairs.join(frequency, "term").join(entities, "entity").join(total, F.lit(True))  # one row
         .where("rows_of < total").select("term", (mutual / information).alias("share"))
         .where(F.col("share") >= GENERALISE_AT).groupBy("term").agg(F.max("share").alias("share")))
-    wanted, _ = settle(_terms_of(rows, "row").join(telling, "term", "left_semi").select("row").distinct())
-    return _term_places(rows.join(wanted, "row", "left_semi").dropDuplicates(["row"])).join(telling, "term").select("row", "start", "end", "share")
+    # Most terms of a text are common ones that reveal nothing, and stay in their task.
+    idle = F.broadcast(common.select("term").join(telling, "term", "left_anti"))
+    wanted, _ = settle(_terms_of(rows, "row").join(idle, "term", "left_anti").join(telling, "term", "left_semi").select("row").distinct())
+    places = _term_places(rows.join(wanted, "row", "left_semi").dropDuplicates(["row"])).join(idle, "term", "left_anti")
+    return places.join(telling, "term").select("row", "start", "end", "share")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
