@@ -27,6 +27,8 @@ TERM_OR_EMAIL = f"{PATTERNS['email']}|{TERM}"
 GENERALISE_AT, REMOVE_AT = 0.6, 0.9
 # The most frequent terms that every task knows, to leave them out early where they can't matter. Others are left out later.
 COMMON_TERMS = 50_000
+# Revealing terms that every task may know. Where there are more, texts and terms are joined by a shuffle.
+KNOWN_TERMS = 1_000_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -147,10 +149,12 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
         F.max("together").alias("together")))
     information = F.log2(F.col("total") / F.col("rows_of"))
     mutual = F.log2(F.col("together") * F.col("total") / (F.col("rows_of") * F.greatest("rows_with", "together")))
-    telling, _ = settle(
+    telling, (found_terms,) = settle(
         pairs.join(frequency, "term").join(entities, "entity").join(total, F.lit(True))  # one row
         .where("rows_of < total").select("term", (mutual / information).alias("share"))
-        .where(F.col("share") >= GENERALISE_AT).groupBy("term").agg(F.max("share").alias("share")))
+        .where(F.col("share") >= GENERALISE_AT).groupBy("term").agg(F.max("share").alias("share")), F.count("*"))
+    if found_terms <= KNOWN_TERMS:
+        telling = F.broadcast(telling)
     # Most terms of a text are common ones that reveal nothing, and stay in their task.
     idle = F.broadcast(common.select("term").join(telling, "term", "left_anti"))
     wanted, _ = settle(_terms_of(rows, "row").join(idle, "term", "left_anti").join(telling, "term", "left_semi").select("row").distinct())
