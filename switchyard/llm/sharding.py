@@ -37,10 +37,10 @@ def shard_documents(docs: DataFrame, max_bytes: int = 64 << 20, id_col: str = "d
 def write_shards(docs: DataFrame, path: str, max_bytes: int = 64 << 20, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Write ``docs`` below ``path``, one folder ``shard=b<bits>`` for each shard."""
-    hashed = docs.withColumn("hash_bits", _hash_bits(docs, id_col, text_col))
-    sizes = hashed.select("hash_bits", F.coalesce(F.octet_length(docs[text_col]), F.lit(0)).cast("long").alias("n_bytes"))
+    hashed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), _hash_bits(docs, id_col, text_col).alias("hash_bits"))
+    sizes = hashed.select("hash_bits", F.coalesce(F.octet_length(F.col("row")[text_col]), F.lit(0)).cast("long").alias("n_bytes"))
     placed = _located(hashed, shard_directory(settle(sizes)[0], max_bytes))
-    placed.select(*docs.columns, F.concat(F.lit("b"), "shard").alias("shard")).repartition("shard").write.partitionBy(
+    placed.select("row.*", F.concat(F.lit("b"), "shard").alias("shard")).repartition("shard").write.partitionBy(
         "shard").parquet(path)
 
 

@@ -161,7 +161,7 @@ def chain_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """
     reviewed = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label")).dropna()
     sample = F.broadcast(reviewed.orderBy(F.xxhash64("labelled_id"), "label").limit(SAMPLE_ROWS))
-    texts = docs.join(sample, docs[id_col] == sample["labelled_id"]).select(docs[text_col].alias("text"), "label")
+    texts = docs.join(sample, docs[id_col] == sample["labelled_id"]).select(docs[text_col].alias("text"), sample["label"])
     named = F.lower(F.coalesce("text", F.lit(""))).rlike(r"\b(" + "|".join(NAME_CALLING) + r")\b")
     return fit_chain(texts.select("text", (F.col("label") * named.cast("int")).alias("name_calling"),
                                   F.col("label").alias("toxic")), ["name_calling", "toxic"])

@@ -93,8 +93,8 @@ def test_shards_stay_within_their_limit_and_only_split_when_over(spark, tmp_path
     for shard in held:
         if shard:  # its parent was too large, or it would not have split
             assert sum(n for s, n in held.items() if s.startswith(shard[:-1])) > 1000
-    write_shards(docs, str(tmp_path / "shards"), max_bytes=1000)
-    stored = spark.read.parquet(str(tmp_path / "shards"))
+    write_shards(docs.withColumn("depth", docs["doc_id"]), str(tmp_path / "shards"), max_bytes=1000)
+    stored = spark.read.parquet(str(tmp_path / "shards")).where("depth = doc_id")
     assert stored.count() == len(rows) and stored.select("shard").distinct().count() == len(held)
 
 
@@ -195,7 +195,7 @@ def test_toxicity_is_learned_from_labels(spark):
     # Made-up documents; the toxic ones use an insult or an invented slur.
     rows = [(i, words(i, 40) + (" you " + made.choice(["idiot", "trash", "grumblot"]) if i % 5 == 0 else "")) for i in range(800)]
     rows += [(900, None), (901, "")]
-    docs = frame(spark, rows)
+    docs = frame(spark, rows).selectExpr("*", "'own' as label")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(500, None)], "doc_id long, toxic int")
     chain = chain_from_labels(docs, labels)
     rejected = {r["doc_id"] for r in toxicity(docs, chain).where("rejected").collect()}
