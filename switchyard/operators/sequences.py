@@ -154,3 +154,24 @@ def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
     joined = rows.join(carry.drop("_first"), [*keys, "_bucket"], "left")
     nxt = F.when(F.col("_last"), F.col("_carry")).otherwise(F.col("_next"))
     return joined.select(*df.columns, *[nxt[c].alias(prefix + c) for c in columns])
+
+
+def last_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, n: int, bucket: Column,
+                out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the last ``n`` rows up to and including this one, by ``order``, oldest first.
+
+    Bucketed like ``previous_in_order``. The last ``n`` values before a bucket
+    come from the key's last ``n`` buckets with rows, each of which passes on ``n`` values at most.
+    ``value`` must not be null; wrap what may be null in a struct.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(1 - n, 0)
+    rows = rows.withColumn("_inside", F.collect_list("_v").over(inside))
+    backwards = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).desc() for c in order])
+    ends = rows.withColumn("_end", F.row_number().over(backwards)).where(F.col("_end") == 1)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-n, -1)
+    carry = ends.select(*keys, "_bucket", F.flatten(F.collect_list("_inside").over(before)).alias("_carry"))
+    joined = rows.join(carry, [*keys, "_bucket"], "left")
+    values = F.concat(F.coalesce("_carry", F.array().cast(rows.schema["_inside"].dataType)), "_inside")
+    return joined.select(*df.columns, F.slice(values, F.greatest(F.size(values) - n, F.lit(0)) + 1, n).alias(out))

@@ -19,8 +19,8 @@ from switchyard.operators.decode import (
     decode_risk_events,
 )
 from switchyard.operators.materialize import settle
-from switchyard.operators.messages import LOG_ORDER, distinct_messages, latest_by_key, ordering
-from switchyard.operators.sequences import next_in_order, previous_in_order, running_count
+from switchyard.operators.messages import LOG_ORDER, distinct_messages, first_per_key, latest_by_key, ordering
+from switchyard.operators.sequences import last_values, next_in_order, previous_in_order, running_count, running_max
 from switchyard.sources.tables import REDIS_CHANGES, RISK_EVENTS, read_table
 
 MICROS_PER_DAY = 86_400_000_000.0
@@ -340,3 +340,39 @@ def profiles_without_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = (risk_score_stream(spark, base_dir).where(F.col("customer").isNotNull())
               .select("customer").distinct())
     return profiles.join(scored, profiles["email"] == scored["customer"], "left_anti")
+
+
+# Step tests that a balance-risk score rests on.
+TESTS_PER_SCORE = 4
+
+
+def risk_score_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The step tests that each risk score rests on: its customer's last four up to then.
+
+    Every test first gets the list of the last four tests. Scores and tests
+    then meet in one order per customer, where a score takes the list of the
+    latest test before it. Both steps are bucketed by day, so a customer who
+    tests very often spreads over tasks, and no score is paired with a test.
+    """
+    tests = distinct_messages(decode_balance_tests(read_table(spark, base_dir, REDIS_CHANGES)),
+                              ["timestamp", "customer", "token", "test_time"])
+    scores = decoded_risk(spark, base_dir, ["timestamp", "customer", "score"]).where("customer is not null and score is not null")
+    return score_tests_of(scores, tests)
+
+
+def score_tests_of(scores: DataFrame, tests: DataFrame) -> DataFrame:
+    """``risk_score_tests`` over decoded scores and tests, one row per message; a test sent again counts once."""
+    day = F.unix_date(utc_date(F.col("timestamp")))
+    first_sent, _ = settle(first_per_key(tests, ["customer", "token"], LOG_ORDER, [*LOG_ORDER, "test_time"]))
+    lists = last_values(first_sent, ["customer"], LOG_ORDER, F.struct("token", "test_time"), TESTS_PER_SCORE, day, "tests")
+    both, _ = settle(scores.select("customer", *LOG_ORDER, "score", F.lit(True).alias("is_score")).unionByName(
+        lists.select("customer", *LOG_ORDER, "tests", F.lit(False).alias("is_score")), allowMissingColumns=True))
+    latest = running_max(both, ["customer"], ["timestamp", "is_score", "partition", "offset"],
+                         F.when(~F.col("is_score"), F.struct(*LOG_ORDER, "tests")), day, "latest")
+    times = F.filter(F.col("latest.tests.test_time"), lambda time: time.isNotNull())
+    total = F.aggregate(times, F.lit(0.0), lambda so_far, time: so_far + time)
+    return latest.where("is_score").select(
+        "partition", "offset", "customer", "score",
+        F.coalesce(F.size(F.col("latest.tests")), F.lit(0)).alias("n_tests"),
+        F.coalesce(F.col("latest.tests.token"), F.array().cast("array<string>")).alias("tokens"),
+        F.when(F.size(times) > 0, total / F.size(times)).alias("avg_test_time"))

@@ -179,3 +179,23 @@ SELECT customer, count(*) AS n_scored, first(score ORDER BY ts, "partition", "of
        CASE WHEN min(ts) < max(ts)
             THEN regr_slope(score::DOUBLE, epoch_us(ts)::DOUBLE) * 86400000000 END AS slope_per_day
 FROM risk WHERE customer IS NOT NULL AND score IS NOT NULL GROUP BY customer"""
+
+RISK_SCORE_TESTS_SQL = f"""WITH {CHANGE_FEED_STEPS}, {RISK_STEPS},
+sent AS (
+  SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts, dobj ->> '$.token' AS token, dobj ->> '$.customer' AS customer,
+    CASE WHEN json_type(dobj, '$.testTime') IN ('BIGINT', 'UBIGINT') THEN CAST(dobj ->> '$.testTime' AS BIGINT) END AS test_time
+  FROM doc_obj WHERE dobj ->> '$.token' IS NOT NULL AND dobj ->> '$.customer' IS NOT NULL
+),
+tests AS (SELECT DISTINCT ON (customer, token) * FROM sent ORDER BY customer, token, ts, "partition", "offset"),
+scores AS (SELECT "partition", "offset", ts, customer, score FROM risk WHERE customer IS NOT NULL AND score IS NOT NULL),
+pairs AS (
+  SELECT s."partition" AS p, s."offset" AS o, t.*, row_number() OVER (
+      PARTITION BY s."partition", s."offset" ORDER BY t.ts DESC, t."partition" DESC, t."offset" DESC) AS back
+  FROM scores s JOIN tests t ON t.customer = s.customer AND t.ts <= s.ts
+),
+four AS (
+  SELECT p, o, count(*) AS n, list(token ORDER BY back DESC) AS tokens, avg(test_time) AS avg_test_time
+  FROM pairs WHERE back <= 4 GROUP BY p, o
+)
+SELECT s."partition", s."offset", s.customer, s.score, coalesce(n, 0) AS n_tests, coalesce(tokens, []) AS tokens, avg_test_time
+FROM scores s LEFT JOIN four ON o = s."offset" AND p = s."partition" """

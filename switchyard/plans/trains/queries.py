@@ -215,18 +215,78 @@ def train_status_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows, _ = settle(arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id",
                                                 "train_status"]))
+    return incidents_of(rows, ["key_timestamp", "station_id"]).select(
+        "train_id", millis_to_timestamp(F.col("first.key_timestamp")).alias("started_at"),
+        millis_to_timestamp(F.col("last_key_timestamp")).alias("ended_at"),
+        F.col("first.station_id").alias("station_id"), "n_arrivals")
+
+
+def incidents_of(rows: DataFrame, first_columns: list[str]) -> DataFrame:
+    """One row per incident, with ``first_columns`` of its first report as the struct ``first``."""
     broken = F.coalesce(F.col("train_status") == "broken_down", F.lit(False))
     position = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     marked = running_max(rows.withColumn("_broken", broken), ["train_id"], ARRIVAL_ORDER,
                          F.when(~broken, position), hour_bucket(), "_island")
-    incidents = marked.where("_broken").groupBy("train_id", "_island").agg(
-        F.min_by(F.struct("key_timestamp", "station_id"), ordering(*ARRIVAL_ORDER)).alias("_first"),
-        F.max_by("key_timestamp", ordering(*ARRIVAL_ORDER)).alias("_last_ts"),
-        F.count(F.lit(1)).alias("n_arrivals"))
-    return incidents.select(
-        "train_id", millis_to_timestamp(F.col("_first.key_timestamp")).alias("started_at"),
-        millis_to_timestamp(F.col("_last_ts")).alias("ended_at"),
-        F.col("_first.station_id").alias("station_id"), "n_arrivals")
+    return marked.where("_broken").groupBy("train_id", "_island").agg(
+        F.min_by(F.struct(*first_columns), ordering(*ARRIVAL_ORDER)).alias("first"),
+        F.max_by("key_timestamp", ordering(*ARRIVAL_ORDER)).alias("last_key_timestamp"),
+        F.count(F.lit(1)).alias("n_arrivals")).drop("_island")
+
+
+# Later than any message, for riders who still wait.
+END_OF_TIME_MS = 2 ** 53
+
+
+def breakdown_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each breakdown cost riders: the wait for the next train in service, and who came meanwhile.
+
+    Arrivals, incidents and entries are written once in narrow form. The
+    next train is a running extreme backwards in time over a platform's trains
+    and incidents; the riders are the difference of two running sums of the
+    station's entries. Both are bucketed by hour, so a busy station spreads
+    over tasks.
+    """
+    rows, _ = settle(arrivals(spark, base_dir, ["timestamp", "key_timestamp", "train_id", "station_id", "line",
+                                                "train_status"]))
+    incidents = incidents_of(rows, ["topic", "partition", "offset", "station_id", "line", "key_timestamp"]).select(
+        "train_id", "first.*")
+    waits, _ = settle(with_next_train(incidents, rows))
+    entries = read_messages(spark, base_dir, TURNSTILE_ENTRIES, ["station_id", "key_timestamp"])
+    riders = riders_between(waits, entries)
+    started, next_train = F.col("key_timestamp"), F.col("next_key_timestamp")
+    return waits.join(riders, ["topic", "partition", "offset"], "left").select(
+        "topic", "partition", "offset", "train_id", "station_id", "line",
+        millis_to_timestamp(started).alias("started_at"), millis_to_timestamp(next_train).alias("next_train_at"),
+        ((next_train - started) / 1000.0).alias("wait_s"), F.coalesce("riders", F.lit(0)).alias("riders"))
+
+
+def with_next_train(incidents: DataFrame, arrival_rows: DataFrame) -> DataFrame:
+    """Add ``next_key_timestamp``: when the next train in service came to the incident's station on its line."""
+    platform = ["station_id", "line"]
+    trains = arrival_rows.where((F.col("train_status") == "in_service") & F.col("station_id").isNotNull()
+                                & F.col("line").isNotNull()).select(*platform, "key_timestamp").distinct()
+    both, _ = settle(incidents.withColumn("is_train", F.lit(False)).unionByName(
+        trains.withColumn("is_train", F.lit(True)), allowMissingColumns=True).withColumn("until_end", -F.col("key_timestamp")))
+    # Backwards in time; an incident comes before a train of the same moment, which therefore isn't its next.
+    following = running_max(both, platform, ["until_end", "is_train"], F.when(F.col("is_train"), F.col("until_end")),
+                            F.floor(F.col("until_end") / F.lit(3_600_000)), "next_until_end")
+    return following.where(~F.col("is_train")).select(*incidents.columns, (-F.col("next_until_end")).alias("next_key_timestamp"))
+
+
+def riders_between(waits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Riders who entered after each incident's start and up to its next train, by the incident's message id.
+
+    Incidents without a station have no row.
+    """
+    entered = entries.where(F.col("station_id").isNotNull()).groupBy("station_id", "key_timestamp").agg(
+        F.count(F.lit(1)).alias("entered"))
+    ends = F.array("key_timestamp", F.coalesce("next_key_timestamp", F.lit(END_OF_TIME_MS)))
+    marks = waits.where(F.col("station_id").isNotNull()).select(
+        "topic", "partition", "offset", "station_id", F.explode(ends).alias("key_timestamp"), F.lit(True).alias("is_mark"))
+    both, _ = settle(marks.unionByName(entered, allowMissingColumns=True).fillna({"is_mark": False, "entered": 0}))
+    summed = running_sum(both, ["station_id"], ["key_timestamp", "is_mark"], F.col("entered"), hour_bucket(), "so_far")
+    return summed.where("is_mark").groupBy("topic", "partition", "offset").agg(
+        (F.max("so_far") - F.min("so_far")).alias("riders"))
 
 
 # ---------------------------------------------------------------- topics

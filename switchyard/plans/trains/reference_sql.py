@@ -140,3 +140,23 @@ SELECT s.topic, s."partition", s."offset", s.station_id, s.train_id, s.line, epo
 FROM spans s LEFT JOIN entered e ON e.station_id = s.station_id AND e.key_timestamp <= s.key_timestamp
   AND e.key_timestamp > coalesce(s.before, -9223372036854775807)
 GROUP BY ALL"""
+
+BREAKDOWN_IMPACT_SQL = f"""WITH {ARRIVALS_STEP},
+entered AS (SELECT DISTINCT ON (topic, "partition", "offset") station_id, key_timestamp FROM turnstile_entries),
+reports AS (
+  SELECT *, coalesce(train_status = 'broken_down', false) AS broken,
+    lag(coalesce(train_status = 'broken_down', false), 1, false) OVER (
+      PARTITION BY train_id ORDER BY key_timestamp, "timestamp", topic, "partition", "offset") AS was_broken
+  FROM arr
+),
+starts AS (SELECT * FROM reports WHERE broken AND NOT was_broken),
+waits AS (
+  SELECT s.topic, s."partition", s."offset", s.train_id, s.station_id, s.line, s.key_timestamp AS t0, min(n.key_timestamp) AS t1
+  FROM starts s LEFT JOIN arr n ON n.station_id = s.station_id AND n.line = s.line AND n.train_status = 'in_service'
+    AND n.key_timestamp > s.key_timestamp
+  GROUP BY ALL
+)
+SELECT w.topic, w."partition", w."offset", w.train_id, w.station_id, w.line, epoch_ms(t0) AS started_at, epoch_ms(t1) AS next_train_at,
+       (t1 - t0) / 1000.0 AS wait_s, count(e.station_id) AS riders
+FROM waits w LEFT JOIN entered e ON e.station_id = w.station_id AND e.key_timestamp > t0 AND (t1 IS NULL OR e.key_timestamp <= t1)
+GROUP BY ALL"""

@@ -97,6 +97,11 @@ def with_origin(messages: DataFrame, query: str, batch_id: int) -> DataFrame:
         F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value")) for name, value in names.items()]))
 
 
+def batch_of(messages: DataFrame) -> Column:
+    """The number of the batch that a message's headers name."""
+    return F.filter(messages["headers"], lambda header: header["key"] == "batch")[0]["value"].cast("string").cast("int")
+
+
 def read_once(messages: DataFrame) -> DataFrame:
     """One of each message with equal headers, as a reader sees a topic to which batches were published again.
 

@@ -20,9 +20,16 @@ def read_above(spark: SparkSession, url: str, table: str, column: str, after: in
                properties: dict[str, str] | None = None, num_partitions: int = 8,
                fetch_size: int = 500) -> DataFrame:
     """Rows of ``table`` with ``column`` above ``after`` (all rows when ``after`` is None)."""
+    condition = "1 = 1" if after is None else f"{column} > {int(after)}"
+    return read_where(spark, url, table, column, condition, properties, num_partitions, fetch_size)
+
+
+def read_where(spark: SparkSession, url: str, table: str, column: str, condition: str,
+               properties: dict[str, str] | None = None, num_partitions: int = 8, fetch_size: int = 500) -> DataFrame:
+    """Rows of ``table`` that meet an SQL ``condition``, read in parallel by ranges of ``column``."""
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
-    new = table if after is None else f"(SELECT * FROM {table} WHERE {column} > {int(after)}) n"
+    new = f"(SELECT * FROM {table} WHERE {condition}) n"
     bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {new}) b",
                              properties=props).first()
     lo, hi = bounds[0], bounds[1]

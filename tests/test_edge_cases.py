@@ -275,7 +275,7 @@ def test_message_key_and_text_reading(spark, tmp_path):
 def test_bucketed_sequence_operators_equal_plain_windows(spark):
     from pyspark.sql import Window
 
-    from switchyard.operators.sequences import next_in_order, previous_in_order, running_count, running_max
+    from switchyard.operators.sequences import last_values, next_in_order, previous_in_order, running_count, running_max
 
     # Two keys; times spread over buckets of 10 with gaps, ties broken by seq.
     rows = [(k, t, s, (t * 7 + s) % 5) for k in ("x", "y") for s, t in enumerate([1, 3, 3, 12, 35, 36, 58, 90])]
@@ -287,12 +287,14 @@ def test_bucketed_sequence_operators_equal_plain_windows(spark):
     want = df.select("k", "t", "seq",
                      F.lag("v").over(w).alias("prev_v"), F.lead("t").over(w).alias("next_t"),
                      F.row_number().over(w).alias("n"),
-                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m"))
+                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m"),
+                     F.collect_list("t").over(w.rowsBetween(-2, 0)).alias("last"))
     got = previous_in_order(df, ["k"], order, ["v"], bucket)
     got = next_in_order(got, ["k"], order, ["t"], bucket)
     got = running_count(got, ["k"], order, bucket, "n")
     got = running_max(got, ["k"], order, F.col("v"), bucket, "m")
-    cols = ["k", "t", "seq", "prev_v", "next_t", "n", "m"]
+    got = last_values(got, ["k"], order, F.col("t"), 3, bucket, "last")
+    cols = ["k", "t", "seq", "prev_v", "next_t", "n", "m", "last"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 

@@ -27,6 +27,7 @@ CASES = [
     (q.daily_risk_by_birth_year, sql.DAILY_RISK_BY_BIRTH_YEAR_SQL),
     (q.score_histogram, sql.SCORE_HISTOGRAM_SQL),
     (q.profiles_without_scores, sql.PROFILES_WITHOUT_SCORES_SQL),
+    (q.risk_score_tests, sql.RISK_SCORE_TESTS_SQL),
 ]
 
 

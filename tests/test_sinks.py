@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from switchyard.plans.stations.queries import (
     stops_incremental_poll,
 )
 from switchyard.sinks.tables import load_checked, write_by_column, write_split
-from switchyard.sinks.topics import TopicSink, read_published
+from switchyard.sinks.topics import TopicSink, batch_of, read_once, read_published
+from switchyard.sources import open_ids
 from switchyard.sources.jdbc import last_mark, poll_to_topic
-from tests.support import spark_rows
+from switchyard.sources.open_ids import poll_open_ids, within
+from tests.support import normalized, spark_rows
 
 
 def test_checked_load_replaces_only_clean_tables(spark, sf_small, odd_dir):
@@ -102,3 +105,53 @@ def test_station_load_refuses_broken_rows(spark, odd_dir):
     with pytest.raises(ValueError):
         writes.load_stations(spark, odd_dir, "stations_loaded")
     assert not spark.catalog.tableExists("stations_loaded")
+
+def test_polls_deliver_rows_committed_late_exactly_once(spark, tmp_path):
+    # Made up for the test: multiples of 11 are ids that were never used, and some ids have two rows.
+    rng = random.Random(5)
+    ids = [*range(-3, 60), *range(2_000_000, 2_000_040), 9_000_000_000]
+    rows = [(i, rng.randrange(5), f"row {i}") for i in ids if i % 11 for _ in range(1 + (i % 5 == 0))]
+    commits = {}
+    rows = [(i, commits.setdefault(i, poll), text) for i, poll, text in rows] + [(None, 0, "no id")]
+    table = spark.createDataFrame(rows, "id long, committed int, text string")
+    sink, progress = TopicSink("files", str(tmp_path / "topics")), str(tmp_path / "progress")
+    for poll in range(6):
+        def rows_within(ranges):
+            assert ranges is None or len(ranges) <= 201
+            return table.where(F.col("committed") <= poll).where(within("id", ranges))
+        due = sum(committed == poll for _, committed, _ in rows)
+        assert poll_open_ids(spark, rows_within, progress, sink, "t", "id") == due
+    messages = read_published(spark, sink, "t")
+    sent = messages.select(F.from_json("value", table.schema).alias("r"), (batch_of(messages) - 1).alias("poll")).select("r.*", "poll")
+    assert spark_rows(sent) == normalized([(*row, row[1]) for row in rows])
+
+
+def test_poll_repeated_after_a_crash_is_read_once(spark, tmp_path, monkeypatch):
+    table = spark.range(20)
+    sink, progress = TopicSink("files", str(tmp_path / "topics")), str(tmp_path / "progress")
+
+    def poll():
+        return poll_open_ids(spark, lambda ranges: table.where(within("id", ranges)), progress, sink, "t", "id")
+
+    def broken(*_):
+        raise OSError("the made-up crash before progress is saved")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(open_ids, "without", broken)
+        with pytest.raises(OSError):
+            poll()
+    assert poll() == 20
+    assert poll() == 0
+    messages = read_published(spark, sink, "t")
+    assert messages.count() == 40
+    assert read_once(messages).count() == 20
+
+
+def test_many_open_ranges_are_covered_by_few(spark):
+    ranges = spark.range(5000).select((F.col("id") * 10).alias("first"), (F.col("id") * 10 + 3).alias("last")).union(
+        spark.createDataFrame([(open_ids.FIRST_ID, -5), (60_000, open_ids.LAST_ID)], "first long, last long"))
+    few = open_ids.covering(ranges, 50)
+    assert len(few) <= 51
+    assert few[0][0] == open_ids.FIRST_ID and few[-1][1] == open_ids.LAST_ID
+    assert all(last < first for (_, last), (first, _) in zip(few, few[1:]))
+    assert ranges.where(" OR ".join(f"(first >= {a} AND last <= {b})" for a, b in few)).count() == 5002

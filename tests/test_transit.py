@@ -55,6 +55,7 @@ CASES = [
     (trains.line_service_summary, trains_sql.LINE_SERVICE_SUMMARY_SQL),
     (trains.train_runs_sessionized, trains_sql.TRAIN_RUNS_SQL),
     (trains.train_status_incidents, trains_sql.TRAIN_STATUS_INCIDENTS_SQL),
+    (trains.breakdown_impact, trains_sql.BREAKDOWN_IMPACT_SQL),
     (trains.arrivals_per_topic, trains_sql.ARRIVALS_PER_TOPIC_SQL),
     (trains.arrivals_landing, trains_sql.ARRIVALS_LANDING_SQL),
     (entries.turnstile_summary, entries_sql.TURNSTILE_SUMMARY_SQL),
