@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every page to web archives and list the records that can be read back."""
     path = shared_folder(spark, "archives")
     write_archives(read_table(spark, base_dir, "pages"), path)
-    return read_archives(spark, path).where("record_type is not null").select(
+    return read_archives(spark, path, payloads=False).where("record_type is not null").select(
         page_of(F.col("record_id")).alias("page_id"), "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
         page_of(F.col("refers_to")).alias("refers_to"))

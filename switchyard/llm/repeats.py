@@ -20,6 +20,8 @@ SLICE_BYTES = 1 << 20
 STRINGS_AT_ONCE = 256
 # Different surroundings of one anchor that are still sorted together. More are dealt out by whole windows.
 LARGEST_GROUP = 16_384
+# Bytes of text for each group of anchors, which one task compares in memory.
+GROUP_BYTES = 32 << 20
 LAST_ID = (1 << 63) - 1
 
 # A run of window starts in a document. ``asked``: 0 all of them repeat, 1 to be sorted with others of its anchor, 2 too many.
@@ -282,7 +284,8 @@ def removed_spans(packed: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     return start[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
 
 
-def repeated_passages(docs: DataFrame, window: int = 100, largest_group: int = LARGEST_GROUP, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 100, largest_group: int = LARGEST_GROUP, id_col: str = "doc_id", text_col: str = "text",
+                      group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Find every byte covered by a string of ``window`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further ahead in the same
@@ -304,7 +307,9 @@ def repeated_passages(docs: DataFrame, window: int = 100, largest_group: int = L
     document, and of rows that repeat an id only, the order of a hash decides. A
     null id comes last. An empty table gives no rows.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("long"))).first()[0] or 0
+    # Each group of anchors is held in memory, so their number grows with the texts.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // group_bytes))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.xxhash64("text").alias("key"), "text")
     by_document = "doc long, key long, asked boolean, runs binary"

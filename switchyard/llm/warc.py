@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Pages in one archive file. A reader holds one file in memory.
-PAGES_PER_FILE = 10_000
+# Pages in one archive file. A reader holds one compressed file in memory, and hands on its payloads in portions.
+PAGES_PER_FILE = 2_000
+PORTION_BYTES = 16 << 20
 READ_BYTES = 1 << 12
 RECORD_END = "\r\n\r\n"
 PAGE_URN = "urn:page:"
@@ -151,25 +152,33 @@ def salvage(data: bytes) -> Iterator[Record]:
         yield Record(gap_start, len(data), None, b"", problem)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True, portion_bytes: int = PORTION_BYTES) -> DataFrame:
     """Records and gaps of all archive files below ``path``.
 
     Columns: ``file, start, end`` (bytes), ``record_type`` (null for a gap),
     ``record_id, target_uri, refers_to, payload_digest`` as stored, ``payload``,
     ``payload_bytes`` (of a revisit, what its original had) and ``problem``, why
-    a gap's first record was refused.
+    a gap's first record was refused. Without ``payloads`` these are checked,
+    but null in the result. An empty file gives no rows.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
             for name, content in zip(files.path, files.content, strict=True):
-                rows = []
+                rows, held = [], 0
                 for r in salvage(content):
                     h = r.headers or {}
                     size = h["full-length"] or None if "full-length" in h else len(r.payload)
                     rows.append((name, r.start, r.end, h.get("warc-type"), h.get("warc-record-id"), h.get("warc-target-uri"),
-                                 h.get("warc-refers-to"), h.get("warc-payload-digest"), r.payload,
+                                 h.get("warc-refers-to"), h.get("warc-payload-digest"), r.payload if payloads else None,
                                  None if r.headers is None or size is None else int(size), r.problem))
-                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
+                    held += len(r.payload) if payloads else 0
+                    if held >= portion_bytes:
+                        yield frame(rows)
+                        rows, held = [], 0
+                yield frame(rows)
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
     schema = ("file string, start long, end long, record_type string, record_id string, target_uri string, "
               "refers_to string, payload_digest string, payload binary, payload_bytes long, problem string")

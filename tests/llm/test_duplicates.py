@@ -132,15 +132,15 @@ def brute_repeats(rows, window):
     return found
 
 
-@pytest.mark.parametrize("largest_group", [2, 16_384])
-def test_repeated_passages_equal_brute_force(spark, largest_group):
+@pytest.mark.parametrize("largest_group, group_bytes", [(2, 1 << 20), (16_384, 1 << 20), (16_384, 2_000)])
+def test_repeated_passages_equal_brute_force(spark, largest_group, group_bytes):
     made = random.Random(5)
     passages = [words(i, 8 * i + 3) for i in range(9)]
     rows = [(i, " ".join(made.choice(passages) if made.random() < 0.4 else words(1000 * i + k, 20) for k in range(i % 8)))
             for i in range(120)]
     rows += [(200, "a" * 500), (201, "ab" * 300), (202, "é" * 150), (203, None), (204, ""), (205, "x" + "a" * 99)]
     got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
-           for r in repeated_passages(frame(spark, rows), largest_group=largest_group).collect()}
+           for r in repeated_passages(frame(spark, rows), largest_group=largest_group, group_bytes=group_bytes).collect()}
     assert got == brute_repeats(rows, 100)
 
 

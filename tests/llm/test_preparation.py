@@ -112,6 +112,15 @@ def test_archives_return_every_page(spark, tmp_path):
         assert rows[page_id]["payload_digest"] == "sha1:" + hashlib.sha1(data).hexdigest()
         revisit = html == big and page_id != 2
         assert (rows[page_id]["record_type"], rows[page_id]["refers"]) == (("revisit", 2) if revisit else ("response", None))
+        assert bytes(rows[page_id]["payload"]) == (b"" if revisit else data)
+    small = warc.read_archives(spark, str(tmp_path / "w"), portion_bytes=10).select("record_id", "payload")
+    assert sorted(map(str, small.collect())) == sorted(str(r) for r in warc.read_archives(spark, str(tmp_path / "w")).select("record_id", "payload").collect())
+    assert warc.read_archives(spark, str(tmp_path / "w"), payloads=False).where("payload is null and payload_bytes is not null").count() == len(pages)
+
+
+def test_an_empty_table_gives_archives_without_records(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
+    assert warc.read_archives(spark, str(tmp_path / "w")).count() == 0
 
 
 def test_damaged_archives_give_back_their_other_records():
