@@ -43,29 +43,15 @@ def normalized_direction(direction: Column) -> Column:
     return F.when(direction == "a", "a").otherwise("b")
 
 
-def daily_ridership(date: Column, weekday: Column, saturday: Column, sunday: Column,
-                    compat: bool = False) -> Column:
-    """Average riders for the date's day type, rounded half to even.
-
-    ``compat=True`` reproduces the original producer, whose day test always
-    chose the weekday figure.
-    """
-    if compat:
-        chosen = weekday
-    else:
-        dow = F.dayofweek(date)  # 1 = Sunday, 7 = Saturday
-        chosen = F.when(dow == 7, saturday).when(dow == 1, sunday).otherwise(weekday)
-    return F.bround(chosen, 0)
-
-
-def expected_entries(riders: Column, ratio: Column, step_seconds: int, compat: bool = False) -> Column:
-    """``max(0, floor(riders * ratio / steps_per_hour))``; null when an input is null.
-
-    ``compat=True`` divides by the step length in seconds, as the original
-    producer did, instead of by the number of steps in an hour.
-    """
-    divisor = float(step_seconds) if compat else 3600.0 / step_seconds
-    raw = F.floor(riders.cast("double") * ratio / F.lit(divisor))
+def daily_ridership(date: Column, weekday: Column, saturday: Column, sunday: Column) -> Column:
+    """Average riders for the date's day type, rounded half to even."""
+    day = F.dayofweek(date)  # 1 = Sunday, 7 = Saturday
+    return F.bround(F.when(day == 7, saturday).when(day == 1, sunday).otherwise(weekday), 0)
+
+
+def expected_entries(riders: Column, ratio: Column, step_seconds: int) -> Column:
+    """``max(0, floor(riders * ratio / steps_per_hour))``; null when an input is null."""
+    raw = F.floor(riders.cast("double") * ratio / F.lit(3600.0 / step_seconds))
     return F.when(raw.isNull(), F.lit(None).cast("long")).otherwise(F.greatest(raw, F.lit(0)).cast("long"))
 
 

@@ -59,7 +59,7 @@ def seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def estimate_of(stations: DataFrame, seed: DataFrame, curve: DataFrame, start: dt.datetime, end: dt.datetime,
-                step_seconds: int, compat: bool = False) -> DataFrame:
+                step_seconds: int) -> DataFrame:
     """Expected entries per station and step in ``[start, end)``; null without seed or curve row."""
     n_steps = max(0, int(((end - start).total_seconds() + step_seconds - 1) // step_seconds))
     start_ms = int(start.timestamp() * 1000)
@@ -73,18 +73,16 @@ def estimate_of(stations: DataFrame, seed: DataFrame, curve: DataFrame, start: d
     # The curve has one row per hour of day, so broadcasting it is bounded.
     rated = timed.join(F.broadcast(curve), "hour", "left")
     daily = daily_ridership(utc_date(F.col("ts")), F.col("avg_weekday_rides"), F.col("avg_saturday_rides"),
-                            F.col("avg_sunday_holiday_rides"), compat=compat)
+                            F.col("avg_sunday_holiday_rides"))
     return rated.select("line", "station_id", "ts",
-                        expected_entries(daily, F.col("ridership_ratio"), step_seconds, compat=compat)
-                        .alias("entries"))
+                        expected_entries(daily, F.col("ridership_ratio"), step_seconds).alias("entries"))
 
 
 def ridership_estimate(spark: SparkSession, base_dir: str, start: dt.datetime = WEEK_START,
-                       end: dt.datetime = WEEK_END, step_seconds: int = STEP_SECONDS,
-                       compat: bool = False) -> DataFrame:
+                       end: dt.datetime = WEEK_END, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """Expected turnstile entries for every line station and step of the week."""
     return estimate_of(line_stations(spark, base_dir), seed_rows(spark, base_dir), hour_curve(spark, base_dir),
-                       start, end, step_seconds, compat)
+                       start, end, step_seconds)
 
 
 def seed_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

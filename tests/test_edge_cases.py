@@ -199,7 +199,6 @@ def test_daily_ridership_rounds_half_even_by_day_type(spark, day, avg, expected)
 def test_expected_entries_per_step(spark):
     df = spark.createDataFrame([(12000.0, 0.125), (None, 0.5)], "r double, q double")
     assert [r[0] for r in df.select(expected_entries(F.col("r"), F.col("q"), 300)).collect()] == [125, None]
-    assert df.select(expected_entries(F.col("r"), F.col("q"), 300, compat=True)).first()[0] == 5
 
 
 def test_route_order_is_recovered_from_train_moves(spark):

@@ -394,3 +394,12 @@ def test_checked_landing_recovers_wherever_it_breaks_off(spark, work, done):
     missing = {"weather_readings": "temperature", "turnstile_entries": "station_name", "arrivals": "train_status"}
     assert sorted((r["topic"], r["offset"], r["landed_in"], *r["violations"]) for r in found.collect()) == sorted(
         row for kind in topics for row in ((kind, 0, "clean"), (kind, 1, "quarantine", missing[kind])))
+
+
+def test_console_shows_each_decoded_message_once(spark, odd_dir, work):
+    risk_events = Landing(spark, odd_dir, "risk_events", os.path.join(work, "risk"), parts=1)
+    risk_events.land_next()
+    query = _run(lambda: jobs.start_risk_scores_console(_stream(spark, risk_events), os.path.join(work, "ck"), ONCE))
+    shown = [progress for progress in query.recentProgress if progress["numInputRows"]]
+    assert "Console" in shown[0]["sink"]["description"]
+    assert sum(progress["sink"]["numOutputRows"] for progress in shown) == risk_events.df.select("topic", "partition", "offset").distinct().count()
