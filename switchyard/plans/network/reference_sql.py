@@ -27,3 +27,22 @@ reach(n, r) AS (
 ),
 comp AS (SELECT n AS station_id, min(r) AS component_id FROM reach GROUP BY n)
 SELECT station_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
+
+STATION_REACH_HOURLY_SQL = """WITH RECURSIVE
+arr AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM arrivals),
+paired AS (
+  SELECT prev_station_id, station_id, key_timestamp, lag(station_id) OVER trip AS before_id, lag(key_timestamp) OVER trip AS before_at
+  FROM arr WINDOW trip AS (PARTITION BY train_id ORDER BY key_timestamp, "timestamp", topic, "partition", "offset")
+),
+rides AS (
+  SELECT before_id AS a, station_id AS b, before_at AS departure, key_timestamp AS arrival FROM paired
+  WHERE prev_station_id = before_id AND before_id IN (SELECT station_id FROM stops) AND station_id IN (SELECT station_id FROM stops)
+),
+reach AS (
+  SELECT DISTINCT h AS hour, a AS origin, a AS station, h AS t
+  FROM (SELECT a, unnest([departure // 3600000 * 3600000, (departure - 1) // 3600000 * 3600000]) AS h FROM rides)
+  UNION
+  SELECT hour, origin, b, arrival FROM reach JOIN rides ON a = station AND departure >= t AND arrival <= hour + 3600000
+)
+SELECT origin AS station_id, epoch_ms(hour) AS hour, count(DISTINCT station) AS n_reachable
+FROM reach WHERE station <> origin GROUP BY origin, hour"""

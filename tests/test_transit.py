@@ -81,6 +81,7 @@ CASES = [
     (text.word_count, text_sql.WORD_COUNT_SQL),
     (network.station_hop_distance, network_sql.STATION_HOP_DISTANCE_SQL),
     (network.network_components, network_sql.NETWORK_COMPONENTS_SQL),
+    (network.station_reach_hourly, network_sql.STATION_REACH_HOURLY_SQL),
 ]
 
 
