@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.reach import reach_in_hour
 from switchyard.functions.time import millis_to_timestamp
 from switchyard.operators.materialize import settle
 from switchyard.operators.sequences import previous_in_order
@@ -226,53 +227,30 @@ HOUR_MS = 3_600_000
 def hourly_rides(arrival_rows: DataFrame, stop_rows: DataFrame) -> DataFrame:
     """Rides between known stations that begin and end within an hour, by that hour.
 
-    Columns: ``hour`` (its start, in epoch milliseconds), ``train_id, leg,
-    nth`` (a rider who boards a leg's nth ride can stay on for all later ones),
-    ``from_id, to_id, departure, arrival``.
+    Columns: ``hour`` (its start, in epoch milliseconds), ``from_id, to_id, departure, arrival``.
     """
-    before = ["topic", "partition", "offset", "station_id", "key_timestamp"]
-    paired = previous_in_order(arrival_rows, ["train_id"], ARRIVAL_ORDER, before, hour_bucket(), prefix="before_")
-    rides = paired.where("prev_station_id = before_station_id").withColumnsRenamed(
-        {"before_station_id": "from_id", "station_id": "to_id", "before_key_timestamp": "departure", "key_timestamp": "arrival"})
+    paired = previous_in_order(arrival_rows, ["train_id"], ARRIVAL_ORDER, ["station_id", "key_timestamp"], hour_bucket(),
+                               prefix="before_")
+    rides = paired.where("prev_station_id = before_station_id").select(
+        F.col("before_station_id").alias("from_id"), F.col("station_id").alias("to_id"),
+        F.col("before_key_timestamp").alias("departure"), F.col("key_timestamp").alias("arrival"))
     known = stop_rows.select("station_id").distinct()
     for end in ("from_id", "to_id"):
         rides = rides.join(known.withColumnRenamed("station_id", end), end, "left_semi")
     own_hour = F.floor(F.col("departure") / F.lit(HOUR_MS)) * HOUR_MS
     # On the full hour, a ride that takes no time also ends the hour before.
-    timed = rides.withColumn("hour", F.explode(F.array(own_hour, own_hour - HOUR_MS))).where(
-        (F.col("departure") >= F.col("hour")) & (F.col("arrival") <= F.col("hour") + HOUR_MS))
-    along = Window.partitionBy("hour", "train_id").orderBy("arrival", "timestamp", "topic", "partition", "offset")
-    goes_on = F.lag(F.struct("topic", "partition", "offset")).over(along).eqNullSafe(
-        F.struct("before_topic", "before_partition", "before_offset"))
-    return timed.withColumns({"starts": (~goes_on).cast("int"), "nth": F.row_number().over(along)}).select(
-        "hour", "train_id", F.sum("starts").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("leg"), "nth",
-        "from_id", "to_id", "departure", "arrival")
+    return rides.withColumn("hour", F.explode(F.array(own_hour, own_hour - HOUR_MS))).where(
+        (F.col("departure") >= F.col("hour")) & (F.col("arrival") <= F.col("hour") + HOUR_MS)).select(
+        "hour", "from_id", "to_id", "departure", "arrival")
 
 
 def station_reach_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many other stations a rider can reach within an hour of every full hour, by the trains that ran.
 
-    Each round boards every train that leaves a newly reached station in time
-    and stays on to the end, so the number of rounds is that of trains a
-    rider changes between, not of stations passed. A round keeps the earliest
-    arrival for each hour, first station and station reached.
+    The rides of each hour are followed once, from the last to the first, so the work grows with
+    the rides and not with the pairs of stations that they connect.
     """
     columns = ["timestamp", "key_timestamp", "train_id", "station_id", "prev_station_id"]
-    rides, _ = settle(hourly_rides(arrivals(spark, base_dir, columns), stops(spark, base_dir)))
-    trip, journey = ["hour", "train_id", "leg"], ["hour", "origin", "station_id"]
-    found = rides.select("hour", F.col("from_id").alias("origin"), F.col("from_id").alias("station_id"),
-                         F.struct(F.col("hour").alias("time"), F.lit(0).alias("round")).alias("reached")).distinct()
-    newly, done = 1, 0
-    while newly:
-        waiting = found.where(F.col("reached.round") == done).withColumnRenamed("station_id", "from_id")
-        boarded = waiting.join(rides, ["hour", "from_id"]).where(F.col("departure") >= F.col("reached.time")).groupBy(
-            "origin", *trip).agg(F.min("nth").alias("boarded"))
-        done += 1
-        onward = boarded.join(rides, trip).where(F.col("nth") >= F.col("boarded")).select(
-            "hour", "origin", F.col("to_id").alias("station_id"),
-            F.struct(F.col("arrival").alias("time"), F.lit(done).alias("round")).alias("reached"))
-        # Of equal times the earlier round stays, so only a real gain is followed up.
-        found, (newly,) = settle(found.union(onward).groupBy(*journey).agg(F.min("reached").alias("reached")),
-                                 F.count_if(F.col("reached.round") == done))
-    return found.where("station_id != origin").groupBy("origin", "hour").agg(F.count("*").alias("n_reachable")).select(
-        F.col("origin").alias("station_id"), millis_to_timestamp(F.col("hour")).alias("hour"), "n_reachable")
+    rides = hourly_rides(arrivals(spark, base_dir, columns), stops(spark, base_dir))
+    reached = rides.groupBy("hour").applyInPandas(reach_in_hour, "station_id long, hour long, n_reachable long")
+    return reached.withColumn("hour", millis_to_timestamp(F.col("hour")))
