@@ -7,9 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 STATE = "starts array<bigint>, ends array<bigint>"
+# Neighbouring offsets of a topic partition that one task handles together.
+OFFSETS_TOGETHER = 100_000
+STRETCH = "_stretch"
 
 
 def with_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -22,7 +26,7 @@ def with_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> t
 
 
 class SeenOffsets(StatefulProcessor):
-    """Passes on the rows of a topic partition whose offset is new."""
+    """Passes on the rows of a stretch of a topic partition whose offset is new."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", STATE)
@@ -47,10 +51,11 @@ class SeenOffsets(StatefulProcessor):
 def first_sightings(messages: DataFrame) -> DataFrame:
     """A stream's messages without the copies of any it had before.
 
-    For each topic partition the offsets seen are kept as intervals. A broker
+    For each stretch of a topic partition the offsets seen are kept as intervals. A broker
     numbers messages in order, so they grow together, and the state holds one
-    interval for each gap: an offset that is still missing or never came.
-    Messages of one topic partition pass through one task, in Arrow batches.
+    interval for each stretch and each gap: an offset that is still missing or never came.
+    The stretches of a busy topic partition are dealt out among tasks, and pass in Arrow batches.
     The session needs the RocksDB state store.
     """
-    return messages.groupBy("topic", "partition").transformWithStateInPandas(SeenOffsets(), messages.schema, "Append", "None")
+    dealt = messages.withColumn(STRETCH, F.floor(F.col("offset") / F.lit(OFFSETS_TOGETHER)))
+    return dealt.groupBy("topic", "partition", STRETCH).transformWithStateInPandas(SeenOffsets(), messages.schema, "Append", "None")

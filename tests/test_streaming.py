@@ -18,7 +18,7 @@ from switchyard.plans.risk import queries as risk
 from switchyard.plans.stations import queries as stations
 from switchyard.plans.trains import queries as trains
 from switchyard.plans.weather import queries as weather
-from switchyard.operators.seen import first_sightings, with_offsets
+from switchyard.operators.seen import OFFSETS_TOGETHER, first_sightings, with_offsets
 from switchyard.sinks.tables import compact_changelog, landed_rows, merge_batches, replay_changelog, run_folders
 from switchyard.sinks.topics import TopicSink, read_once, read_published, with_origin
 from switchyard.streaming import jobs, landing, state
@@ -341,6 +341,16 @@ def test_offsets_seen_are_kept_as_intervals(spark, work):
     assert sorted((row["starts"], row["ends"]) for row in state) == [([0], [3]), ([0], [9])]
 
 
+def test_offsets_seen_of_a_busy_partition_are_dealt_out(spark, work):
+    """Made-up messages of one topic partition, some of them twice."""
+    offsets = [0, 1, 1, OFFSETS_TOGETHER - 1, OFFSETS_TOGETHER, OFFSETS_TOGETHER, 5 * OFFSETS_TOGETHER]
+    spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long").write.parquet(f"{work}/in")
+    stream = first_sightings(spark.readStream.schema("topic string, partition int, offset long").parquet(f"{work}/in"))
+    _run(lambda: stream.writeStream.option("checkpointLocation", f"{work}/ck").trigger(**ONCE).format("parquet").start(f"{work}/out"))
+    assert sorted(spark_rows(spark.read.parquet(f"{work}/out"))) == [("t", 0, o) for o in sorted(set(offsets))]
+    assert spark.read.format("statestore").option("stateVarName", "seen").load(f"{work}/ck").count() == 3
+
+
 def test_board_shows_defaults_first_and_then_stores_changes_only(spark, work):
     """Made-up stations and one train."""
     tables = [f"{work}/{name}" for name in ("stations", "occupancy", "totals", "weather")]
