@@ -360,3 +360,16 @@ def test_long_chains_of_lines_are_one_component(spark):
     route = [(f"l{i:02}", i + k, k) for i in range(70) for k in (0, 1)]
     got = components_of(spark.createDataFrame(route, "line string, station_id long, position int")).collect()
     assert {(r["component_id"], r["component_size"]) for r in got} == {(0, 71)}
+
+
+def test_messages_of_a_large_topic_are_dealt_into_parts(spark, tmp_path, monkeypatch):
+    """Made-up messages in one file, every tenth of them twice."""
+    from switchyard.sources import tables
+
+    monkeypatch.setattr(tables, "MESSAGES_TOGETHER", 100)
+    ids = spark.range(2000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), (F.col("id") % 7).alias("n"))
+    ids.union(ids.where("offset % 10 = 0")).coalesce(1).write.parquet(f"{tmp_path}/made_up.parquet")
+    rows = tables.read_messages(spark, str(tmp_path), "made_up", ["n"])
+    parts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 2000 and max(parts) < 200
+    assert sorted(map(tuple, rows.collect())) == [("t", 0, i, i % 7) for i in range(2000)]
