@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from switchyard.functions.time import millis_to_timestamp
 from switchyard.operators.decode import customer_rows, decode_risk_events, decode_stop_messages
 from switchyard.operators.messages import LOG_ORDER, MESSAGE_ID, distinct_messages, latest_by_key
-from switchyard.operators.seen import first_sightings
+from switchyard.operators.seen import first_sightings, first_sightings_to_total
 from switchyard.plans.board.queries import BOARD_COLUMNS, board_of, board_stations_from
 from switchyard.plans.entries.queries import station_totals_of, window_counts_of
 from switchyard.plans.risk.queries import (
@@ -271,8 +271,11 @@ def start_arrivals_landing(arrivals: DataFrame, table: str, checkpoint: str,
 
 def start_turnstile_totals(entries: DataFrame, path: str, checkpoint: str, sink: TopicSink | None = None,
                            topic: str = "transit.turnstile.summary", trigger: dict | None = None) -> StreamingQuery:
-    """Running entry count per station; each changed total is stored and published as JSON."""
-    totals = station_totals_of(distinct_messages(entries, ["station_id"]))
+    """Running entry count per station; each changed total is stored and published as JSON.
+
+    The state holds the totals and the intervals of offsets seen, not every message.
+    """
+    totals = station_totals_of(first_sightings_to_total(entries, ["station_id"]))
     store = changelog_writer(path, ["STATION_ID"])
 
     def write(batch: DataFrame, batch_id: int) -> None:

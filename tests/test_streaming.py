@@ -380,6 +380,19 @@ def test_saved_state_is_the_running_count(spark, sf_small, work):
     assert sizes.where(F.col("name") == state.AGGREGATE).agg(F.sum("keys")).first()[0] == entries.turnstile_summary(spark, sf_small).count()
 
 
+def test_running_totals_do_not_keep_every_message(spark, work):
+    """Made-up entries, some of them landed again in the second run, and one station id that a double can't hold."""
+    schema, large = "topic string, partition int, offset long, station_id long", 2 ** 53 + 1
+    for part, offsets in enumerate([range(600), range(400, 1000)]):
+        rows = [("t", 0, o, (1, None, large)[o % 3]) for o in offsets]
+        spark.createDataFrame(rows + rows[:5], schema).write.parquet(f"{work}/in/{part}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+        _run(lambda: jobs.start_turnstile_totals(stream, f"{work}/totals", f"{work}/ck", trigger=ONCE))
+    assert set(map(tuple, state.saved_counts(spark, f"{work}/ck").collect())) == {(1, 334), (None, 333), (large, 333)}
+    sizes = state.state_by_partition(spark, f"{work}/ck")
+    assert sizes.where(F.col("name") != state.AGGREGATE).agg(F.sum("keys")).first()[0] == 1
+
+
 @pytest.mark.parametrize("done", range(4))
 def test_checked_landing_recovers_wherever_it_breaks_off(spark, work, done):
     """Two made-up messages of each kind, one without a required field."""
