Read each landed batch fewer times in the checked landing

Symptom: events_checked_landing went over each cached batch up to six times, and after a restart also for tables that were already complete.
Evidence: over 6.2 million messages it had 15 scans of cached batches, 298 tasks in 28 stages, and read 1,834 MB from the cache.
Fix: the quarantine is taken in one pass over all kinds of messages, and stored steps are skipped, as the last step runs the batch and saves its state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4107 -> 3748 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 10.31 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 19395 -> 20236 s, shuffle 19.24 -> 19.24 GB, spill 0.48 -> 0.67 GB, read 128.24 -> 61.06 GB, longest task 52 -> 57 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 4088 -> 4352 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 21.69 -> 10.32 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,7 +3,7 @@ and late delivery."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.time import millis_to_timestamp
@@ -33,11 +33,14 @@ LATE_AFTER_MS = 600_000
 OFFSET_BUCKET = 1_000_000
 
 
+def fields_missing(columns: list[str], required: list[str]) -> Column:
+    """The required fields among ``columns`` that are null, in column order."""
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns if c in required]))
+
+
 def with_violations(df: DataFrame, required: list[str]) -> DataFrame:
     """Add ``violations``: the required fields that are null, in column order."""
-    names = [c for c in df.columns if c in required]
-    return df.withColumn("violations", F.array_compact(F.array(
-        *[F.when(F.col(c).isNull(), F.lit(c)) for c in names])))
+    return df.withColumn("violations", fields_missing(df.columns, required))
 
 
 def required_fields_checked(spark: SparkSession, base_dir: str, table: str) -> DataFrame:

@@ -74,18 +74,20 @@ def run_only(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def changelog_writer(path: str, keys: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
+def changelog_writer(path: str, keys: Sequence[str] | None = None, rerun: bool = True) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch's changed rows once.
 
     With the table's ``keys``, older batches are merged while the stream runs.
+    A batch that is stored already is run again to save its state, unless ``rerun`` is off
+    because another writer of the same batch does so.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = batch_folder(spark, path, batch_id)
-        if is_committed(spark, folder):
-            run_only(batch)
-        else:
+        if not is_committed(spark, folder):
             batch.write.mode("append").parquet(folder)
+        elif rerun:
+            run_only(batch)
         if keys:
             merge_batches(spark, path, folder.split("/")[-2], batch_id, keys)
     return write

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from switchyard.operators.messages import MESSAGE_ID
 from switchyard.operators.seen import first_sightings
-from switchyard.plans.quality.queries import REQUIRED_FIELDS, with_violations
+from switchyard.plans.quality.queries import REQUIRED_FIELDS, fields_missing, with_violations
 from switchyard.sinks.tables import changelog_writer
 
 QUARANTINE = "quarantine"
@@ -31,19 +31,24 @@ def landing_steps(path: str, columns: dict[str, list[str]]) -> list[Callable[[Da
 
     Every step stores a batch once, whatever happened before. So when a batch
     breaks off between two steps and comes again after a restart, the steps
-    done are left as they are and the others catch up.
+    done are skipped and the others catch up. The last step always runs the batch, which saves its state.
     """
     def clean(kind: str) -> Callable[[DataFrame, int], None]:
-        store = changelog_writer(f"{path}/{kind}")
+        store = changelog_writer(f"{path}/{kind}", rerun=False)
         return lambda batch, batch_id: store(_checked(batch, kind, columns[kind]).where("size(violations) = 0").drop("violations"), batch_id)
 
     def reject(batch: DataFrame, batch_id: int) -> None:
-        rejected = one_stream({kind: _checked(batch, kind, names).where("size(violations) > 0") for kind, names in columns.items()})
-        changelog_writer(f"{path}/{QUARANTINE}")(rejected, batch_id)
+        changelog_writer(f"{path}/{QUARANTINE}")(rejected(batch, columns), batch_id)
 
     return [*map(clean, columns), reject]
 
 
+def rejected(batch: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """The messages of all kinds that lack a required field, with their ``violations``, in one pass over ``batch``."""
+    violations = F.coalesce(*[F.when(F.col(KIND) == kind, fields_missing(names, REQUIRED_FIELDS[kind])) for kind, names in columns.items()])
+    return batch.withColumn("violations", violations).where("size(violations) > 0")
+
+
 def _checked(batch: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     return with_violations(batch.where(F.col(KIND) == kind).select(columns), REQUIRED_FIELDS[kind])
 

@@ -393,7 +393,7 @@ def test_running_totals_do_not_keep_every_message(spark, work):
     assert sizes.where(F.col("name") != state.AGGREGATE).agg(F.sum("keys")).first()[0] == 1
 
 
-@pytest.mark.parametrize("done", range(4))
+@pytest.mark.parametrize("done", range(5))
 def test_checked_landing_recovers_wherever_it_breaks_off(spark, work, done):
     """Two made-up messages of each kind, one without a required field."""
     rows = {"weather_readings": ("temperature float, status string", [(50.0, "sunny"), (None, "sunny")]),
@@ -417,6 +417,24 @@ def test_checked_landing_recovers_wherever_it_breaks_off(spark, work, done):
     missing = {"weather_readings": "temperature", "turnstile_entries": "station_name", "arrivals": "train_status"}
     assert sorted((r["topic"], r["offset"], r["landed_in"], *r["violations"]) for r in found.collect()) == sorted(
         row for kind in topics for row in ((kind, 0, "clean"), (kind, 1, "quarantine", missing[kind])))
+    again = spark.read.parquet(f"{work}/in/arrivals")
+    again.union(again.withColumn("offset", F.col("offset") + 2)).write.mode("append").parquet(f"{work}/in/arrivals")
+    _run(lambda: landing.start_checked_landing(topics, f"{work}/out", f"{work}/ck", ONCE))
+    assert sorted(r["offset"] for r in landed_rows(spark, f"{work}/out/arrivals").collect()) == [0, 2]
+
+
+def test_quarantine_takes_one_pass_over_a_batch(spark):
+    """Made-up messages; fields of other kinds, null keys and unknown kinds are no violations."""
+    columns = {"weather_readings": ["topic", "offset", "key_timestamp", "temperature", "status"],
+               "turnstile_entries": ["topic", "offset", "key_timestamp", "station_id", "station_name"]}
+    batch = spark.createDataFrame(
+        [("weather_readings", "w", 0, 1, 50.0, "sunny", None, None), ("weather_readings", "w", 1, None, 50.0, None, None, None),
+         ("turnstile_entries", None, 2, 1, None, None, 7, "A"), ("turnstile_entries", "t", 3, 1, None, None, None, None),
+         ("other", "o", 4, None, None, None, None, None), (None, "o", 5, None, None, None, None, None)],
+        "kind string, topic string, offset long, key_timestamp long, temperature float, status string, station_id long, station_name string")
+    found = landing.rejected(batch, columns)
+    assert {r["offset"]: r["violations"] for r in found.collect()} == {1: ["key_timestamp", "status"], 3: ["station_id", "station_name"]}
+    assert found._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
 
 
 def test_console_shows_each_decoded_message_once(spark, odd_dir, work):
