@@ -14,10 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from switchyard.llm import warc
+from switchyard.llm import privacy, warc
 from switchyard.llm.mixing import mix_sources, mixed_documents
 from switchyard.llm.packing import pack
-from switchyard.llm.privacy import KINDS, personal_data, sanitised, span_list
+from switchyard.llm.privacy import KINDS, personal_data, revealing_terms, sanitised, span_list
 from switchyard.llm.queries import ranks_path
 from switchyard.llm.sharding import shard_documents, write_shards
 from switchyard.llm.toxicity import chain_from_labels, drop_toxic, toxicity
@@ -199,6 +199,17 @@ def test_revealing_terms_are_found_far_from_a_value_and_removed_everywhere(spark
     assert all(clean[i].endswith("wrote from [EMAIL]") and text.startswith(clean[i][:20]) for i, text in rest)
 
 
+def test_only_texts_with_personal_data_are_moved_to_meet_the_values(spark, monkeypatch):
+    """Made-up texts: one address that comes again, one row that comes twice, a null text and a null id."""
+    given = []
+    monkeypatch.setattr(privacy, "revealing_terms", lambda *tables: given.append(tables[-1]) or revealing_terms(*tables))
+    held = [(i, f"{words(i, 9)} Zorblax wrote from z@mail.test") for i in (1, 1, 2, None)]
+    rest = [(i, words(i, 30)) for i in range(10, 40)] + [(50, None), (51, "")]
+    found = {r["doc_id"]: (r["n_email"], len(r["spans"])) for r in personal_data(frame(spark, held + rest)).collect()}
+    assert sorted(r["text"] for r in given[0].collect()) == sorted(text for _, text in held)
+    assert found == {i: (1, 4) for i in (1, 2, None)} | {i: (0, 0) for i, _ in rest}
+
+
 def test_toxicity_is_learned_from_labels(spark):
     made = random.Random(4)
     # Made-up documents; the toxic ones use an insult or an invented slur.
