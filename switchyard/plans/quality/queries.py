Count copies of messages in parts of bounded size

Symptom: duplicate_message_report spilled to disk on large topics.
Evidence: each task first grouped all messages of its file split in memory, though almost none are copies. Over 32 million messages on 8 cores with a heap of 5 GB it spilled 485 MB to disk, and the largest task took 587 MB.
Fix: messages are dealt into parts of about 500,000 before they are grouped. Topic and partition go into the digest of the content instead of standing beside it, so each row is smaller.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 509 s, shuffle 6.32 -> 5.66 GB, spill 0.68 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 973 -> 252 MB; at 6 GB of input CPU 3116 -> 2448 s, shuffle 38.33 -> 34.33 GB, spill 6.53 -> 0.00 GB, read 4.69 -> 4.70 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 656 -> 560 s, shuffle 6.34 -> 5.68 GB, spill 1.42 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 839 -> 252 MB.

@@ -12,6 +12,7 @@ from switchyard.operators.sequences import prior_running_max
 from switchyard.sources.tables import (
     ARRIVALS,
     EVENT_TABLES,
+    MESSAGES_TOGETHER,
     REDIS_CHANGES,
     RISK_EVENTS,
     STOP_MESSAGES,
@@ -69,15 +70,15 @@ def content_columns(df: DataFrame, table: str) -> list[str]:
 
 
 def content_rows(df: DataFrame, table: str) -> DataFrame:
-    """``table_name``, the message id and a digest of the message content.
+    """``table_no``, the place of ``table`` in ``EVENT_TABLES``, the offset, and a digest of topic, partition and content.
 
     ``to_json`` of a struct of one fixed schema is equal exactly when the
     values are equal (bytes as base64, nulls as absent fields), so tables with
-    different content columns can share one pipeline.
+    different content columns can share one pipeline. Topics and table names
+    aren't kept beside the digest, as the rows are grouped in memory.
     """
-    content = F.to_json(F.struct(*content_columns(df, table)))
-    return df.select(F.lit(table).alias("table_name"), "topic", "partition", "offset",
-                     F.unhex(F.sha2(content, 256)).alias("content"))
+    content = F.to_json(F.struct("topic", "partition", *content_columns(df, table)))
+    return df.select(F.lit(EVENT_TABLES.index(table)).alias("table_no"), "offset", F.unhex(F.sha2(content, 256)).alias("content"))
 
 
 def duplicate_report_of(rows: DataFrame) -> DataFrame:
@@ -85,16 +86,20 @@ def duplicate_report_of(rows: DataFrame) -> DataFrame:
 
     Rows collapse to messages (copies are equal), messages to distinct
     contents per topic partition; every message but the first of a content
-    counts as re-sent. Three partial aggregates, no join.
+    counts as re-sent. Three aggregates, no join. Few rows are copies, so they are
+    dealt into parts of bounded size before they are grouped, and not grouped by file split first.
     """
-    per_message = rows.groupBy("table_name", "topic", "partition", "offset", "content").agg(
-        F.count(F.lit(1)).alias("_rows"))
-    per_content = per_message.groupBy("table_name", "topic", "partition", "content").agg(
+    message = ["table_no", "offset", "content"]
+    parts = rows.count() // MESSAGES_TOGETHER
+    if parts > 1:
+        rows = rows.repartition(parts, *message)
+    per_message = rows.groupBy(*message).agg(F.count(F.lit(1)).alias("_rows"))
+    per_content = per_message.groupBy("table_no", "content").agg(
         F.count(F.lit(1)).alias("_k"), F.sum("_rows").alias("_rows"))
-    totals = per_content.groupBy("table_name").agg(
+    totals = per_content.groupBy("table_no").agg(
         F.sum("_rows").alias("n_rows"), F.sum("_k").alias("n_messages"), F.sum(F.col("_k") - 1).alias("n_resent"))
     copies = (F.col("n_rows") - F.col("n_messages")).alias("n_copies")
-    return totals.select("table_name", "n_rows", "n_messages", copies, "n_resent")
+    return totals.select("table_no", "n_rows", "n_messages", copies, "n_resent")
 
 
 def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +108,8 @@ def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    names = spark.createDataFrame([(t,) for t in EVENT_TABLES], "table_name string")
-    return names.join(duplicate_report_of(rows), "table_name", "left").fillna(0)  # an empty topic has a row too
+    names = spark.createDataFrame(list(enumerate(EVENT_TABLES)), "table_no int, table_name string")
+    return names.join(duplicate_report_of(rows), "table_no", "left").drop("table_no").fillna(0)  # an empty topic has a row too
 
 
 def shortfalls_of(df: DataFrame) -> DataFrame:

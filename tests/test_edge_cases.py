@@ -373,3 +373,18 @@ def test_messages_of_a_large_topic_are_dealt_into_parts(spark, tmp_path, monkeyp
     parts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(parts) == 2000 and max(parts) < 200
     assert sorted(map(tuple, rows.collect())) == [("t", 0, i, i % 7) for i in range(2000)]
+
+
+def test_copies_and_resent_messages_are_counted_in_parts(spark, monkeypatch):
+    """Made-up messages: equal contents in two partitions and under a null topic, copies, null keys and null values."""
+    from switchyard.plans.quality import queries
+
+    monkeypatch.setattr(queries, "MESSAGES_TOGETHER", 100)
+    messages = [(topic, partition, i, None if i % 3 else b"k", None if i % 5 == 0 else bytes([i % 50]))
+                for topic, partition in (("t", 0), ("t", 1), (None, 0)) for i in range(500)]
+    made = spark.createDataFrame(messages + messages[::10], "topic string, partition int, offset long, key binary, value binary")
+    report = queries.duplicate_report_of(queries.content_rows(made, "risk_events"))
+    before_dealing = report._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_NUM")[2]
+    assert before_dealing and "Aggregate" not in before_dealing
+    contents = {(m[0], m[1], m[3], m[4]) for m in messages}
+    assert [tuple(r)[1:] for r in report.collect()] == [(1650, 1500, 150, 1500 - len(contents))]
